@@ -9,9 +9,9 @@ from orderlens.operators.versions import compare_versions, improvements, newest
 from orderlens.schema import CHANGE_VERSION, LINE_KEY, ORDER_LINES, PRESERVED_MEASURES, PROFIT, SALES
 from orderlens.session import concurrently
 from orderlens.sources.batches import BatchTable
-from orderlens.sources.files import child
+from orderlens.sources.files import child, require_apart
 from orderlens.sources.replay import arrival_batches
-from orderlens.sources.tables import read_table
+from orderlens.sources.tables import read_raw, read_stored, read_table, table_path
 from orderlens.sources.workspace import fresh_folder
 
 
@@ -45,17 +45,25 @@ class CurrentLines:
         return project(extract.join(winners, LINE_KEY, "full"), LINE_KEY, origin=origin, change_id="change_id", **values)
 
 
-def upsert_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the extract, merge its changes batch by batch in order of arrival, and return the current lines."""
-    table = CurrentLines(spark, fresh_folder(spark, "current-lines"))
+def run_upsert(spark: SparkSession, raw_path: str, changes_path: str, output_path: str) -> DataFrame:
+    """Store the extract if that is still to do, merge the changes in order of arrival, and return the current lines."""
+    for source in (raw_path, changes_path):
+        require_apart(spark, source, output_path)
+    table = CurrentLines(spark, output_path)
 
     def merge_all() -> None:
-        for batch in arrival_batches(read_table(spark, data_dir, "order_line_changes")):
+        for batch in arrival_batches(read_stored(spark, changes_path)):
             table.merge(batch)
 
-    concurrently(spark, lambda: table.start_from(read_table(spark, data_dir)), merge_all)
+    concurrently(spark, lambda: table.start_from(read_raw(spark, raw_path)), merge_all)
+    return table.read()
+
+
+def upsert_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the upsert job, and return where each current line came from and how it turned out."""
+    inputs = table_path(data_dir), table_path(data_dir, "order_line_changes")
     outcome = ("order_status", "days_for_shipping_real", "late_delivery_risk", schema.QUANTITY, SALES, PROFIT)
-    return project(table.read(), LINE_KEY, "origin", "change_id", *outcome)
+    return project(run_upsert(spark, *inputs, fresh_folder(spark, "current-lines")), LINE_KEY, "origin", "change_id", *outcome)
 
 
 def value_preservation_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Creating a Spark session and running independent steps on it side by side."""
 
+import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CASE_SETTING = "spark.sql.caseSensitive"
+_switching_case = threading.Lock()
+_earlier_case_settings: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's preferred settings. The jobs also run on any other session."""
@@ -48,11 +54,16 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def case_sensitive_names(spark: SparkSession) -> Iterator[None]:
-    """Tell column names apart by case, as indicators of labels like `Toys` and `TOYS` require."""
-    setting = "spark.sql.caseSensitive"
-    previous = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+    """Tell column names apart by case, as indicators of labels like `Toys` and `TOYS` require.
+
+    Blocks may nest or overlap in threads; the session gets its own setting back when the last ends.
+    """
+    with _switching_case:
+        earlier = _earlier_case_settings.setdefault(spark, [])
+        earlier.append(spark.conf.get(_CASE_SETTING))
+        spark.conf.set(_CASE_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(setting, previous)
+        with _switching_case:
+            spark.conf.set(_CASE_SETTING, earlier.pop())
