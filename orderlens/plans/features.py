@@ -116,6 +116,12 @@ class ModelData:
     def from_extract(cls, spark: SparkSession, data_dir: str, spec: ModelSpec) -> "ModelData":
         return cls.prepare(tidy(read_table(spark, data_dir), spec.columns), spec)
 
+    @property
+    def lines(self) -> int:
+        """The number of rows, which the label counts already tell."""
+        counted = (sum(category.vocabulary.lines.values()) for category in self.encoder.categories)
+        return next(counted, None) or self.rows.count()
+
     @property
     def train(self) -> DataFrame:
         return self.rows.where("NOT is_test")

@@ -6,10 +6,10 @@ from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from orderlens import schema
 from orderlens.errors import SchemaError
-from orderlens.functions.sql import quoted
 from orderlens.session import case_sensitive_names, concurrently
 from orderlens.sources.csv_files import read_extract_files
 from orderlens.sources.files import child, require_apart
@@ -28,16 +28,24 @@ def read_table(spark: SparkSession, data_dir: str, table: str = "order_lines") -
 
 
 def read_stored(spark: SparkSession, path: str, columns: Collection[str] | None = None) -> DataFrame:
-    """A table with the columns that it really has, or just the named ones, which must then exist."""
+    """A table with the columns that it really has, or just the named ones, which must then exist.
+
+    A frame with two names that differ only in case must be used under `case_sensitive_names`.
+    """
     with case_sensitive_names(spark):
         try:
             table = spark.read.parquet(str(path))
         except AnalysisException as error:
             raise SchemaError(f"no readable table at {path}: {error.getCondition()}") from error
-        if columns is None:
-            return table
-        require_columns(table, columns)
-        return table.selectExpr(*map(quoted, dict.fromkeys(columns)))
+    if columns is None:
+        return table
+    require_columns(table, columns)
+    return spark.read.schema(fields_of(table, columns)).parquet(str(path))
+
+
+def fields_of(frame: DataFrame, columns: Iterable[str]) -> StructType:
+    """The schema of the named columns, each once."""
+    return StructType([frame.schema[name] for name in dict.fromkeys(columns)])
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Cleaning lines as they arrive, with the rules learned from the extract."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.sql import is_in
@@ -10,12 +12,14 @@ from orderlens.schema import DISCOUNT_RATE, LINE_KEY, TARGETS
 from orderlens.session import case_sensitive_names, concurrently
 from orderlens.sources.batches import BatchTable
 from orderlens.sources.files import child
-from orderlens.sources.tables import read_table
+from orderlens.sources.tables import fields_of, read_table
 from orderlens.streaming.microbatch import first_arrivals, process_available, replayed
 
+_LEADING = ("change_id", "unseen_labels")
+
 
 def run_clean_stream(changes: DataFrame, rules: CleaningRules, folder: str) -> DataFrame:
-    """Append each new change once to a stored table with the cleaned table's columns, and return that table.
+    """Append each new change once to a table with the cleaned table's columns; return it without indicators.
 
     A label that the extract never had sets no indicator and is counted in `unseen_labels`. A line
     that cannot be cleaned stops the stream before its batch is committed.
@@ -24,14 +28,14 @@ def run_clean_stream(changes: DataFrame, rules: CleaningRules, folder: str) -> D
     known = [is_in(or_unknown(each.source), each.labels) for each in rules.vocabularies if not each.grouped]
     unseen = " + ".join(f"bigint(NOT {is_known})" for is_known in known)
     with case_sensitive_names(spark):
-        cleaned = rules.apply(derive(changes, unseen_labels=unseen), carry=["change_id", "unseen_labels"])
+        cleaned = rules.apply(derive(changes, unseen_labels=unseen), carry=_LEADING)
         table = BatchTable(spark, child(folder, "cleaned_changes"), cleaned.schema)
 
         def append(batch: DataFrame, batch_id: int) -> None:
             table.write(batch_id, first_arrivals(batch, "change_id", table, batch_id))
 
         process_available(cleaned, folder, append)
-        return table.read()
+    return replace(table, schema=fields_of(cleaned, [*_LEADING, *rules.plain_columns])).read()
 
 
 def stream_clean_changes(spark: SparkSession, data_dir: str) -> DataFrame:
