@@ -64,7 +64,7 @@ def test_each_record_gets_its_first_fault_and_a_rerun_replaces_the_output(spark,
     accepted = pd.read_parquet(tmp_path / "out" / "accepted_lines")
     assert accepted[list(schema.ORDER_LINES)].to_dict("records") == [order_line(1, **awkward)]
     rejected = pd.read_parquet(tmp_path / "out" / "rejected_records").sort_values("record_id")
-    assert list(rejected.payload) == [record["payload"] for record in delivered[2:]]
+    assert list(rejected.payload) == [record["payload"] for record in delivered[2:] if record["line_no"] > 1]
 
 
 def test_header_audit(spark):

@@ -43,7 +43,7 @@ def test_column_quantiles_are_exact_for_any_distribution(frame_of, chance):
     found = quantiles.column_quantiles(frame_of(columns), list(columns), shares)
     assert found.pop("empty") == [None] * 5
     for name, values in found.items():
-        np.testing.assert_allclose(values, columns[name].quantile(shares), rtol=1e-15 if name == "two_scales" else 1e-12)
+        np.testing.assert_allclose(values, np.nanquantile(columns[name], shares), rtol=1e-15 if name == "two_scales" else 1e-12)
 
 
 def test_group_quantiles_and_grid_serve_tiny_and_null_groups(frame_of, chance):
