@@ -4,24 +4,18 @@ from orderlens.functions.sql import fail, literal
 
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
-# M/d/yyyy H:mm, with leading zeros allowed.
-_EXTRACT_TIME = r"\A\d\d?/\d\d?/(?!0000)\d{4} \d\d?:\d\d\z"
+# How extracts write a time. Leading zeros are allowed.
+EXTRACT_TIME = "M/d/yyyy H:mm"
 
 
-def try_parse_time(text: str) -> str:
-    """The time written as `M/d/yyyy H:mm`, or null for any other form or an impossible time."""
-    month = f"substring_index({text}, '/', 1)"
-    day = f"substring_index(substring_index({text}, '/', 2), '/', -1)"
-    year = f"left(substring_index({text}, '/', -1), 4)"
-    hour = f"substring_index(substring_index({text}, ' ', -1), ':', 1)"
-    minute = f"substring_index({text}, ':', -1)"
-    parts = ", ".join(f"int({part})" for part in (year, month, day, hour, minute))
-    return f"CASE WHEN {text} RLIKE {literal(_EXTRACT_TIME)} THEN try_make_timestamp_ntz({parts}, 0) END"
+def is_time(text: str) -> str:
+    """Whether the text is a real time in the extracts' form. It is read as UTC, where no hour is skipped."""
+    return f"isnotnull(try_to_timestamp(concat({text}, 'Z'), '{EXTRACT_TIME}X'))"
 
 
 def parse_time(column: str) -> str:
-    """As `try_parse_time`, but text that is not a time stops the job."""
-    return f"coalesce({try_parse_time(column)}, {fail(f'unparsable {column}', column)})"
+    """The time that the text stands for. Null or any other text stops the job, in ANSI mode or not."""
+    return f"coalesce(to_timestamp_ntz({column}, '{EXTRACT_TIME}'), {fail(f'unparsable {column}', column)})"
 
 
 def iso_text(time: str) -> str:

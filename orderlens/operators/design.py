@@ -10,6 +10,7 @@ from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 
 from orderlens.functions.sql import literal, quoted
 from orderlens.operators.encoding import Vocabulary
@@ -130,15 +131,19 @@ class Design:
         flags = [f"double({quoted(c.code_column)} = {code})" for c in self.categories for code in c.codes]
         return f"array({', '.join([*(number.scaled() for number in self.numbers), *flags])})"
 
-    def linear_predictor(self, coefficients: Sequence[float]) -> str:
-        """Expression over compact rows: the `terms` times their coefficients, summed."""
-        weights = dict(zip(self.terms, map(float, coefficients), strict=True))
-        parts = [literal(weights[INTERCEPT])]
-        parts += [f"{literal(weights[number.column])} * {number.scaled()}" for number in self.numbers]
+    def linear_predictor(self, coefficients: ArrayLike, choice: str | None = None) -> str:
+        """Expression over compact rows: the `terms` times their coefficients, summed.
+
+        Given several fits' coefficients, the integer expression `choice` picks each row's fit.
+        """
+        weights = dict(zip(self.terms, np.asarray(coefficients, dtype=float).T, strict=True))
+        pick, no_effect = f"[{choice}]" if choice else "", np.zeros_like(weights[INTERCEPT]).tolist()
+        parts = [f"{literal(weights[INTERCEPT])}{pick}"]
+        parts += [f"{literal(weights[number.column])}{pick} * {number.scaled()}" for number in self.numbers]
         for category in self.categories:
-            vocabulary = category.vocabulary
-            effects = [0.0, *(weights.get(vocabulary.indicator_name(label), 0.0) for label in vocabulary.labels)]
-            parts.append(f"{literal(effects)}[{quoted(category.code_column)}]")
+            features = map(category.vocabulary.indicator_name, category.vocabulary.labels)
+            effects = [no_effect, *(weights.get(feature, no_effect) for feature in features)]
+            parts.append(f"{literal(effects)}[{quoted(category.code_column)}]{pick}")
         return f"({' + '.join(parts)})"
 
     def to_json(self) -> str:

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from orderlens.errors import DataError, SchemaError
-from orderlens.functions.sql import is_in, literal, quoted
+from orderlens.functions.sql import is_in, literal, quoted, stack
 from orderlens.functions.text import OTHER
-from orderlens.operators.frames import derive, melt, project, summarise
+from orderlens.operators.frames import derive, project, summarise
 
 TOP_LABELS = 10
 # A column with more labels than this must be grouped: each label becomes a column of its own.
@@ -59,8 +59,9 @@ class Vocabulary:
 
 def label_counts(frame: DataFrame, columns: Sequence[str], carry: Sequence[str] = (), **aggregates: str) -> DataFrame:
     """The `lines`, and any aggregates of the carried columns, per `column_name` and `label`, in one pass."""
-    labels = melt(frame, {name: quoted(name) for name in columns}, ["column_name", "label"], keep=carry)
-    return summarise(labels, ["column_name", "label"], lines="count(*)", **aggregates)
+    cells = stack(["number", "label"], [(str(number), quoted(name)) for number, name in enumerate(columns)])
+    counts = summarise(frame.selectExpr(cells, *map(quoted, carry)), ["number", "label"], lines="count(*)", **aggregates)
+    return counts.selectExpr(f"{literal(columns)}[number] AS column_name", "* EXCEPT (number)")
 
 
 def learn_vocabularies(
@@ -101,21 +102,31 @@ def indicator_names(vocabularies: Iterable[Vocabulary], beside: Iterable[str] =
     return indicators
 
 
-def one_hot(frame: DataFrame, vocabularies: Sequence[Vocabulary], before: Sequence[str], after: Sequence[str] = ()) -> DataFrame:
+def one_hot(
+    frame: DataFrame, vocabularies: Sequence[Vocabulary], before: Sequence[str], after: Sequence[str] = ()
+) -> DataFrame:
     """The columns `before`, one 0/1 column per label, and the columns `after`."""
     columns = [*before, *indicator_names(vocabularies, frame.columns), *after]
-    coded, groups = _indicators(frame, vocabularies)
-    flags = [flag for group in groups for flag in group]
-    return coded.selectExpr(*map(quoted, before), *flags, *map(quoted, after)).toDF(*columns)
+    codes, flags = {}, []
+    for number, vocabulary in enumerate(vocabularies):
+        codes[f"_code_{number}"] = f"coalesce({vocabulary.code()}, 0)"
+        flags += [f"int(_code_{number} = {code})" for code in range(1, len(vocabulary.labels) + 1)]
+    return derive(frame, **codes).selectExpr(*map(quoted, before), *flags, *map(quoted, after)).toDF(*columns)
 
 
 def one_hot_array(frame: DataFrame, vocabularies: Sequence[Vocabulary], keep: Sequence[str]) -> DataFrame:
-    """The columns to `keep` and all `indicators` as one array. A group that does not sum to 1 stops the job."""
-    coded, groups = _indicators(frame, vocabularies)
-    flags = ", ".join(flag for group in groups for flag in group)
-    one_each = " AND ".join(f"{' + '.join(group) or '0'} = 1" for group in groups)
-    problem = "raise_error('an indicator group does not sum to 1')"
-    return project(coded, *keep, indicators=f"IF({one_each}, CAST(array({flags}) AS ARRAY<BIGINT>), {problem})")
+    """The columns to `keep` and all `indicators` as one array. A group that does not sum to 1 stops the job.
+
+    A group is a window onto a constant array with a single 1, so its cost does not grow with its labels.
+    """
+    groups = {}
+    for number, vocabulary in enumerate(vocabularies):
+        size = len(vocabulary.labels)
+        ruler = literal([0] * (size - 1) + [1] + [0] * size)
+        groups[f"_group_{number}"] = f"slice({ruler}, {size + 1} - {vocabulary.code()}, {size})"
+    one_each = " AND ".join(f"array_contains({group}, 1L)" for group in groups)
+    indicators = f"IF({one_each}, concat({', '.join(groups)}), raise_error('an indicator group does not sum to 1'))"
+    return project(derive(frame, **groups), *keep, indicators=indicators)
 
 
 def encoding_summary(frame: DataFrame, whole: Sequence[str], grouped: Sequence[str], top: int = TOP_LABELS) -> DataFrame:
@@ -133,13 +144,3 @@ def encoding_summary(frame: DataFrame, whole: Sequence[str], grouped: Sequence[s
         coverage_pct="100D * sum(IF(kept, lines, 0)) / sum(lines)",
         other_collision=f"bool_or(NOT kept) AND bool_or({is_other})",
     )
-
-
-def _indicators(frame: DataFrame, vocabularies: Sequence[Vocabulary]) -> tuple[DataFrame, list[list[str]]]:
-    """The frame with each label looked up once, and each vocabulary's indicator expressions over it."""
-    codes = {f"_code_{number}": vocabulary for number, vocabulary in enumerate(vocabularies)}
-    groups = [
-        [f"bigint({code} <=> {place})" for place in range(1, len(vocabulary.labels) + 1)]
-        for code, vocabulary in codes.items()
-    ]
-    return derive(frame, **{code: vocabulary.code() for code, vocabulary in codes.items()}), groups

@@ -44,6 +44,17 @@ def melt(frame: DataFrame, values: Mapping[str, str], into: Sequence[str], keep:
     return frame.selectExpr(*map(quoted, keep), stack(into, [(literal(name), sql) for name, sql in values.items()]))
 
 
+def by_position(frame: DataFrame) -> DataFrame:
+    """The columns named after their place, for expressions over names that come from the data."""
+    return frame.toDF(*(f"column_{place}" for place in range(len(frame.columns))))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """A scan with a partition for every core, ahead of costly work per row. Only a small input is shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name. A column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

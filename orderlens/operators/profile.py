@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from orderlens.errors import DataError
 from orderlens.functions.numeric import mean, sample_kurtosis, sample_skewness, sample_variance
-from orderlens.functions.sql import literal, quoted, stack
-from orderlens.operators.frames import derive, per_column, project, summarise, union_all
+from orderlens.functions.sql import literal, look_up, quoted, stack
+from orderlens.operators.frames import derive, melt, per_column, project, summarise, union_all
 from orderlens.operators.quantiles import QUARTILES, column_quantiles
 
 FENCE_WIDTH = 1.5
@@ -92,22 +92,23 @@ def constant_columns(frame: DataFrame) -> DataFrame:
 
 def summary_statistics(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, deviation, extremes, exact quartiles, skewness and kurtosis of each column."""
-    quartiles = column_quantiles(frame, columns, list(QUARTILES.values()))
-
-    def figures(name: str) -> dict[str, str]:
-        value = f"double({quoted(name)})"
-        return {
-            "n": f"count({value})",
-            "mean": mean(value),
-            "std": f"sqrt({sample_variance(value)})",
-            "min_value": f"min({value})",
-            **{label: f"double({literal(quartile)})" for label, quartile in zip(QUARTILES, quartiles[name])},
-            "max_value": f"max({value})",
-            "skewness": sample_skewness(value),
-            "kurtosis": sample_kurtosis(value),
-        }
-
-    return per_column(frame, {name: figures(name) for name in columns})
+    found = column_quantiles(frame, columns, list(QUARTILES.values()))
+    quartiles = {
+        label: f"double({look_up('column_name', {name: found[name][place] for name in columns})})"
+        for place, label in enumerate(QUARTILES)
+    }
+    return summarise(
+        melt(frame, {name: f"double({quoted(name)})" for name in columns}, ["column_name", "value"]),
+        ["column_name"],
+        n="count(value)",
+        mean=mean("value"),
+        std=f"sqrt({sample_variance('value')})",
+        min_value="min(value)",
+        **quartiles,
+        max_value="max(value)",
+        skewness=sample_skewness("value"),
+        kurtosis=sample_kurtosis("value"),
+    )
 
 
 def outlier_report(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.sql import names, quoted
-from orderlens.operators.frames import per_column, project, summarise
+from orderlens.operators.frames import derive, per_column, project, summarise
+
+
+def one_per_key(frame: DataFrame, key: str) -> DataFrame:
+    """One row of each set of copies. Spark applies the limit in every task before the shuffle as well."""
+    place = f"row_number() OVER (PARTITION BY {quoted(key)} ORDER BY {quoted(key)})"
+    return derive(frame, _place=place).where("_place = 1").drop("_place")
 
 
 def newest(frame: DataFrame, key: str, version: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens import schema
 from orderlens.operators.frames import project
 from orderlens.operators.ordering import number_rows
-from orderlens.operators.versions import compare_versions, improvements, newest
+from orderlens.operators.versions import compare_versions, improvements, newest, one_per_key
 from orderlens.schema import CHANGE_VERSION, LINE_KEY, ORDER_LINES, PRESERVED_MEASURES, PROFIT, SALES
 from orderlens.session import concurrently
 from orderlens.sources.batches import BatchTable
@@ -29,7 +29,7 @@ class CurrentLines:
 
     def start_from(self, extract: DataFrame) -> None:
         """Store one row per line of the extract, unless an earlier run has done so."""
-        self._extract.write(0, project(extract.dropDuplicates([LINE_KEY]), *ORDER_LINES))
+        self._extract.write(0, one_per_key(project(extract, *ORDER_LINES), LINE_KEY))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of changes. Readers see all of it or none."""

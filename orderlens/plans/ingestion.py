@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens import schema
-from orderlens.functions.csv_records import field_text, is_whole_record, split_record, typed_value
-from orderlens.functions.dates import iso_text, try_parse_time
+from orderlens.functions.csv_records import are_plain_decimals, are_plain_integers, split_record, typed_value
+from orderlens.functions.dates import is_time, iso_text, parse_time
 from orderlens.functions.sql import literal
 from orderlens.functions.text import is_fractional
 from orderlens.operators.frames import derive, project, summarise
 from orderlens.operators.joins import attach
+from orderlens.operators.versions import one_per_key
 from orderlens.schema import DISCOUNT_RATE, LINE_KEY, ORDER_LINES, PROFIT, QUANTITY, SALES
 from orderlens.session import cached
 from orderlens.sources.csv_files import EXTRACT_ENCODING
@@ -20,45 +21,46 @@ MANDATORY = (LINE_KEY, "order_date", SALES, PROFIT, QUANTITY, "late_delivery_ris
 
 _TEXT = f"decode(payload, '{EXTRACT_ENCODING}')"
 _HEADER = literal(list(ORDER_LINES))
+_FIELDS = {name: f"get(fields, {place})" for place, name in enumerate(ORDER_LINES)}
+_VALUES = {name: typed_value(_FIELDS[name], kind) for name, kind in ORDER_LINES.items()}
 
 
 def is_sound_header() -> str:
     """Expression over records: whether this is a first line that names exactly the declared columns in order."""
-    fields = split_record(_TEXT)
-    whole = is_whole_record(_TEXT, fields, len(ORDER_LINES))
-    return f"line_no = 1 AND {whole} AND transform({fields}, name -> {field_text('name')}) <=> {_HEADER}"
-
-
-def parse_records(records: DataFrame) -> DataFrame:
-    """Add the 53 typed columns and the `content` of each record: its first fault, or `accepted`."""
-    # Passing through a generator keeps later filters from copying the split into every field.
-    split = derive(derive(records, _text=_TEXT), _fields=f"explode(array({split_record('_text')}))")
-    texts = {name: field_text(f"get(_fields, {place})") for place, name in enumerate(ORDER_LINES)}
-    unquoted = project(split, *records.columns, _whole=is_whole_record("_text", "_fields", len(ORDER_LINES)), **texts)
-
-    numbers = [name for name, kind in ORDER_LINES.items() if kind != "string"]
-    filled = " + ".join(f"int(isnotnull({name}))" for name in numbers)
-    values = {name: typed_value(name, kind) for name, kind in ORDER_LINES.items()}
-    typed = project(unquoted, *records.columns, "_whole", _numbers_given=filled, **values)
+    return f"line_no = 1 AND {split_record(_TEXT)} <=> {_HEADER}"
+
+
+def judge_records(records: DataFrame) -> DataFrame:
+    """Add each record's `fields` as text, and its `content`: the first fault found, or `accepted`."""
+    integers, decimals = ([_FIELDS[name] for name in _FIELDS if ORDER_LINES[name] == kind] for kind in ("bigint", "double"))
     faults = {
-        "fields": "NOT _whole",
-        "number": f"{filled} < _numbers_given",
-        "missing": " OR ".join(f"isnull({name})" for name in MANDATORY),
-        "date": f"{try_parse_time('order_date')} IS NULL",
-        "zipcode": is_fractional("customer_zipcode"),
-        "sales": f"{SALES} < 0",
-        "target": "late_delivery_risk NOT IN (0, 1)",
+        "fields": f"NOT size(fields) <=> {len(ORDER_LINES)}",
+        "number": f"NOT ({are_plain_integers(integers)} AND {are_plain_decimals(decimals)})",
+        "missing": " OR ".join(f"{_FIELDS[name]} = ''" for name in MANDATORY),
+        "date": f"NOT {is_time(_FIELDS['order_date'])}",
+        "zipcode": is_fractional(_VALUES["customer_zipcode"]),
+        "sales": f"{_VALUES[SALES]} < 0",
+        "target": f"{_VALUES['late_delivery_risk']} NOT IN (0, 1)",
     }
     first_fault = " ".join(f"WHEN {condition} THEN '{fault}'" for fault, condition in faults.items())
-    return derive(typed, content=f"CASE {first_fault} ELSE 'accepted' END").drop("_whole", "_numbers_given")
+    return derive(derive(records, fields=split_record(_TEXT)), content=f"CASE {first_fault} ELSE 'accepted' END")
 
 
 def classify_records(records: DataFrame) -> DataFrame:
-    """Each data record once, typed, with its `outcome`. A file without a sound header is refused as a whole."""
+    """Each data record once with its `outcome`, and its `fields` if accepted or else its `payload`.
+
+    A file without a sound header is refused as a whole.
+    """
     sound_files = project(records.where(is_sound_header()), "file_name", has_header="TRUE").distinct()
-    data = project(records.where("line_no > 1"), *ORIGIN, "payload").dropDuplicates(["record_id"])
-    parsed = parse_records(attach(data, sound_files, ["file_name"], spread_by="record_id", how="left"))
-    return derive(parsed, outcome="IF(has_header, content, 'header')").drop("has_header", "content")
+    data = one_per_key(project(records.where("line_no > 1"), *ORIGIN, "payload"), "record_id")
+    judged = judge_records(attach(data, sound_files, ["file_name"], spread_by="record_id", how="left"))
+    return project(
+        derive(judged, outcome="IF(has_header, content, 'header')"),
+        *ORIGIN,
+        "outcome",
+        fields="IF(outcome = 'accepted', fields, NULL)",
+        payload="IF(outcome = 'accepted', NULL, payload)",
+    )
 
 
 def audit_headers(records: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ def run_ingestion(spark: SparkSession, records_path: str, output_path: str) -> D
     with cached(classify_records(read_stored(spark, records_path, [*ORIGIN, "payload"]))) as records:
         stored = results.write_all(
             {
-                "accepted_lines": lambda: project(records.where("outcome = 'accepted'"), *ORIGIN, *ORDER_LINES),
+                "accepted_lines": lambda: project(records.where("outcome = 'accepted'"), *ORIGIN, **_VALUES),
                 "rejected_records": lambda: project(records.where("outcome != 'accepted'"), *ORIGIN, "outcome", "payload"),
             }
         )
@@ -107,7 +109,7 @@ def ingest_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     records = run_ingestion(spark, table_path(data_dir, "extract_records"), fresh_folder(spark, "ingestion"))
     labels = ("product_name", "order_city", "order_country", "shipping_mode")
     shown = (*labels, QUANTITY, DISCOUNT_RATE, SALES, PROFIT, "late_delivery_risk")
-    order_date = iso_text(try_parse_time("order_date"))
+    order_date = f"IF(outcome = 'accepted', {iso_text(parse_time('order_date'))}, NULL)"
     return project(records, *ORIGIN, "outcome", LINE_KEY, order_date=order_date, **dict(zip(shown, shown)))
 
 

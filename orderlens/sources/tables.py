@@ -81,8 +81,8 @@ class ResultFolder:
         return self.spark.read.parquet(self.path(name))
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
-        """Store a result and return the stored table."""
-        frame.write.parquet(self.path(name), mode="overwrite")
+        """Store a result and return the stored table. A few computed rows make one file, not one per core."""
+        (frame.coalesce(1) if frame.isLocal() else frame).write.parquet(self.path(name), mode="overwrite")
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def write_all(self, builders: TableBuilders, only: Collection[str] | None = None) -> dict[str, DataFrame]:

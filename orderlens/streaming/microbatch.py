@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.sql import literal, quoted
 from orderlens.operators.frames import project, summarise
+from orderlens.operators.versions import one_per_key
 from orderlens.sources.batches import BatchTable
 from orderlens.sources.files import child
 from orderlens.sources.replay import replay
@@ -28,7 +29,7 @@ def first_arrivals(batch: DataFrame, key: str, table: BatchTable, batch_id: int)
 
     Only the stored keys within the batch's range are read, so Parquet statistics skip most history.
     """
-    distinct = batch.dropDuplicates([key])
+    distinct = one_per_key(batch, key)
     if not table.batch_ids(before=batch_id):
         return distinct
     low, high = summarise(batch, low=f"min({quoted(key)})", high=f"max({quoted(key)})").first()

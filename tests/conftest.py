@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
             "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",

@@ -29,13 +29,14 @@ def test_only_real_times_in_the_extract_form_parse(evaluate):
     in_a_daylight_saving_gap = {"3/13/2022 2:30": datetime(2022, 3, 13, 2, 30)}
     unsound = ["2/29/2023 1:00", "13/1/2023 1:00", "1/1/2023 24:00", "1/1/23 1:00", "1/1/2023 1:00\n", "2023-01-01 01:00", None]
     cases = sound | in_a_daylight_saving_gap | dict.fromkeys(unsound)
-    assert evaluate(dates.try_parse_time("x"), cases, "string") == list(cases.values())
+    assert evaluate(f"IF({dates.is_time('x')}, {dates.parse_time('x')}, NULL)", cases, "string") == list(cases.values())
 
 
 @pytest.mark.parametrize(
     ("expression", "value", "kind", "complaint"),
     [
-        (dates.parse_time("x"), "soon", "string", "unparsable x: soon"),
+        (dates.parse_time("x"), "soon", "string", "soon"),
+        (dates.parse_time("x"), None, "string", "unparsable x: null"),
         (text.zipcode_text("x"), 12345.5, "double", "fractional x"),
         (numeric.checked_log1p("x"), -0.5, "double", "negative x"),
     ],
@@ -87,7 +88,12 @@ def test_effects_and_p_values_in_words(evaluate):
     assert evaluate(significance.p_value_text("x"), [0.0, 1.2345e-9, 0.0704481, None]) == ["< 1e-300", "1.235e-09", "0.070448", None]
 
 
-def test_only_plainly_written_numbers_are_typed(evaluate):
-    texts = ["12", "-0.5", "1e3", " 1", "NaN", "1,5", "9" * 20]
-    assert evaluate(csv_records.typed_value("x", "bigint"), texts, "string") == [12, *[None] * 6]
-    assert evaluate(csv_records.typed_value("x", "double"), texts, "string") == [12, -0.5, *[None] * 4, 1e20]
+def test_only_plainly_written_numbers_pass(evaluate):
+    texts = ["", str(2**63 - 1), str(2**63), "-0.5", "1e3", " 1", "NaN", "1,5"]
+    assert evaluate(csv_records.are_plain_integers(["x", "'7'"]), texts, "string") == [True] * 2 + [False] * 6
+    assert evaluate(csv_records.are_plain_decimals(["x", "'7'"]), texts, "string") == [True] * 4 + [False] * 4
+
+
+def test_records_split_at_commas_outside_quotes(evaluate):
+    records = {"a,, b ": ["a", "", " b "], '"a,""b""\n","",12" pan': ['a,"b"\n', "", '12" pan'], 'a,"b': None, '"a"b': None}
+    assert evaluate(csv_records.split_record("x"), records, "string") == list(records.values())

@@ -153,11 +153,12 @@ def test_grouping_breaks_ties_by_label_and_merges_with_an_existing_other(frame_o
         encoding.indicator_names(learned, beside=["few_grouped_p"])
 
 
-def test_neighbours_are_exact_across_many_cells_and_among_equal_rows(frame_of, chance):
+@pytest.mark.parametrize("sampled", [3000, 80], ids=["small cells", "cells that tasks cut further"])
+def test_neighbours_are_exact_across_many_cells_and_among_equal_rows(frame_of, chance, sampled):
     spread = np.column_stack([chance.normal(size=(2000, 3)), chance.integers(0, 2, (2000, 3))]).astype(np.float32)
     points = np.vstack([spread, np.tile(spread[0], (1000, 1))]).astype(float)
     frame = frame_of({"row_id": range(len(points)), "features": list(points)})
-    found = to_pandas(nearest_neighbours(frame, len(points), count=5, cell_rows=60))
+    found = to_pandas(nearest_neighbours(frame, len(points), count=5, cell_rows=40, max_sample_rows=sampled))
     neighbours = found.pivot(index="row_id", columns="rank", values="neighbour").to_numpy()
     assert (found.row_id != found.neighbour).all() and not found.duplicated(["row_id", "neighbour"]).any()
     for point, chosen in zip(points, neighbours, strict=True):
