@@ -74,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     whole = command("run", run_all, "raw", "run all stages, or resume a stopped run")
-    whole.add_argument("--stage", choices=[stage.name for stage in STAGES], help="run only this stage, even if finished")
+    whole.add_argument("--stage", choices=list(STAGES), help="run only this stage, even if it has finished")
     command("ingest", run_ingestion, "records", "type delivered records and set the bad ones aside")
     command("profile", run_profiling, "raw", "report what a raw extract holds")
     clean = command("clean", run_cleaning, "raw", "write and validate the cleaned table")
@@ -103,7 +103,8 @@ def _run_tests(spark: SparkSession, raw: str, cleaned: str, output: str) -> Data
 
 
 def _arrivals(spark: SparkSession, path: str, table: str = "order_line_changes") -> DataFrame:
-    return spark.readStream.schema(schema.ddl(schema.TABLES[table])).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(path)
+    reader = spark.readStream.schema(schema.ddl(schema.TABLES[table]))
+    return reader.option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(path)
 
 
 def _stream_gate(spark: SparkSession, records: str, output: str) -> DataFrame:

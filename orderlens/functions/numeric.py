@@ -3,6 +3,11 @@
 from orderlens.functions.sql import fail
 
 
+def checked_flag(column: str) -> str:
+    """A 0/1 flag. Null or any other value stops the job."""
+    return f"IF({column} IN (0, 1), {column}, {fail(f'{column} is not 0 or 1', column)})"
+
+
 def checked_log1p(column: str) -> str:
     """`ln(1 + x)` of an amount. A negative amount stops the job."""
     return f"IF({column} < 0, {fail(f'negative {column}', column)}, log1p({column}))"
@@ -28,6 +33,11 @@ def mean(value: str) -> str:
     return f"IF(min({value}) = max({value}), double(min({value})), avg({value}))"
 
 
+def r_squared(actual: str, predicted: str) -> str:
+    """Aggregate: the share of the variance around these rows' own mean that the predictions explain."""
+    return f"1 - try_divide(avg(pow({actual} - {predicted}, 2)), var_pop({actual}))"
+
+
 def sample_variance(value: str) -> str:
     """Aggregate: the variance with divisor n - 1."""
     return _moment(value, f"var_samp({value})", fewest_rows=2)

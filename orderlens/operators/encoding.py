@@ -53,14 +53,20 @@ class Vocabulary:
         return f"IF({is_in(source, self.labels)}, {source}, {literal(OTHER)})" if self.grouped else source
 
     def code(self) -> str:
-        """Expression: the place of a row's label among the labels, from 1; 0 for an unseen label."""
-        return f"int(array_position({literal(self.labels)}, {self.label()}))" if self.lines else "0"
+        """Expression: the place of a row's label among the labels, from 1; 0 for an unseen label.
+
+        Searching among 64-bit hashes is many times faster than comparing the texts one by one.
+        """
+        hashes = ", ".join(f"xxhash64({literal(label)})" for label in self.labels)
+        return f"int(array_position(array({hashes}), xxhash64({self.label()})))" if self.lines else "0"
 
 
 def label_counts(frame: DataFrame, columns: Sequence[str], carry: Sequence[str] = (), **aggregates: str) -> DataFrame:
     """The `lines`, and any aggregates of the carried columns, per `column_name` and `label`, in one pass."""
     cells = stack(["number", "label"], [(str(number), quoted(name)) for number, name in enumerate(columns)])
-    counts = summarise(frame.selectExpr(cells, *map(quoted, carry)), ["number", "label"], lines="count(*)", **aggregates)
+    counts = summarise(
+        frame.selectExpr(cells, *map(quoted, carry)), ["number", "label"], lines="count(*)", **aggregates
+    )
     return counts.selectExpr(f"{literal(columns)}[number] AS column_name", "* EXCEPT (number)")
 
 
@@ -109,7 +115,7 @@ def one_hot(
     columns = [*before, *indicator_names(vocabularies, frame.columns), *after]
     codes, flags = {}, []
     for number, vocabulary in enumerate(vocabularies):
-        codes[f"_code_{number}"] = f"coalesce({vocabulary.code()}, 0)"
+        codes[f"_code_{number}"] = vocabulary.code()
         flags += [f"int(_code_{number} = {code})" for code in range(1, len(vocabulary.labels) + 1)]
     return derive(frame, **codes).selectExpr(*map(quoted, before), *flags, *map(quoted, after)).toDF(*columns)
 
@@ -129,7 +135,9 @@ def one_hot_array(frame: DataFrame, vocabularies: Sequence[Vocabulary], keep: Se
     return project(derive(frame, **groups), *keep, indicators=indicators)
 
 
-def encoding_summary(frame: DataFrame, whole: Sequence[str], grouped: Sequence[str], top: int = TOP_LABELS) -> DataFrame:
+def encoding_summary(
+    frame: DataFrame, whole: Sequence[str], grouped: Sequence[str], top: int = TOP_LABELS
+) -> DataFrame:
     """For each encoded column: its labels before and after grouping, and the lines that kept labels cover."""
     ranked = derive(label_counts(frame, [*whole, *grouped]), place=f"row_number() OVER ({BY_FREQUENCY})")
     is_whole, is_other = is_in("column_name", whole), f"label = {literal(OTHER)}"

@@ -17,6 +17,11 @@ def project(frame: DataFrame, /, *columns: str, **expressions: str) -> DataFrame
     return frame.selectExpr(*map(quoted, columns), *_aliased(expressions))
 
 
+def as_is(columns: Iterable[str]) -> dict[str, str]:
+    """Columns as expressions under their own names, to be placed among other named expressions."""
+    return {name: quoted(name) for name in columns}
+
+
 def derive(frame: DataFrame, /, **expressions: str) -> DataFrame:
     """All columns, followed by new ones. A new column may use those named before it."""
     return frame.selectExpr("*", *_aliased(expressions))

@@ -19,7 +19,7 @@ from orderlens.functions.significance import (
 )
 from orderlens.functions.sql import literal, quoted, stack
 from orderlens.operators.encoding import label_counts
-from orderlens.operators.frames import derive, melt, project, summarise
+from orderlens.operators.frames import as_is, derive, melt, project, summarise
 from orderlens.operators.joins import attach
 from orderlens.operators.ordering import into_ranges, running_totals
 from orderlens.operators.quantiles import group_quantiles, value_counts
@@ -32,8 +32,7 @@ CROSS_TABLE = ("target_name", "column_name")
 def target_counts(frame: DataFrame, columns: Sequence[str], targets: Sequence[str]) -> DataFrame:
     """The `lines` and `positives` of every 0/1 target for every label of every column."""
     counts = label_counts(frame, columns, targets, **{target: f"sum({quoted(target)})" for target in targets})
-    sums = {target: quoted(target) for target in targets}
-    return melt(counts, sums, ["target_name", "positives"], keep=["column_name", "label", "lines"])
+    return melt(counts, as_is(targets), ["target_name", "positives"], keep=["column_name", "label", "lines"])
 
 
 def contingency_cells(counts: DataFrame) -> DataFrame:

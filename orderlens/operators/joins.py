@@ -1,4 +1,4 @@
-"""Joining a one-row-per-key lookup to rows of which one key may hold a large share."""
+"""Joining a lookup, with a row or two per key, to rows of which one key may hold a large share."""
 
 from collections.abc import Sequence
 

@@ -161,4 +161,6 @@ def estimated_percentiles(
     }
     sketched = per_column(both_levels, sketches, [group]).where("n > 0")
     listed = derive(sketched, place=f"explode(sequence(0, {len(percents) - 1}))")
-    return project(listed, "column_name", group, percent=f"{literal(percents)}[place]", n="n", estimate="estimates[place]")
+    return project(
+        listed, "column_name", group, percent=f"{literal(percents)}[place]", n="n", estimate="estimates[place]"
+    )

@@ -1,18 +1,16 @@
 """Repeatable samples and stratified splits. Both depend on the rows alone, not on their order."""
 
 import math
-from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from orderlens.errors import DataError
 from orderlens.functions.sql import is_in, literal, look_up, names, quoted
-from orderlens.operators.frames import derive, melt, project, summarise
+from orderlens.operators.frames import as_is, derive, melt, project, summarise
 from orderlens.operators.ordering import count_copies, expand_copies
 
 SEED = 42
@@ -78,17 +76,24 @@ class Split:
         return project(derive(frame, _digest=self.digest()), *frame.columns, **parts)
 
     def _start_of_fold(self, fold: int) -> str:
-        return look_up(quoted(self.target), {value: starts[fold] for value, starts in self.fold_starts.items()})
+        starts = {value: each[fold] if each else _AFTER_EVERY_DIGEST for value, each in self.fold_starts.items()}
+        return look_up(quoted(self.target), starts)
 
 
 class _Search(NamedTuple):
-    """A wanted digest is the one of this `rank` among the `size` digests that begin with `prefix`."""
+    """The wanted digest has this `rank` among the `size` digests of a class that begin with `prefix`."""
 
+    target: str
+    value: int
     prefix: str
     rank: int
     size: int
 
 
+# For a target, a class and a prefix: the number of keys under each longer prefix.
+_PrefixCounts = dict[tuple[str, int, str], dict[str, int]]
+
+
 def learn_splits(
     frame: DataFrame, key: str, targets: Sequence[str], test_share: float = TEST_SHARE, seed: int = SEED
 ) -> list[Split]:
@@ -97,34 +102,19 @@ def learn_splits(
     The digests at the quota boundaries are found without sorting. Keys are counted by their first
     digits, and each further pass extends only the few prefixes that hold a boundary.
     """
-    keys = project(frame, key, **{name: f"IF({quoted(name)} IN (0, 1), int({quoted(name)}), NULL)" for name in targets})
-    digest, digits = _digest(key, seed), _DIGITS_PER_PASS
-    counts = _count_prefixes(keys, targets, digest, 0, digits)
-    if invalid := sorted({target for target, value, _ in counts if value is None}):
-        raise DataError(f"{', '.join(invalid)} must be 0 or 1")
-
-    searches = {}
-    for (target, value, _), (_, ends) in counts.items():
-        held_out = math.floor(ends[-1] * test_share + 0.5)
-        for fold in range(FOLDS):
-            rank = held_out + (ends[-1] - held_out) * fold // FOLDS
-            if rank < ends[-1]:
-                searches[target, value, fold] = _Search("", rank, ends[-1])
-    classes = [(target, value) for target, value, _ in counts]
-
-    while searches:
-        searches = {at: _narrowed(search, *counts[at[0], at[1], search.prefix]) for at, search in searches.items()}
-        if digits == _DIGEST_LENGTH:
-            break
-        few_left = max(search.size for search in searches.values()) <= 16**_DIGITS_PER_PASS
-        known, digits = digits, _DIGEST_LENGTH if few_left else min(digits + _DIGITS_PER_PASS, _DIGEST_LENGTH)
-        still_open = is_in(f"left({digest}, {known})", sorted({search.prefix for search in searches.values()}))
+    classes = {name: f"IF({quoted(name)} IN (0, 1), int({quoted(name)}), NULL)" for name in targets}
+    keys, digest, digits = project(frame, key, **classes), _digest(key, seed), _DIGITS_PER_PASS
+    searches = _fold_boundaries(_count_prefixes(keys, targets, digest, 0, digits), test_share)
+    while searches and digits < _DIGEST_LENGTH:
+        few_left = max(search.size for search in searches) <= 16**_DIGITS_PER_PASS
+        known, digits = digits, _DIGEST_LENGTH if few_left else digits + _DIGITS_PER_PASS
+        still_open = is_in(f"left({digest}, {known})", sorted({search.prefix for search in searches}))
         counts = _count_prefixes(keys.where(still_open), targets, digest, known, digits)
+        searches = [_narrowed(search, counts) for search in searches]
 
-    found = defaultdict(lambda: _AFTER_EVERY_DIGEST, {at: search.prefix for at, search in searches.items()})
-    splits = {target: Split(key, target, seed, {}) for target in targets}
-    for target, value in classes:
-        splits[target].fold_starts[value] = [found[target, value, fold] for fold in range(FOLDS)]
+    splits = {target: Split(key, target, seed, {0: [], 1: []}) for target in targets}
+    for search in searches:
+        splits[search.target].fold_starts[search.value].append(search.prefix)
     return list(splits.values())
 
 
@@ -132,17 +122,33 @@ def _digest(key: str, seed: int) -> str:
     return f"md5(concat('{seed}:', string({quoted(key)})))"
 
 
-def _count_prefixes(keys: DataFrame, targets: Sequence[str], digest: str, known: int, digits: int) -> dict:
-    """For each target, class and prefix of `known` digits: its longer prefixes and their running key counts."""
+def _count_prefixes(keys: DataFrame, targets: Sequence[str], digest: str, known: int, digits: int) -> _PrefixCounts:
+    """Count the distinct keys by their first `digits` digits, filed under their first `known` ones."""
     prefixes = derive(keys.distinct(), prefix=f"left({digest}, {digits})")
-    classes = melt(prefixes, {name: quoted(name) for name in targets}, ["target", "value"], keep=["prefix"])
-    grouped = defaultdict(dict)
+    classes = melt(prefixes, as_is(targets), ["target", "value"], keep=["prefix"])
+    counts = defaultdict(dict)
     for target, value, prefix, size in summarise(classes, ["target", "value", "prefix"], size="count(*)").collect():
-        grouped[target, value, prefix[:known]][prefix] = size
-    return {at: (sorted(sizes), list(accumulate(map(sizes.get, sorted(sizes))))) for at, sizes in grouped.items()}
-
-
-def _narrowed(search: _Search, prefixes: list[str], ends: list[int]) -> _Search:
-    place = bisect_right(ends, search.rank)
-    start = ends[place - 1] if place else 0
-    return _Search(prefixes[place], search.rank - start, ends[place] - start)
+        counts[target, value, prefix[:known]][prefix] = size
+    return counts
+
+
+def _fold_boundaries(counts: _PrefixCounts, test_share: float) -> list[_Search]:
+    """A search for the first key of each fold in each class that has train keys."""
+    searches = []
+    for (target, value, _), sizes in counts.items():
+        if value is None:
+            raise DataError(f"{target} must be 0 or 1")
+        size = sum(sizes.values())
+        held_out = math.floor(size * test_share + 0.5)
+        ranks = [held_out + (size - held_out) * fold // FOLDS for fold in range(FOLDS)]
+        searches += [_narrowed(_Search(target, value, "", rank, size), counts) for rank in ranks if rank < size]
+    return searches
+
+
+def _narrowed(search: _Search, counts: _PrefixCounts) -> _Search:
+    rank = search.rank
+    for prefix, size in sorted(counts[search.target, search.value, search.prefix].items()):
+        if rank < size:
+            return search._replace(prefix=prefix, rank=rank, size=size)
+        rank -= size
+    raise DataError("the rows changed while they were being split")

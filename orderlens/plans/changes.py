@@ -42,7 +42,9 @@ class CurrentLines:
         extract = self._extract.read().selectExpr("*", "TRUE AS in_extract").alias("old")
         values = {name: f"IF(change_id IS NULL, old.{name}, new.{name})" for name in ORDER_LINES if name != LINE_KEY}
         origin = "CASE WHEN change_id IS NULL THEN 'kept' WHEN in_extract THEN 'updated' ELSE 'inserted' END"
-        return project(extract.join(winners, LINE_KEY, "full"), LINE_KEY, origin=origin, change_id="change_id", **values)
+        return project(
+            extract.join(winners, LINE_KEY, "full"), LINE_KEY, origin=origin, change_id="change_id", **values
+        )
 
 
 def run_upsert(spark: SparkSession, raw_path: str, changes_path: str, output_path: str) -> DataFrame:
@@ -63,7 +65,9 @@ def upsert_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the upsert job, and return where each current line came from and how it turned out."""
     inputs = table_path(data_dir), table_path(data_dir, "order_line_changes")
     outcome = ("order_status", "days_for_shipping_real", "late_delivery_risk", schema.QUANTITY, SALES, PROFIT)
-    return project(run_upsert(spark, *inputs, fresh_folder(spark, "current-lines")), LINE_KEY, "origin", "change_id", *outcome)
+    return project(
+        run_upsert(spark, *inputs, fresh_folder(spark, "current-lines")), LINE_KEY, "origin", "change_id", *outcome
+    )
 
 
 def value_preservation_check(spark: SparkSession, data_dir: str) -> DataFrame:

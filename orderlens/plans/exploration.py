@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens import schema
 from orderlens.functions.dates import iso_text, period_text
-from orderlens.functions.sql import literal, look_up, stack
+from orderlens.functions.sql import is_in, literal, look_up, stack
 from orderlens.operators import charts
 from orderlens.operators.encoding import BY_FREQUENCY, label_counts
-from orderlens.operators.frames import derive, local_table, melt, project, summarise, union_all
+from orderlens.operators.frames import as_is, derive, local_table, melt, project, summarise, union_all
 from orderlens.operators.hypothesis import target_counts
 from orderlens.operators.moments import correlations, mirrored
 from orderlens.operators.profile import estimated_percentiles, summary_statistics
@@ -47,7 +47,7 @@ _GROUP = ("group_column", "label")
 
 def measure_histograms(lines: DataFrame) -> DataFrame:
     """Histograms of the focus measures and of both log transforms."""
-    return charts.histograms(lines, dict(zip(BINNED, BINNED)), HISTOGRAM_BINS)
+    return charts.histograms(lines, as_is(BINNED), HISTOGRAM_BINS)
 
 
 def label_frequencies(lines: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def heat_map(lines: DataFrame) -> DataFrame:
 
 def strongest_correlates(matrix: DataFrame) -> DataFrame:
     """From the heat map, the columns most strongly correlated with each target."""
-    candidates = matrix.where(f"array_contains({literal(TARGETS)}, column_a) AND column_a != column_b AND r IS NOT NULL")
+    candidates = matrix.where(f"{is_in('column_a', TARGETS)} AND column_a != column_b AND r IS NOT NULL")
     position = "bigint(row_number() OVER (PARTITION BY column_a ORDER BY abs(r) DESC, column_b))"
     ranked = project(candidates, target_name="column_a", position=position, column_name="column_b", r="r")
     return ranked.where(f"position <= {TOP_CORRELATIONS}")
@@ -75,7 +75,8 @@ def strongest_correlates(matrix: DataFrame) -> DataFrame:
 def group_rates(lines: DataFrame) -> DataFrame:
     """The charted target's rate for each label, ranked. The four usual shipping modes always appear."""
     keys = ["column_name", "label", "target_name"]
-    counts = target_counts(lines, list(RATE_CHARTS), TARGETS).where(f"target_name = {look_up('column_name', RATE_CHARTS)}")
+    is_charted = f"target_name = {look_up('column_name', RATE_CHARTS)}"
+    counts = target_counts(lines, list(RATE_CHARTS), TARGETS).where(is_charted)
     usual_modes = local_table(
         lines.sparkSession,
         "column_name string, label string, target_name string, lines bigint, positives bigint, display_order bigint",
@@ -98,6 +99,7 @@ def monthly_trend(lines: DataFrame) -> DataFrame:
         first_order=iso_text("min(order_time)"),
         last_order=iso_text("max(order_time)"),
     )
+    # These windows see one row per calendar month.
     peaks = derive(
         months,
         is_busiest="row_number() OVER (ORDER BY lines DESC, month) = 1",
@@ -121,7 +123,7 @@ def box_plots(lines: DataFrame) -> DataFrame:
 
 def violins(lines: DataFrame) -> DataFrame:
     """The density of profit within each group's own range, with the group's quartiles."""
-    profits = melt(lines, dict(zip(PROFIT_GROUPS, PROFIT_GROUPS)), _GROUP, keep=[PROFIT])
+    profits = melt(lines, as_is(PROFIT_GROUPS), _GROUP, keep=[PROFIT])
     shapes, quartiles = concurrently(
         lines.sparkSession,
         lambda: charts.density_curves(profits, _GROUP, PROFIT, points=100, overhang=0),
@@ -150,7 +152,7 @@ def findings(lines: DataFrame, rates: DataFrame, trend: DataFrame) -> DataFrame:
     for measure, target in CLASS_COMPARISONS:
         for value, name in enumerate(CLASS_NAMES[target]):
             figures[f"mean_{measure}_{name}"] = f"avg(IF({target} = {value}, {measure}, NULL))"
-    overall = melt(summarise(lines, **figures), dict(zip(figures, figures)), ["finding", "figure"])
+    overall = melt(summarise(lines, **figures), as_is(figures), ["finding", "figure"])
 
     columns = ["finding", "label", "figure"]
     extremes = summarise(
@@ -201,7 +203,9 @@ def numeric_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_statistics(analysis_lines(spark, data_dir, FOCUS_MEASURES), FOCUS_MEASURES)
 
 
-def approx_quantile_summary(spark: SparkSession, data_dir: str, percents: Sequence[int] = SKETCHED_PERCENTS) -> DataFrame:
+def approx_quantile_summary(
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = SKETCHED_PERCENTS
+) -> DataFrame:
     """Sketched percentiles of the unfilled focus measures, by market and overall."""
     lines = tidy(read_table(spark, data_dir), [*FOCUS_MEASURES, "market"])
     return estimated_percentiles(lines, FOCUS_MEASURES, "market", percents)
@@ -239,7 +243,9 @@ def monthly_order_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_stats_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of profit, discount, sales and quantity."""
-    return box_plots(analysis_lines(spark, data_dir, [*schema.PRESERVED_MEASURES, DISCOUNT_RATE, *PROFIT_GROUPS, *TARGETS]))
+    return box_plots(
+        analysis_lines(spark, data_dir, [*schema.PRESERVED_MEASURES, DISCOUNT_RATE, *PROFIT_GROUPS, *TARGETS])
+    )
 
 
 def profit_violin_density(spark: SparkSession, data_dir: str) -> DataFrame:

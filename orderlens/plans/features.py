@@ -110,7 +110,8 @@ class ModelData:
         )
         encoder = Design([Number(name, medians.get(name)) for name in spec.numbers], categories)
         compact = {"actual": spec.target, **encoder.encoding()}
-        return cls(spec, split, encoder, project(split.assign(lines), LINE_KEY, "is_test", "part", *spec.responses, **compact))
+        rows = project(split.assign(lines), LINE_KEY, "is_test", "part", *spec.responses, **compact)
+        return cls(spec, split, encoder, rows)
 
     @classmethod
     def from_extract(cls, spark: SparkSession, data_dir: str, spec: ModelSpec) -> "ModelData":
@@ -167,7 +168,8 @@ def feature_plan(spark: SparkSession, models: dict[str, Collection[Category]]) -
         for category in categories:
             features = dict(zip(category.indicators, category.feature_names))
             for label, lines in category.vocabulary.lines.items():
-                rows.append((model, category.vocabulary.column, label, lines, label not in features, features.get(label)))
+                is_reference = label not in features
+                rows.append((model, category.vocabulary.column, label, lines, is_reference, features.get(label)))
     columns = "model string, group_column string, label string, lines bigint, is_reference boolean, feature string"
     return local_table(spark, columns, rows)
 
@@ -177,7 +179,8 @@ def model_feature_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     specs = (LOSS_MODEL, LATE_MODEL)
     either = replace(LATE_MODEL, categories=tuple(dict.fromkeys(name for spec in specs for name in spec.categories)))
     categories = either.learn_categories(tidy(read_table(spark, data_dir), either.columns))
-    return feature_plan(spark, {spec.name: [c for c in categories if c.vocabulary.source in spec.features] for spec in specs})
+    own = {spec.name: [each for each in categories if each.vocabulary.source in spec.features] for spec in specs}
+    return feature_plan(spark, own)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens import schema
-from orderlens.functions.csv_records import are_plain_decimals, are_plain_integers, split_record, typed_value
+from orderlens.functions.csv_records import are_plain_decimals, are_plain_integers, number_in, split_record
 from orderlens.functions.dates import is_time, iso_text, parse_time
 from orderlens.functions.sql import literal
 from orderlens.functions.text import is_fractional
-from orderlens.operators.frames import derive, project, summarise
+from orderlens.operators.frames import as_is, derive, project, summarise, union_all
 from orderlens.operators.joins import attach
 from orderlens.operators.versions import one_per_key
 from orderlens.schema import DISCOUNT_RATE, LINE_KEY, ORDER_LINES, PROFIT, QUANTITY, SALES
-from orderlens.session import cached
+from orderlens.session import cached, concurrently
 from orderlens.sources.csv_files import EXTRACT_ENCODING
 from orderlens.sources.tables import ResultFolder, read_stored, read_table, table_path
 from orderlens.sources.workspace import fresh_folder
@@ -22,7 +22,7 @@ MANDATORY = (LINE_KEY, "order_date", SALES, PROFIT, QUANTITY, "late_delivery_ris
 _TEXT = f"decode(payload, '{EXTRACT_ENCODING}')"
 _HEADER = literal(list(ORDER_LINES))
 _FIELDS = {name: f"get(fields, {place})" for place, name in enumerate(ORDER_LINES)}
-_VALUES = {name: typed_value(_FIELDS[name], kind) for name, kind in ORDER_LINES.items()}
+_TYPED = {name: f"CAST({_FIELDS[name]} AS {kind})" for name, kind in ORDER_LINES.items()}
 
 
 def is_sound_header() -> str:
@@ -32,15 +32,16 @@ def is_sound_header() -> str:
 
 def judge_records(records: DataFrame) -> DataFrame:
     """Add each record's `fields` as text, and its `content`: the first fault found, or `accepted`."""
-    integers, decimals = ([_FIELDS[name] for name in _FIELDS if ORDER_LINES[name] == kind] for kind in ("bigint", "double"))
+    integers = [_FIELDS[name] for name, kind in ORDER_LINES.items() if kind == "bigint"]
+    decimals = [_FIELDS[name] for name, kind in ORDER_LINES.items() if kind == "double"]
     faults = {
         "fields": f"NOT size(fields) <=> {len(ORDER_LINES)}",
         "number": f"NOT ({are_plain_integers(integers)} AND {are_plain_decimals(decimals)})",
         "missing": " OR ".join(f"{_FIELDS[name]} = ''" for name in MANDATORY),
         "date": f"NOT {is_time(_FIELDS['order_date'])}",
-        "zipcode": is_fractional(_VALUES["customer_zipcode"]),
-        "sales": f"{_VALUES[SALES]} < 0",
-        "target": f"{_VALUES['late_delivery_risk']} NOT IN (0, 1)",
+        "zipcode": is_fractional(number_in(_FIELDS["customer_zipcode"])),
+        "sales": f"{number_in(_FIELDS[SALES])} < 0",
+        "target": f"{number_in(_FIELDS['late_delivery_risk'])} NOT IN (0, 1)",
     }
     first_fault = " ".join(f"WHEN {condition} THEN '{fault}'" for fault, condition in faults.items())
     return derive(derive(records, fields=split_record(_TEXT)), content=f"CASE {first_fault} ELSE 'accepted' END")
@@ -58,7 +59,7 @@ def classify_records(records: DataFrame) -> DataFrame:
         derive(judged, outcome="IF(has_header, content, 'header')"),
         *ORIGIN,
         "outcome",
-        fields="IF(outcome = 'accepted', fields, NULL)",
+        fields="IF(outcome = 'accepted', transform(fields, field -> IF(field = '', NULL, field)), NULL)",
         payload="IF(outcome = 'accepted', NULL, payload)",
     )
 
@@ -94,14 +95,12 @@ def run_ingestion(spark: SparkSession, records_path: str, output_path: str) -> D
     """
     results = ResultFolder.apart_from(spark, output_path, records_path)
     with cached(classify_records(read_stored(spark, records_path, [*ORIGIN, "payload"]))) as records:
-        stored = results.write_all(
-            {
-                "accepted_lines": lambda: project(records.where("outcome = 'accepted'"), *ORIGIN, **_VALUES),
-                "rejected_records": lambda: project(records.where("outcome != 'accepted'"), *ORIGIN, "outcome", "payload"),
-            }
+        typed = project(records.where("outcome = 'accepted'"), *ORIGIN, **_TYPED)
+        refused = records.where("outcome != 'accepted'").drop("fields")
+        accepted, rejected = concurrently(
+            spark, lambda: results.write("accepted_lines", typed), lambda: results.write("rejected_records", refused)
         )
-    accepted = derive(stored["accepted_lines"], outcome="'accepted'")
-    return stored["rejected_records"].drop("payload").unionByName(accepted, allowMissingColumns=True)
+    return union_all([rejected.drop("payload"), derive(accepted, outcome="'accepted'")])
 
 
 def ingest_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +109,7 @@ def ingest_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = ("product_name", "order_city", "order_country", "shipping_mode")
     shown = (*labels, QUANTITY, DISCOUNT_RATE, SALES, PROFIT, "late_delivery_risk")
     order_date = f"IF(outcome = 'accepted', {iso_text(parse_time('order_date'))}, NULL)"
-    return project(records, *ORIGIN, "outcome", LINE_KEY, order_date=order_date, **dict(zip(shown, shown)))
+    return project(records, *ORIGIN, "outcome", LINE_KEY, order_date=order_date, **as_is(shown))
 
 
 def extract_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.dates import iso_text, parse_time, weekday_name
-from orderlens.functions.numeric import checked_log1p, signed_log
-from orderlens.functions.sql import fail, literal, quoted
+from orderlens.functions.numeric import checked_flag, checked_log1p, signed_log
+from orderlens.functions.sql import literal, quoted
 from orderlens.functions.text import or_unknown, zipcode_text
-from orderlens.operators.frames import derive, project
+from orderlens.operators.frames import as_is, derive, project
 from orderlens.operators.quantiles import column_medians
 from orderlens.schema import OPTIONAL_MEASURES, ORDER_LINES, PROFIT, QUANTITY, SALES
 from orderlens.sources.tables import ResultFolder, read_table
@@ -32,7 +32,7 @@ LOG_TRANSFORMS = {
     "quantity_log": f"log1p({QUANTITY})",
 }
 TARGET_RULES = {
-    "late": f"IF(late_delivery_risk IN (0, 1), late_delivery_risk, {fail('late flag is not 0 or 1', 'late_delivery_risk')})",
+    "late": checked_flag("late_delivery_risk"),
     "loss": f"bigint({PROFIT} < 0)",
 }
 
@@ -59,17 +59,18 @@ def tidy(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def fill_numbers(lines: DataFrame, medians: Mapping[str, float | None]) -> DataFrame:
     """Replace null numbers by their column's median. An integer column stays one if its median is whole."""
-    fills = {
-        name: f"coalesce({quoted(name)}, {literal(int(median) if median % 1 == 0 and abs(median) < 2**53 else median)})"
-        for name, median in medians.items()
-        if median is not None
-    }
-    return project(lines, **{name: fills.get(name, quoted(name)) for name in lines.columns}) if fills else lines
+    columns = as_is(lines.columns)
+    for name, median in medians.items():
+        if median is not None:
+            is_whole = median.is_integer() and abs(median) < 2**53
+            columns[name] = f"coalesce({quoted(name)}, {literal(int(median) if is_whole else median)})"
+    return project(lines, **columns) if medians else lines
 
 
 def cleaned_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The named columns as the cleaned table would hold them."""
-    return fill_numbers(tidy(raw, columns), column_medians(raw, [name for name in OPTIONAL_MEASURES if name in columns]))
+    medians = column_medians(raw, [name for name in OPTIONAL_MEASURES if name in columns])
+    return fill_numbers(tidy(raw, columns), medians)
 
 
 def analysis_lines(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.sql import literal
 from orderlens.operators.evaluation import RATIOS
-from orderlens.operators.frames import derive, melt, project, union_all
+from orderlens.operators.frames import as_is, derive, melt, project, union_all
 from orderlens.plans.features import PROFIT_MODEL
 from orderlens.plans.late_model import LATE_COLUMNS, run_late_model
 from orderlens.plans.lines import stage_cleaned
@@ -18,7 +18,9 @@ from orderlens.sources.tables import ResultFolder, read_stored
 PAGE_COLUMNS = ("chart", "target_name", "model", "label", "value", "ci_low", "ci_high", "actual", "position")
 
 
-def run_model_page(spark: SparkSession, profit_path: str, loss_path: str, late_path: str, output_path: str) -> DataFrame:
+def run_model_page(
+    spark: SparkSession, profit_path: str, loss_path: str, late_path: str, output_path: str
+) -> DataFrame:
     """Write and return the page's dataset, given the result folders of the profit, loss and late jobs.
 
     It has one row per mark on a `chart`: a metric of the `comparison`, an `odds_ratio`, a profit
@@ -28,10 +30,12 @@ def run_model_page(spark: SparkSession, profit_path: str, loss_path: str, late_p
     folders = {"profit": profit_path, "loss": loss_path, "late": late_path}
 
     def stored(target: str, table: str, chart: str) -> DataFrame:
-        return derive(read_stored(spark, child(folders[target], table)), chart=literal(chart), target_name=literal(target))
+        return derive(
+            read_stored(spark, child(folders[target], table)), chart=literal(chart), target_name=literal(target)
+        )
 
     def metrics(table: DataFrame, *names: str) -> DataFrame:
-        return melt(table, dict(zip(names, names)), ["label", "value"], keep=["chart", "target_name", "model"])
+        return melt(table, as_is(names), ["label", "value"], keep=["chart", "target_name", "model"])
 
     ratio = {"label": "feature", "value": "odds_ratio"}
     slopes = stored("profit", "robust_coefficients", "coefficient").where("position IS NOT NULL")

@@ -41,9 +41,8 @@ POST_ORDER_COLUMNS = ("order_status", "delivery_status", "days_for_shipping_real
 LOGGED_AS = {SALES: "sales_log", PROFIT: "benefit_signed_log", QUANTITY: "quantity_log"}
 
 _LABEL_COLUMNS = [name for name in KEPT_COLUMNS if schema.ORDER_LINES[name] == "string" and name != "order_date"]
-_MEASURES = [
-    name for name, kind in schema.ORDER_LINES.items() if kind != "string" and name not in {LINE_KEY, *schema.LISTED_DROPS}
-]
+_NO_MEASURES = {LINE_KEY, *schema.LISTED_DROPS}
+_MEASURES = [name for name, kind in schema.ORDER_LINES.items() if kind != "string" and name not in _NO_MEASURES]
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
@@ -78,13 +77,17 @@ def duplicates_by_scope(raw: DataFrame) -> DataFrame:
 def identical_measures(raw: DataFrame) -> DataFrame:
     """Every pair of identical numeric columns, and which of the two can go."""
     pairs = duplicate_columns(_unfilled_measures(raw), PROTECTED)
-    return local_table(raw.sparkSession, "left_column string, right_column string, dropped_column string, max_gap double", pairs)
+    return local_table(
+        raw.sparkSession, "left_column string, right_column string, dropped_column string, max_gap double", pairs
+    )
 
 
 def collinear_measures(raw: DataFrame, limit: float = HIGH_CORRELATION) -> DataFrame:
     """Pairs of kept numeric columns whose correlation exceeds the limit, strongest first."""
     measures = _unfilled_measures(raw).drop(*schema.COPY_COLUMNS)
-    strong = correlations(measures, measures.columns).where(f"left_column != right_column AND abs(r) > {literal(limit)}")
+    pairs = correlations(measures, measures.columns)
+    strong = pairs.where(f"left_column != right_column AND abs(r) > {literal(limit)}")
+    # The window sees at most one row per pair of columns.
     return derive(strong, position="bigint(row_number() OVER (ORDER BY abs(r) DESC, left_column, right_column))")
 
 
@@ -100,7 +103,10 @@ def null_fills(raw: DataFrame) -> DataFrame:
     return local_table(
         raw.sparkSession,
         "column_name string, filled_rows bigint, filled_pct double, fill_text string, fill_number double",
-        [(name, n, 100 * n / rows, None if name in numbers else UNKNOWN, medians.get(name)) for name, n in nulls.items()],
+        [
+            (name, n, 100 * n / rows, None if name in numbers else UNKNOWN, medians.get(name))
+            for name, n in nulls.items()
+        ],
     )
 
 

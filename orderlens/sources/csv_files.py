@@ -32,13 +32,14 @@ def column_for_header(header: str) -> str:
     return HEADER_ALIASES.get(header) or re.sub(r"\W+", "_", header).strip("_").lower()
 
 
-def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
+def read_extract_files(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Latin-1 CSV extracts as typed order lines, their columns found by header and put in table order.
 
     Types are declared, never inferred. Absent input, a file with another header than the rest, and
-    a record that does not fit its types all stop the job.
+    a record that does not fit its types all stop the job. Fields may hold `line_breaks`; if none
+    do, say so, and Spark can split a large file between tasks.
     """
-    options = {**_DIALECT, "encoding": EXTRACT_ENCODING, "multiLine": True}
+    options = {**_DIALECT, "encoding": EXTRACT_ENCODING, "multiLine": line_breaks}
     try:
         headers = spark.read.options(**options).csv(str(path)).columns
     except AnalysisException as error:

@@ -20,5 +20,5 @@ def replay(table: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> Data
     spark = table.sparkSession
     for batch in arrival_batches(table, batches):
         batch.write.parquet(folder, mode="append")
-    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(folder)
+    files_per_batch = math.ceil(len(spark.read.schema(table.schema).parquet(folder).inputFiles()) / batches)
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

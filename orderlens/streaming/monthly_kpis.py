@@ -64,7 +64,9 @@ def _totals(spark: SparkSession, folder: str) -> BatchTable:
 
 def _contributions(changes: DataFrame) -> DataFrame:
     """What each version would add to the totals."""
-    lines = tidy(changes, [LINE_KEY, *CHANGE_VERSION, "order_year", "order_month", "shipping_mode", *TARGETS, SALES, PROFIT])
+    lines = tidy(
+        changes, [LINE_KEY, *CHANGE_VERSION, "order_year", "order_month", "shipping_mode", *TARGETS, SALES, PROFIT]
+    )
     # The filter drops nothing. It parses every date, so a bad one stops the stream even in a version that loses.
     return project(
         lines.where("order_year IS NOT NULL"),

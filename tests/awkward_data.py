@@ -69,12 +69,16 @@ def build(source: Path, target: Path) -> None:
         for number, change in enumerate(changes[::2])
     ]
     scores = rows["risk_scores"]
-    scores += [score | {"score_id": -number, "order_item_id": hot["order_item_id"]} for number, score in enumerate(scores[::6])]
+    scores += [
+        score | {"score_id": -number, "order_item_id": hot["order_item_id"]} for number, score in enumerate(scores[::6])
+    ]
     unscathed = next(line["order_item_id"] for line in lines if line["benefit_per_order"] > 0)
     loner = {"order_item_id": unscathed, "model_name": "loner", "split_name": "train", "score": 0.25}
     scores += [loner | {"score_id": 1, "target_name": "loss"}, loner | {"score_id": 2, "target_name": "LOSS"}]
     rows["extract_records"] += rows["extract_records"][5:6] * 500
-    rows["stated_facts"] += [{"fact_id": 99, "measure_name": "mood", "column_name": "market", "claimed": 1.0, "slack": 9.0}]
+    rows["stated_facts"] += [
+        {"fact_id": 99, "measure_name": "mood", "column_name": "market", "claimed": 1.0, "slack": 9.0}
+    ]
 
     for name, table in tables.items():
         chance.shuffle(rows[name])

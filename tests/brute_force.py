@@ -6,7 +6,13 @@ import math
 import numpy as np
 import pandas as pd
 
-LOSS_NUMBERS = ["order_item_product_price", "order_item_quantity", "order_item_discount_rate", "order_month", "order_weekday"]
+LOSS_NUMBERS = [
+    "order_item_product_price",
+    "order_item_quantity",
+    "order_item_discount_rate",
+    "order_month",
+    "order_weekday",
+]
 LOSS_GROUPS = ["shipping_mode", "market", "customer_segment", "payment_type", "category_name_grouped"]
 LATE_NUMBERS = ["order_item_quantity", "sales_amount", "order_item_discount_rate"]
 LATE_GROUPS = ["shipping_mode", "market", "order_region", "customer_segment", "payment_type", "category_name_grouped"]

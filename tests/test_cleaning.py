@@ -14,7 +14,9 @@ from tests.support import arrow_table, order_line, run_statement, write_table
 def job(spark, tmp_path_factory):
     """A small extract with a few surprises, and the folder that it was cleaned into."""
     folder = tmp_path_factory.mktemp("cleaning")
-    lines = [order_line(key, market=("Far", "FAR", None)[key % 3], order_item_quantity=key % 4 + 1) for key in range(12)]
+    lines = [
+        order_line(key, market=("Far", "FAR", None)[key % 3], order_item_quantity=key % 4 + 1) for key in range(12)
+    ]
     lines += [lines[0], order_line(12, latitude=None)]
     raw = write_table(folder, lines, without=("product_image",))
     cleaning.run_cleaning(spark, raw, str(folder / "out"))
@@ -25,9 +27,16 @@ def test_cleaned_table_has_an_indicator_per_exact_label_and_targets_last(job):
     table = pd.read_parquet(job[1] / "cleaned_lines")
     assert len(table) == 14 and table.notna().all(axis=None)
     assert list(table.columns[-2:]) == ["late", "loss"]
-    assert dict(table.filter(regex="^market_").sum()) == {"market_FAR": 4, "market_Far": 5, "market_Unknown": 4, "market_market": 1}
+    assert dict(table.filter(regex="^market_").sum()) == {
+        "market_FAR": 4,
+        "market_Far": 5,
+        "market_Unknown": 4,
+        "market_market": 1,
+    }
     assert "quantity_log" not in table.columns
-    assert list(pd.read_parquet(job[1] / "column_dictionary").sort_values("position").column_name) == list(table.columns)
+    assert list(
+        pd.read_parquet(job[1] / "column_dictionary").sort_values("position").column_name
+    ) == list(table.columns)
 
 
 def test_log_tells_what_was_dropped_filled_and_unexpected(job):
@@ -50,7 +59,12 @@ def test_a_supposed_copy_that_differs_is_kept_and_fails_validation(spark, tmp_pa
 
 
 def test_faulty_lines_stop_the_job_before_it_writes(spark, tmp_path):
-    faults = [{"order_date": "31/12/2023 9:05"}, {"customer_zipcode": 1.5}, {"sales_amount": -1.0}, {"late_delivery_risk": 2}]
+    faults = [
+        {"order_date": "31/12/2023 9:05"},
+        {"customer_zipcode": 1.5},
+        {"sales_amount": -1.0},
+        {"late_delivery_risk": 2},
+    ]
     raw = write_table(tmp_path, [order_line(key, **fault) for key, fault in enumerate(faults)])
     with pytest.raises(DataError, match="order_date.*customer_zipcode.*sales_amount.*late flag"):
         cleaning.run_cleaning(spark, raw, str(tmp_path / "out"))
@@ -109,7 +123,9 @@ def test_export_fails_if_a_value_changed(spark):
 def test_dictionary_and_duplicate_scan_of_the_awkward_lines(ask, awkward_dir):
     answer = ask(cleaning.column_dictionary, profiling.duplicate_column_scan)
     dictionary = answer(cleaning.column_dictionary).sort_values("position").set_index("column_name")
-    assert list(dictionary.index[dictionary.role == "one-hot"]) == list(run_statement("indicator_names", awkward_dir).names[0])
+    assert list(dictionary.index[dictionary.role == "one-hot"]) == list(
+        run_statement("indicator_names", awkward_dir).names[0]
+    )
     assert dict(dictionary[dictionary.role != "one-hot"].value_counts(["role", "models"])) == {
         ("key", "none"): 1,
         ("target", "ols"): 1,

@@ -42,7 +42,9 @@ def test_violins(answer, cleaned):
     for (column, label), curve in curves:
         profits = cleaned.benefit_per_order[cleaned[column] == label]
         assert_density(curve, profits, points=100, overhang=0)
-        np.testing.assert_allclose(curve[["q1", "median", "q3"]].drop_duplicates(), [profits.quantile([0.25, 0.5, 0.75])])
+        np.testing.assert_allclose(
+            curve[["q1", "median", "q3"]].drop_duplicates(), [profits.quantile([0.25, 0.5, 0.75])]
+        )
 
 
 def test_overlays(answer, cleaned):
@@ -55,7 +57,9 @@ def test_overlays(answer, cleaned):
 
 def test_density_spans_a_wide_gap_and_skips_constant_groups(spark):
     values = [*np.linspace(0, 1, 3000), 1e4]
-    frame = local_table(spark, "g string, x double", [*(("gap", value) for value in values), ("flat", 1.0), ("flat", 1.0)])
+    frame = local_table(
+        spark, "g string, x double", [*(("gap", value) for value in values), ("flat", 1.0), ("flat", 1.0)]
+    )
     curves = to_pandas(density_curves(frame, ["g"], "x", points=100, overhang=0))
     assert set(curves.g) == {"gap"}
     assert_density(curves, values, points=100, overhang=0)

@@ -20,14 +20,35 @@ def evaluate(spark):
 
 
 def test_literals_read_back_unchanged(spark):
-    values = ["it's", "back\\slash", "${spark.app.name}", "é\n", "", "-- no comment", -1.5, 5e-324, -(2**63), math.inf, None, [1, 2]]
+    values = [
+        "it's",
+        "back\\slash",
+        "${spark.app.name}",
+        "é\n",
+        "",
+        "-- no comment",
+        -1.5,
+        5e-324,
+        -(2**63),
+        math.inf,
+        None,
+        [1, 2],
+    ]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
 
 
 def test_only_real_times_in_the_extract_form_parse(evaluate):
     sound = {"1/2/2023 3:04": datetime(2023, 1, 2, 3, 4), "02/29/2024 23:59": datetime(2024, 2, 29, 23, 59)}
     in_a_daylight_saving_gap = {"3/13/2022 2:30": datetime(2022, 3, 13, 2, 30)}
-    unsound = ["2/29/2023 1:00", "13/1/2023 1:00", "1/1/2023 24:00", "1/1/23 1:00", "1/1/2023 1:00\n", "2023-01-01 01:00", None]
+    unsound = [
+        "2/29/2023 1:00",
+        "13/1/2023 1:00",
+        "1/1/2023 24:00",
+        "1/1/23 1:00",
+        "1/1/2023 1:00\n",
+        "2023-01-01 01:00",
+        None,
+    ]
     cases = sound | in_a_daylight_saving_gap | dict.fromkeys(unsound)
     assert evaluate(f"IF({dates.is_time('x')}, {dates.parse_time('x')}, NULL)", cases, "string") == list(cases.values())
 
@@ -85,7 +106,12 @@ def test_t_critical_value_leaves_five_percent_outside(df):
 def test_effects_and_p_values_in_words(evaluate):
     labels = evaluate(significance.effect_label("x", significance.COHENS_D_SIZES), [0.19, -0.2, 0.5, 0.8, None])
     assert labels == ["negligible", "small", "medium", "large", None]
-    assert evaluate(significance.p_value_text("x"), [0.0, 1.2345e-9, 0.0704481, None]) == ["< 1e-300", "1.235e-09", "0.070448", None]
+    assert evaluate(significance.p_value_text("x"), [0.0, 1.2345e-9, 0.0704481, None]) == [
+        "< 1e-300",
+        "1.235e-09",
+        "0.070448",
+        None,
+    ]
 
 
 def test_only_plainly_written_numbers_pass(evaluate):
@@ -95,5 +121,10 @@ def test_only_plainly_written_numbers_pass(evaluate):
 
 
 def test_records_split_at_commas_outside_quotes(evaluate):
-    records = {"a,, b ": ["a", "", " b "], '"a,""b""\n","",12" pan': ['a,"b"\n', "", '12" pan'], 'a,"b': None, '"a"b': None}
+    records = {
+        "a,, b ": ["a", "", " b "],
+        '"a,""b""\n","",12" pan': ['a,"b"\n', "", '12" pan'],
+        'a,"b': None,
+        '"a"b': None,
+    }
     assert evaluate(csv_records.split_record("x"), records, "string") == list(records.values())

@@ -150,7 +150,9 @@ def test_chi_squared_on_tables_with_known_results(spark):
         "one_class": [(3, 0), (4, 0)],
     }
     rows = [("y", name, str(i), no + yes, yes) for name, table in tables.items() for i, (no, yes) in enumerate(table)]
-    counts = local_table(spark, "target_name string, column_name string, label string, lines long, positives long", rows)
+    counts = local_table(
+        spark, "target_name string, column_name string, label string, lines long, positives long", rows
+    )
     tests = to_pandas(hypothesis.chi_squared_tests(hypothesis.contingency_cells(counts))).set_index("column_name")
     figures = tests[["chi2", "df", "p_value", "cramers_v"]]
     assert list(figures.loc["strong"]) == pytest.approx([37716.042505, 3, 0, 0.457090], abs=1e-6)
@@ -164,7 +166,9 @@ def test_anova_ignores_a_large_offset_and_knows_when_it_is_undefined(spark):
     rows = [(str(i % 2), "same", str(i), 1e12 + value) for i, value in enumerate([1, 4, 2, 6, 3, 8])]
     frame = local_table(spark, "halves string, single string, each string, x double", rows)
     tests = to_pandas(hypothesis.one_way_anova(frame, ["halves", "single", "each"], "x")).set_index("column_name")
-    assert list(tests.loc["halves", ["ss_between", "ss_within", "f_statistic"]]) == pytest.approx([24, 10, 9.6], rel=1e-4)
+    assert list(
+        tests.loc["halves", ["ss_between", "ss_within", "f_statistic"]]
+    ) == pytest.approx([24, 10, 9.6], rel=1e-4)
     assert tests.loc[["single", "each"], ["f_statistic", "p_value"]].isna().all(axis=None)
     assert list(tests.eta_squared[["single", "each"]]) == [0, 1]
 
@@ -172,8 +176,12 @@ def test_anova_ignores_a_large_offset_and_knows_when_it_is_undefined(spark):
 def test_tests_without_spread_are_null(spark):
     pairs = local_table(spark, "g string, x double", [("a", 0.1), ("a", 0.7), ("b", 1.3), ("b", 9.1)])
     assert hypothesis.levene_test(pairs, "g", "x").first() == (4, 1, 2, None, None, None)
-    flat = local_table(spark, "g string, y long, x double", [("a", 0, 0.0), ("a", 1, -0.0), ("b", 0, 0.0), ("b", 1, 0.0)])
-    assert {(row.mean_rank, row.h_statistic) for row in hypothesis.kruskal_wallis(flat, "g", "x").collect()} == {(2.5, None)}
+    flat = local_table(
+        spark, "g string, y long, x double", [("a", 0, 0.0), ("a", 1, -0.0), ("b", 0, 0.0), ("b", 1, 0.0)]
+    )
+    assert {
+        (row.mean_rank, row.h_statistic) for row in hypothesis.kruskal_wallis(flat, "g", "x").collect()
+    } == {(2.5, None)}
     compared = hypothesis.welch_tests(flat, [("x", "y")]).first()
     assert (compared.t_statistic, compared.df, compared.p_value, compared.cohens_d) == (None, None, None, 0)
 
@@ -185,5 +193,7 @@ def test_job_refuses_a_short_table_and_gives_only_n_without_two_groups(spark, tm
         hypotheses.run_hypothesis_tests(spark, *locations, expected_rows=4)
     results = to_pandas(hypotheses.run_hypothesis_tests(spark, *locations))
     assert list(results.n) == [3] * 6
-    assert results[["statistic", "df1", "df2", "p_value", "effect_size", "effect_label", "reject"]].isna().all(axis=None)
+    assert results[
+        ["statistic", "df1", "df2", "p_value", "effect_size", "effect_label", "reject"]
+    ].isna().all(axis=None)
     assert results.conclusion.str.contains("undefined").all()

@@ -43,11 +43,15 @@ def test_column_quantiles_are_exact_for_any_distribution(frame_of, chance):
     found = quantiles.column_quantiles(frame_of(columns), list(columns), shares)
     assert found.pop("empty") == [None] * 5
     for name, values in found.items():
-        np.testing.assert_allclose(values, np.nanquantile(columns[name], shares), rtol=1e-15 if name == "two_scales" else 1e-12)
+        np.testing.assert_allclose(
+            values, np.nanquantile(columns[name], shares), rtol=1e-15 if name == "two_scales" else 1e-12
+        )
 
 
 def test_group_quantiles_and_grid_serve_tiny_and_null_groups(frame_of, chance):
-    rows = pd.DataFrame({"g": ["big"] * 9000 + ["pair", "pair", "single", None], "x": chance.normal(size=9004).round(3)})
+    rows = pd.DataFrame(
+        {"g": ["big"] * 9000 + ["pair", "pair", "single", None], "x": chance.normal(size=9004).round(3)}
+    )
     counts = quantiles.value_counts(frame_of(rows), ["g"], "x")
     groups = rows.groupby("g", dropna=False).x
     found = quantiles.group_quantiles(counts, ["g"], {"x": 0.3}).select("g", "x")
@@ -57,7 +61,9 @@ def test_group_quantiles_and_grid_serve_tiny_and_null_groups(frame_of, chance):
 
 
 def test_running_totals_carry_across_ranges(frame_of, chance):
-    rows = pd.DataFrame({"g": chance.choice(2, 20_000, p=[0.9, 0.1]), "x": chance.random(20_000), "w": chance.integers(9, size=20_000)})
+    rows = pd.DataFrame(
+        {"g": chance.choice(2, 20_000, p=[0.9, 0.1]), "x": chance.random(20_000), "w": chance.integers(9, size=20_000)}
+    )
     ranged = ordering.into_ranges(frame_of(rows), ["g"], "x")
     assert ranged.where("g = 0").select("_range").distinct().count() > 2
     groups = rows.sort_values("x", ascending=False).groupby("g").w
@@ -84,7 +90,9 @@ def test_attach_broadcasts_only_a_small_lookup(frame_of, limit, strategy, capsys
 
 def test_correlations_use_pairwise_rows_and_survive_offsets(frame_of, chance):
     x = chance.normal(size=5000).round(2)
-    columns = pd.DataFrame({"x": x, "far": 1e9 + x + chance.normal(size=5000), "gappy": np.where(x > 0.5, np.nan, x**2), "flat": 0.1})
+    columns = pd.DataFrame(
+        {"x": x, "far": 1e9 + x + chance.normal(size=5000), "gappy": np.where(x > 0.5, np.nan, x**2), "flat": 0.1}
+    )
     expected = (columns - columns.median()).corr()
     pairs = correlations(frame_of(columns.sort_values("x")), list(columns)).collect()
     assert len(pairs) == 10
@@ -99,7 +107,9 @@ def test_a_constant_column_is_binned_around_its_value(frame_of):
 
 
 def test_split_quotas_and_folds_are_exact(spark):
-    rows = spark.range(20_003).selectExpr("id - 50 AS order_item_id", "int(id < 2) AS rare", "int(id % 3 = 0) AS common")
+    rows = spark.range(20_003).selectExpr(
+        "id - 50 AS order_item_id", "int(id < 2) AS rare", "int(id % 3 = 0) AS common"
+    )
     for split in sampling.learn_splits(rows.union(rows.where("common = 1")), "order_item_id", ["rare", "common"]):
         assigned = to_pandas(split.assign(rows))
         assert list(assigned.is_test) == list(brute_force.is_test(assigned, split.target)) == list(assigned.part == -1)
@@ -131,7 +141,14 @@ def test_huge_integers_are_compared_exactly(spark):
 
 def test_duplicate_scan_spares_protected_columns(frame_of):
     base = np.array([1.0, 2.0, 3.0, np.nan])
-    columns = {"a": base, "keep": base, "near": base + 1e-10, "off": base + 1e-8, "swapped": base[[1, 0, 2, 3]], "hold": base}
+    columns = {
+        "a": base,
+        "keep": base,
+        "near": base + 1e-10,
+        "off": base + 1e-8,
+        "swapped": base[[1, 0, 2, 3]],
+        "hold": base,
+    }
     pairs = duplicates.duplicate_columns(frame_of(columns), protected=["keep", "hold"])
     expected = [("a", "keep", "a"), ("a", "near", "near"), ("a", "hold", "a"), ("keep", "hold", None)]
     assert [pair[:3] for pair in pairs] == expected
@@ -140,7 +157,9 @@ def test_duplicate_scan_spares_protected_columns(frame_of):
 def test_changed_values_counts_copies_and_tolerates_float_noise(frame_of):
     original = frame_of({"k": [1, 1, 2], "loose": [1.0, 1.0, 2.0], "tight": [1.0, 1.0, 2.0], "word": ["a", "a", "b"]})
     copy = frame_of({"k": [1, 1, 3], "loose": [1 + 1e-8] * 3, "tight": [1 + 1e-8] * 3, "word": ["a", "a ", "b"]})
-    assert dict(duplicates.changed_values(original, copy, "k", exact=["tight"]).collect()) == {"loose": 1, "tight": 3, "word": 2}
+    assert dict(
+        duplicates.changed_values(original, copy, "k", exact=["tight"]).collect()
+    ) == {"loose": 1, "tight": 3, "word": 2}
 
 
 def test_grouping_breaks_ties_by_label_and_merges_with_an_existing_other(frame_of):
@@ -158,7 +177,7 @@ def test_neighbours_are_exact_across_many_cells_and_among_equal_rows(frame_of, c
     spread = np.column_stack([chance.normal(size=(2000, 3)), chance.integers(0, 2, (2000, 3))]).astype(np.float32)
     points = np.vstack([spread, np.tile(spread[0], (1000, 1))]).astype(float)
     frame = frame_of({"row_id": range(len(points)), "features": list(points)})
-    found = to_pandas(nearest_neighbours(frame, len(points), count=5, cell_rows=40, max_sample_rows=sampled))
+    found = to_pandas(nearest_neighbours(frame, count=5, cell_rows=40, max_sample_rows=sampled))
     neighbours = found.pivot(index="row_id", columns="rank", values="neighbour").to_numpy()
     assert (found.row_id != found.neighbour).all() and not found.duplicated(["row_id", "neighbour"]).any()
     for point, chosen in zip(points, neighbours, strict=True):
