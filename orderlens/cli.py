@@ -12,7 +12,7 @@ from orderlens.plans.changes import run_upsert
 from orderlens.plans.cleaning import CleaningRules, run_cleaning
 from orderlens.plans.dashboard import run_dashboard
 from orderlens.plans.exploration import run_exploration
-from orderlens.plans.export import run_export
+from orderlens.plans.export import run_export, run_results_export
 from orderlens.plans.full_run import STAGES, run_all
 from orderlens.plans.hypotheses import run_hypothesis_tests
 from orderlens.plans.ingestion import run_ingestion
@@ -41,6 +41,7 @@ LOCATIONS = {
     "profit": "the output folder of `profit`",
     "loss": "the output folder of `loss`",
     "late": "the output folder of `late`",
+    "results": "the output folder of any batch job",
     "output": "the folder for this job's results",
 }
 
@@ -82,6 +83,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--strict", action="store_true", help="fail if a column listed for removal is absent")
     command("validate", run_validation, "raw cleaned", "check a cleaned table against its extract")
     command("export", run_export, "cleaned", "write the cleaned table as verified CSV")
+    command("export-results", run_results_export, "results", "write a job's result tables as CSV")
     command("explore", run_exploration, "cleaned", "write the tables behind the exploratory charts")
     command("test", _run_tests, "raw cleaned", "run the six planned hypothesis tests")
     command("profit", run_profit_regression, "cleaned", "explain profit by least squares")

@@ -84,8 +84,10 @@ def learn_vocabularies(
     columns = [*whole, *grouped]
     if not columns:
         return []
+    # A column with one label counts all lines in the same pass.
     counts = label_counts(derive(frame, _any_line="''"), [*columns, "_any_line"])
-    leading = derive(counts, place=f"row_number() OVER ({BY_FREQUENCY})").where(f"place <= {max_labels + 1}")
+    is_needed = f"place <= {max(top, max_labels + 1)} AND (place <= {top} OR {is_in('column_name', whole)})"
+    leading = derive(counts, place=f"row_number() OVER ({BY_FREQUENCY})").where(is_needed)
     ranked = {name: [] for name in [*columns, "_any_line"]}
     for row in sorted(leading.collect(), key=lambda row: row.place):
         ranked[row.column_name].append((row.label, row.lines))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from orderlens.functions.numeric import ratio_or_zero
 from orderlens.functions.sql import literal, quoted, stack
-from orderlens.operators.frames import derive, project, summarise
+from orderlens.operators.frames import derive, for_sketching, project, summarise
 from orderlens.operators.ordering import into_ranges, running_totals
 
 DEFAULT_THRESHOLD = 0.5
@@ -118,7 +118,7 @@ def estimated_auc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     shares = literal([(point + 0.5) / _SKETCH_POINTS for point in range(_SKETCH_POINTS)])
     sketches = summarise(
-        scored,
+        for_sketching(scored),
         keys,
         n="count(*)",
         positives="count_if(actual = 1)",

@@ -64,7 +64,7 @@ def first_guess(moments: Moments, even_classes: bool = False) -> np.ndarray:
     """Newton's first step from the base rate, which needs only moments whose last variable is the target."""
     rate = moments.means[-1]
     if not 0 < rate < 1:
-        raise DataError(f"{moments.names[-1]} must hold both 0 and 1 in the training rows")
+        raise DataError("the target must hold both 0 and 1 in the training rows")
     curvature = rate * (1 - rate) * moments.scatter[:-1, :-1] + np.eye(len(moments.names) - 1)
     slopes = np.linalg.solve(curvature, moments.scatter[:-1, -1])
     log_odds = 0.0 if even_classes else math.log(rate / (1 - rate))

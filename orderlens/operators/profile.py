@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from orderlens.errors import DataError
 from orderlens.functions.numeric import mean, sample_kurtosis, sample_skewness, sample_variance
 from orderlens.functions.sql import literal, look_up, quoted, stack
-from orderlens.operators.frames import derive, melt, per_column, project, summarise, union_all
+from orderlens.operators.frames import derive, for_sketching, melt, per_column, project, summarise, union_all
 from orderlens.operators.quantiles import QUARTILES, column_quantiles
 
 FENCE_WIDTH = 1.5
@@ -77,7 +77,7 @@ def distinct_estimates(frame: DataFrame) -> DataFrame:
             "distinct_estimate": f"least(hll_sketch_estimate({sketch}), count({column}))",
         }
 
-    return per_column(frame, {name: figures(quoted(name)) for name in frame.columns})
+    return per_column(for_sketching(frame), {name: figures(quoted(name)) for name in frame.columns})
 
 
 def constant_columns(frame: DataFrame) -> DataFrame:
@@ -159,7 +159,7 @@ def estimated_percentiles(
         }
         for name in columns
     }
-    sketched = per_column(both_levels, sketches, [group]).where("n > 0")
+    sketched = per_column(for_sketching(both_levels), sketches, [group]).where("n > 0")
     listed = derive(sketched, place=f"explode(sequence(0, {len(percents) - 1}))")
     return project(
         listed, "column_name", group, percent=f"{literal(percents)}[place]", n="n", estimate="estimates[place]"

@@ -127,6 +127,11 @@ class ModelData:
     def train(self) -> DataFrame:
         return self.rows.where("NOT is_test")
 
+    @property
+    def train_inputs(self) -> DataFrame:
+        """Just the columns that a logistic fit reads in every pass."""
+        return project(self.train, "actual", "part", *self.encoder.encoding())
+
     @property
     def test(self) -> DataFrame:
         return self.rows.where("is_test")
@@ -141,7 +146,7 @@ class ModelData:
             variables = np.column_stack([terms(batch)[:, 1:], *(batch_column(batch, name) for name in outcomes)])
             return variables[~batch_column(batch, "is_test")]
 
-        return collect_moments(self.rows, train_matrix, [*self.encoder.feature_names, *outcomes])
+        return collect_moments(self.rows.drop(LINE_KEY, "part"), train_matrix, [*self.encoder.feature_names, *outcomes])
 
     @cached_property
     def design(self) -> Design:

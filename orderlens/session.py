@@ -27,7 +27,7 @@ SETTINGS = {
 
 _CASE_SETTING = "spark.sql.caseSensitive"
 _switching_case = threading.Lock()
-_earlier_case_settings: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_earlier_case_settings: WeakKeyDictionary[SparkSession, list[str | None]] = WeakKeyDictionary()
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -64,10 +64,13 @@ def case_sensitive_names(spark: SparkSession) -> Iterator[None]:
     """
     with _switching_case:
         earlier = _earlier_case_settings.setdefault(spark, [])
-        earlier.append(spark.conf.get(_CASE_SETTING))
+        earlier.append(spark.conf.get(_CASE_SETTING, None))
         spark.conf.set(_CASE_SETTING, "true")
     try:
         yield
     finally:
         with _switching_case:
-            spark.conf.set(_CASE_SETTING, earlier.pop())
+            if (setting := earlier.pop()) is None:
+                spark.conf.unset(_CASE_SETTING)
+            else:
+                spark.conf.set(_CASE_SETTING, setting)

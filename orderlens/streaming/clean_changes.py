@@ -8,12 +8,10 @@ from orderlens.functions.sql import is_in
 from orderlens.functions.text import or_unknown
 from orderlens.operators.frames import derive, project
 from orderlens.plans.cleaning import CleaningRules
-from orderlens.schema import DISCOUNT_RATE, LINE_KEY, TARGETS
+from orderlens.schema import DISCOUNT_RATE, KEPT_COLUMNS, LINE_KEY, TARGETS
 from orderlens.session import case_sensitive_names, concurrently
-from orderlens.sources.batches import BatchTable
-from orderlens.sources.files import child
 from orderlens.sources.tables import fields_of, read_table
-from orderlens.streaming.microbatch import first_arrivals, process_available, replayed
+from orderlens.streaming.microbatch import append_once, replayed
 
 _LEADING = ("change_id", "unseen_labels")
 
@@ -29,12 +27,7 @@ def run_clean_stream(changes: DataFrame, rules: CleaningRules, folder: str) -> D
     unseen = " + ".join(f"bigint(NOT {is_known})" for is_known in known)
     with case_sensitive_names(spark):
         cleaned = rules.apply(derive(changes, unseen_labels=unseen), carry=_LEADING)
-        table = BatchTable(spark, child(folder, "cleaned_changes"), cleaned.schema)
-
-        def append(batch: DataFrame, batch_id: int) -> None:
-            table.write(batch_id, first_arrivals(batch, "change_id", table, batch_id))
-
-        process_available(cleaned, folder, append)
+        table = append_once(cleaned, "change_id", folder, "cleaned_changes")
     return replace(table, schema=fields_of(cleaned, [*_LEADING, *rules.plain_columns])).read()
 
 
@@ -43,7 +36,7 @@ def stream_clean_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     rules, (changes, folder) = concurrently(
         spark,
         lambda: CleaningRules.learn(read_table(spark, data_dir)),
-        lambda: replayed(spark, data_dir, "order_line_changes"),
+        lambda: replayed(spark, data_dir, "order_line_changes", ["change_id", *KEPT_COLUMNS]),
     )
     altered = ("order_date", "order_weekday", "customer_zipcode", DISCOUNT_RATE, "latitude")
     added = ("sales_log", "benefit_signed_log", *rules.grouped, "unseen_labels", *TARGETS)

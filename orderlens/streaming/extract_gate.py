@@ -43,7 +43,7 @@ def read_gate_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_extract_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the extract records through the gate."""
-    return run_gate_stream(*replayed(spark, data_dir, "extract_records"))
+    return run_gate_stream(*replayed(spark, data_dir, "extract_records", [*ORIGIN, "payload"]))
 
 
 def _tallies(spark: SparkSession, folder: str) -> BatchTable:

@@ -2,32 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.plans.features import LATE_MODEL
 from orderlens.plans.late_model import LateModel
 from orderlens.schema import LINE_KEY
 from orderlens.session import concurrently
-from orderlens.sources.batches import BatchTable
-from orderlens.sources.files import child
 from orderlens.sources.tables import ResultFolder
-from orderlens.streaming.microbatch import first_arrivals, process_available, replayed
+from orderlens.streaming.microbatch import append_once, replayed
+
+_KEYS = ("change_id", LINE_KEY)
 
 
 def run_scoring_stream(changes: DataFrame, model_path: str, folder: str) -> DataFrame:
     """Append the score of each new change once to a stored table, and return that table."""
-    spark = changes.sparkSession
-    scores = LateModel.load(spark, model_path).score(changes, keep=["change_id", LINE_KEY])
-    table = BatchTable(spark, child(folder, "late_scores"), scores.schema)
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch_id, first_arrivals(batch, "change_id", table, batch_id))
-
-    process_available(scores, folder, append)
-    return table.read()
+    scores = LateModel.load(changes.sparkSession, model_path).score(changes, keep=_KEYS)
+    return append_once(scores, "change_id", folder, "late_scores").read()
 
 
 def stream_late_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the extract and store the model, then replay the changes through the scoring stream."""
     model, (changes, folder) = concurrently(
-        spark, lambda: LateModel.from_extract(spark, data_dir), lambda: replayed(spark, data_dir, "order_line_changes")
+        spark,
+        lambda: LateModel.from_extract(spark, data_dir),
+        lambda: replayed(spark, data_dir, "order_line_changes", [*_KEYS, *LATE_MODEL.features]),
     )
     results = ResultFolder(spark, folder)
     results.write("model", model.as_table(spark))

@@ -4,7 +4,7 @@ Rows count however late they arrive, so no watermark could ever release streamin
 tables serve as the memory instead, and every batch is written exactly once under its number.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,7 +37,19 @@ def first_arrivals(batch: DataFrame, key: str, table: BatchTable, batch_id: int)
     return distinct.join(known, key, "left_anti")
 
 
-def replayed(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, str]:
-    """A declared table as a stream, and a fresh folder for the job that consumes it."""
+def append_once(stream: DataFrame, key: str, folder: str, name: str) -> BatchTable:
+    """Append the first arrival of each key to the named table in the folder, and return that table."""
+    table = BatchTable(stream.sparkSession, child(folder, name), stream.schema)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        table.write(batch_id, first_arrivals(batch, key, table, batch_id))
+
+    process_available(stream, folder, append)
+    return table
+
+
+def replayed(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str]) -> tuple[DataFrame, str]:
+    """The named columns of a declared table as a stream, and a fresh folder for the job that consumes it."""
     folder = fresh_folder(spark, "stream")
-    return replay(read_table(spark, data_dir, table), child(folder, "arrivals")), child(folder, "output")
+    rows = project(read_table(spark, data_dir, table), "received_at", *columns)
+    return replay(rows, child(folder, "arrivals")), child(folder, "output")

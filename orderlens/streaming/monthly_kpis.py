@@ -55,7 +55,8 @@ def read_monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the changes through the KPI stream, each line counting once in its newest version."""
-    return run_kpi_stream(*replayed(spark, data_dir, "order_line_changes"))
+    columns = [LINE_KEY, *CHANGE_VERSION, "order_date", "shipping_mode", "late_delivery_risk", SALES, PROFIT]
+    return run_kpi_stream(*replayed(spark, data_dir, "order_line_changes", columns))
 
 
 def _totals(spark: SparkSession, folder: str) -> BatchTable:

@@ -114,6 +114,17 @@ def test_export_keeps_all_columns_and_leaves_the_session_as_it_was(spark, job, t
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
 
+def test_profiling_writes_every_report_and_they_export_as_csv(spark, tmp_path):
+    raw, reports = write_table(
+        tmp_path, [order_line(key, latitude=None) for key in range(6)]
+    ), str(tmp_path / "reports")
+    assert cli.main(["profile", "--raw", raw, "--output", reports]) == 0
+    assert cli.main(["export-results", "--results", reports, "--output", str(tmp_path / "csv")]) == 0
+    assert len(list((tmp_path / "csv").iterdir())) == 13
+    coverage = pd.concat(map(pd.read_csv, (tmp_path / "csv" / "encoding_coverage").glob("*.csv")))
+    assert coverage.set_index("column_name").kept_labels["market"] == '["market"]'
+
+
 def test_export_fails_if_a_value_changed(spark):
     lines, copy = (spark.createDataFrame(arrow_table([order_line(1, market=market)])) for market in ("Far ", "Far"))
     with pytest.raises(DataError, match="^market changed in 1 exported rows$"):
