@@ -11,10 +11,10 @@ from orderlens.operators.frames import as_is, derive, project, summarise, union_
 from orderlens.operators.joins import attach
 from orderlens.operators.versions import one_per_key
 from orderlens.schema import DISCOUNT_RATE, LINE_KEY, ORDER_LINES, PROFIT, QUANTITY, SALES
-from orderlens.session import cached, concurrently
+from orderlens.session import concurrently
 from orderlens.sources.csv_files import EXTRACT_ENCODING
 from orderlens.sources.tables import ResultFolder, read_stored, read_table, table_path
-from orderlens.sources.workspace import fresh_folder
+from orderlens.sources.workspace import checkpointed, fresh_folder
 
 ORIGIN = ("record_id", "file_name", "line_no")
 MANDATORY = (LINE_KEY, "order_date", SALES, PROFIT, QUANTITY, "late_delivery_risk")
@@ -94,12 +94,12 @@ def run_ingestion(spark: SparkSession, records_path: str, output_path: str) -> D
     Returns both as one table without the bytes.
     """
     results = ResultFolder.apart_from(spark, output_path, records_path)
-    with cached(classify_records(read_stored(spark, records_path, [*ORIGIN, "payload"]))) as records:
-        typed = project(records.where("outcome = 'accepted'"), *ORIGIN, **_TYPED)
-        refused = records.where("outcome != 'accepted'").drop("fields")
-        accepted, rejected = concurrently(
-            spark, lambda: results.write("accepted_lines", typed), lambda: results.write("rejected_records", refused)
-        )
+    records = checkpointed(classify_records(read_stored(spark, records_path, [*ORIGIN, "payload"])))
+    typed = project(records.where("outcome = 'accepted'"), *ORIGIN, **_TYPED)
+    refused = records.where("outcome != 'accepted'").drop("fields")
+    accepted, rejected = concurrently(
+        spark, lambda: results.write("accepted_lines", typed), lambda: results.write("rejected_records", refused)
+    )
     return union_all([rejected.drop("payload"), derive(accepted, outcome="'accepted'")])
 
 

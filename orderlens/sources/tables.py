@@ -40,12 +40,12 @@ def read_stored(spark: SparkSession, path: str, columns: Collection[str] | None
     if columns is None:
         return table
     require_columns(table, columns)
-    return spark.read.schema(fields_of(table, columns)).parquet(str(path))
+    return spark.read.schema(fields_of(table.schema, columns)).parquet(str(path))
 
 
-def fields_of(frame: DataFrame, columns: Iterable[str]) -> StructType:
+def fields_of(struct: StructType, columns: Iterable[str]) -> StructType:
     """The schema of the named columns, each once."""
-    return StructType([frame.schema[name] for name in dict.fromkeys(columns)])
+    return StructType([struct[name] for name in dict.fromkeys(columns)])
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:

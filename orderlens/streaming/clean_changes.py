@@ -22,13 +22,15 @@ def run_clean_stream(changes: DataFrame, rules: CleaningRules, folder: str) -> D
     A label that the extract never had sets no indicator and is counted in `unseen_labels`. A line
     that cannot be cleaned stops the stream before its batch is committed.
     """
-    spark = changes.sparkSession
     known = [is_in(or_unknown(each.source), each.labels) for each in rules.vocabularies if not each.grouped]
     unseen = " + ".join(f"bigint(NOT {is_known})" for is_known in known)
-    with case_sensitive_names(spark):
-        cleaned = rules.apply(derive(changes, unseen_labels=unseen), carry=_LEADING)
-        table = append_once(cleaned, "change_id", folder, "cleaned_changes")
-    return replace(table, schema=fields_of(cleaned, [*_LEADING, *rules.plain_columns])).read()
+
+    def clean(rows: DataFrame) -> DataFrame:
+        return rules.apply(derive(rows, unseen_labels=unseen), carry=_LEADING)
+
+    with case_sensitive_names(changes.sparkSession):
+        table = append_once(project(changes, "change_id", *rules.kept), "change_id", clean, folder, "cleaned_changes")
+    return replace(table, schema=fields_of(table.schema, [*_LEADING, *rules.plain_columns])).read()
 
 
 def stream_clean_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Scoring lines for late delivery as they arrive, with a stored model that they never change."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.plans.features import LATE_MODEL
@@ -10,12 +12,13 @@ from orderlens.sources.tables import ResultFolder
 from orderlens.streaming.microbatch import append_once, replayed
 
 _KEYS = ("change_id", LINE_KEY)
+_INPUTS = (*_KEYS, *LATE_MODEL.features)
 
 
 def run_scoring_stream(changes: DataFrame, model_path: str, folder: str) -> DataFrame:
     """Append the score of each new change once to a stored table, and return that table."""
-    scores = LateModel.load(changes.sparkSession, model_path).score(changes, keep=_KEYS)
-    return append_once(scores, "change_id", folder, "late_scores").read()
+    score = partial(LateModel.load(changes.sparkSession, model_path).score, keep=_KEYS)
+    return append_once(project(changes, *_INPUTS), "change_id", score, folder, "late_scores").read()
 
 
 def stream_late_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +26,7 @@ def stream_late_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model, (changes, folder) = concurrently(
         spark,
         lambda: LateModel.from_extract(spark, data_dir),
-        lambda: replayed(spark, data_dir, "order_line_changes", [*_KEYS, *LATE_MODEL.features]),
+        lambda: replayed(spark, data_dir, "order_line_changes", _INPUTS),
     )
     results = ResultFolder(spark, folder)
     results.write("model", model.as_table(spark))

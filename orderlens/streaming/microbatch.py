@@ -37,12 +37,14 @@ def first_arrivals(batch: DataFrame, key: str, table: BatchTable, batch_id: int)
     return distinct.join(known, key, "left_anti")
 
 
-def append_once(stream: DataFrame, key: str, folder: str, name: str) -> BatchTable:
-    """Append the first arrival of each key to the named table in the folder, and return that table."""
-    table = BatchTable(stream.sparkSession, child(folder, name), stream.schema)
+def append_once(
+    stream: DataFrame, key: str, transform: Callable[[DataFrame], DataFrame], folder: str, name: str
+) -> BatchTable:
+    """Append each key's first arrival, transformed row by row, to the named table in the folder."""
+    table = BatchTable(stream.sparkSession, child(folder, name), transform(stream).schema)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch_id, first_arrivals(batch, key, table, batch_id))
+        table.write(batch_id, transform(first_arrivals(batch, key, table, batch_id)))
 
     process_available(stream, folder, append)
     return table
