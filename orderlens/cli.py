@@ -35,6 +35,7 @@ FILES_PER_BATCH = 1000
 LOCATIONS = {
     "raw": "the raw order lines: Parquet, or Latin-1 CSV if the path ends in .csv",
     "cleaned": "the cleaned table that `clean` wrote",
+    "rules": "the cleaning rules that `clean` wrote",
     "records": "Parquet files of unparsed extract records",
     "changes": "Parquet files of re-exported order lines",
     "model": "the model table that `late` wrote",
@@ -94,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     command("model-page", run_model_page, "profit loss late", "rebuild the model page from stored results")
     command("upsert", run_upsert, "raw changes", "bring the table of current lines up to date")
     command("stream-gate", _stream_gate, "records", "count accepted and rejected records as they arrive")
-    command("stream-clean", _stream_clean, "raw changes", "clean arriving lines with the extract's rules")
+    command("stream-clean", _stream_clean, "rules changes", "clean arriving lines with the extract's rules")
     command("stream-kpis", _stream_kpis, "changes", "keep the monthly measures current")
     command("stream-scores", _stream_scores, "model changes", "score arriving lines for late delivery")
     return parser
@@ -113,8 +114,8 @@ def _stream_gate(spark: SparkSession, records: str, output: str) -> DataFrame:
     return run_gate_stream(_arrivals(spark, records, "extract_records"), output)
 
 
-def _stream_clean(spark: SparkSession, raw: str, changes: str, output: str) -> DataFrame:
-    cleaned = run_clean_stream(_arrivals(spark, changes), CleaningRules.learn(read_raw(spark, raw)), output)
+def _stream_clean(spark: SparkSession, rules: str, changes: str, output: str) -> DataFrame:
+    cleaned = run_clean_stream(_arrivals(spark, changes), CleaningRules.load(spark, rules), output)
     return cleaned.select("change_id", schema.LINE_KEY, "unseen_labels")
 
 

@@ -30,7 +30,7 @@ def is_sound_header() -> str:
     return f"line_no = 1 AND {split_record(_TEXT)} <=> {_HEADER}"
 
 
-def judge_records(records: DataFrame) -> DataFrame:
+def inspect_records(records: DataFrame) -> DataFrame:
     """Add each record's `fields` as text, and its `content`: the first fault found, or `accepted`."""
     integers = [_FIELDS[name] for name, kind in ORDER_LINES.items() if kind == "bigint"]
     decimals = [_FIELDS[name] for name, kind in ORDER_LINES.items() if kind == "double"]
@@ -54,9 +54,9 @@ def classify_records(records: DataFrame) -> DataFrame:
     """
     sound_files = project(records.where(is_sound_header()), "file_name", has_header="TRUE").distinct()
     data = one_per_key(project(records.where("line_no > 1"), *ORIGIN, "payload"), "record_id")
-    judged = judge_records(attach(data, sound_files, ["file_name"], spread_by="record_id", how="left"))
+    inspected = inspect_records(attach(data, sound_files, ["file_name"], spread_by="record_id", how="left"))
     return project(
-        derive(judged, outcome="IF(has_header, content, 'header')"),
+        derive(inspected, outcome="IF(has_header, content, 'header')"),
         *ORIGIN,
         "outcome",
         fields="IF(outcome = 'accepted', transform(fields, field -> IF(field = '', NULL, field)), NULL)",

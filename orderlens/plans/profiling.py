@@ -16,7 +16,7 @@ from orderlens.operators.frames import derive, local_table, melt, per_column, pr
 from orderlens.operators.hypothesis import target_counts
 from orderlens.operators.moments import correlations
 from orderlens.operators.quantiles import column_medians
-from orderlens.plans.cleaning import SKEW_LIMIT, drop_listed
+from orderlens.plans.cleaning import SKEW_LIMIT, TEXT_COLUMNS, drop_listed
 from orderlens.plans.lines import cleaned_columns, publish, tidy
 from orderlens.schema import KEPT_COLUMNS, LINE_KEY, PRESERVED_MEASURES, PRICE, PROFIT, QUANTITY, SALES, TARGETS
 from orderlens.session import concurrently
@@ -98,7 +98,7 @@ def null_fills(raw: DataFrame) -> DataFrame:
         lambda: profile.null_counts(project(raw, *KEPT_COLUMNS)),
         lambda: column_medians(raw, schema.OPTIONAL_MEASURES),
     )
-    numbers = [name for name in nulls if name in _MEASURES and name != "customer_zipcode"]
+    numbers = [name for name in nulls if name not in TEXT_COLUMNS]
     medians |= column_medians(raw, [name for name in numbers if name not in medians])
     return local_table(
         raw.sparkSession,

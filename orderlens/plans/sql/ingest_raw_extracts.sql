@@ -10,7 +10,7 @@ WITH split AS (
     FROM {record_texts}
 ),
 named AS (SELECT *, map(names, list_resize(fields, 53)) AS given FROM split WHERE line_no > 1),
-judged AS (
+inspected AS (
     SELECT
         *,
         CASE
@@ -47,4 +47,4 @@ SELECT
     kept['sales_amount']::DOUBLE AS sales_amount,
     kept['benefit_per_order']::DOUBLE AS benefit_per_order,
     kept['late_delivery_risk']::BIGINT AS late_delivery_risk
-FROM (SELECT *, if(outcome = 'accepted', given, NULL) AS kept FROM judged)
+FROM (SELECT *, if(outcome = 'accepted', given, NULL) AS kept FROM inspected)

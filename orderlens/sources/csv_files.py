@@ -23,6 +23,7 @@ HEADER_ALIASES = {
 
 # Quotes are doubled rather than escaped by a backslash, and nothing is trimmed.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+EXPORT_OPTIONS = {**_DIALECT, "encoding": "UTF-8", "lineSep": "\n", "emptyValue": '""'}
 # Spark reads quoted empty text as null unless null is spelled some other way. A bare empty field stays null.
 _UNUSED_NULL_SPELLING = "\0null\0"
 
@@ -53,12 +54,7 @@ def read_extract_files(spark: SparkSession, path: str, line_breaks: bool = True)
     return records.selectExpr(*(f"{columns[name]} AS {quoted(name)}" for name in in_order))
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Replace the path with UTF-8 CSV files that have a header and LF line ends, and lose no character."""
-    frame.write.options(**_DIALECT, encoding="UTF-8", lineSep="\n", emptyValue='""').csv(str(path), mode="overwrite")
-
-
 def read_csv(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
-    """Files from `write_csv`. A header that names other columns, or a value of another type, stops the job."""
+    """Exported files. A header that names other columns, or a value of another type, stops the job."""
     reader = spark.read.schema(columns).options(**_DIALECT, multiLine=True, lineSep="\n")
     return reader.options(nullValue=_UNUSED_NULL_SPELLING, enforceSchema=False, mode="FAILFAST").csv(str(path))

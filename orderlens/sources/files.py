@@ -1,5 +1,7 @@
 """Looking at paths on whichever file system the cluster uses."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from orderlens.errors import OrderLensError
@@ -12,8 +14,14 @@ def child(folder: str, name: str) -> str:
 
 def complete_tables(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The names of the folder's tables whose write has been committed."""
-    file_system, markers = _locate(spark, child(folder, f"{pattern}/_SUCCESS"))
-    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ()]
+    return [marker.getPath().getParent().getName() for marker in _matches(spark, folder, f"{pattern}/_SUCCESS")]
+
+
+def require_replaceable(spark: SparkSession, table: str) -> None:
+    """Refuse to replace a folder that holds anything but the files of an earlier Spark write."""
+    entries = len(_matches(spark, table, "*"))
+    if entries and entries > len(_matches(spark, table, "{part-*,_*,.*.crc}")):
+        raise OrderLensError(f"{table} holds files that no job wrote, so it is not replaced")
 
 
 def require_apart(spark: SparkSession, source: str, output: str) -> None:
@@ -23,6 +31,11 @@ def require_apart(spark: SparkSession, source: str, output: str) -> None:
         raise OrderLensError(f"the output {output} overlaps the input {source}")
 
 
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    file_system, located = _locate(spark, child(folder, pattern))
+    return file_system.globStatus(located) or ()
+
+
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

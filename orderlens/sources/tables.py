@@ -5,14 +5,14 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from orderlens import schema
 from orderlens.errors import SchemaError
 from orderlens.session import case_sensitive_names, concurrently
-from orderlens.sources.csv_files import read_extract_files
-from orderlens.sources.files import child, require_apart
+from orderlens.sources.csv_files import EXPORT_OPTIONS, read_csv, read_extract_files
+from orderlens.sources.files import child, require_apart, require_replaceable
 
 TableBuilders = Mapping[str, Callable[[], DataFrame]]
 
@@ -82,9 +82,14 @@ class ResultFolder:
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Store a result and return the stored table. A few computed rows make one file, not one per core."""
-        (frame.coalesce(1) if frame.isLocal() else frame).write.parquet(self.path(name), mode="overwrite")
+        self._replacing(name, frame.coalesce(1) if frame.isLocal() else frame).parquet(self.path(name))
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
+    def write_csv(self, name: str, frame: DataFrame) -> DataFrame:
+        """Store a result as UTF-8 CSV with a header and LF line ends, and return it as it reads back."""
+        self._replacing(name, frame).options(**EXPORT_OPTIONS).csv(self.path(name))
+        return read_csv(self.spark, self.path(name), frame.schema)
+
     def write_all(self, builders: TableBuilders, only: Collection[str] | None = None) -> dict[str, DataFrame]:
         """Build and store independent results side by side; all of them, or `only` the named ones."""
         wanted = list(builders if only is None else only)
@@ -93,3 +98,7 @@ class ResultFolder:
             return self.write(name, builders[name]())
 
         return dict(zip(wanted, concurrently(self.spark, *(partial(store, name) for name in wanted))))
+
+    def _replacing(self, name: str, frame: DataFrame) -> DataFrameWriter:
+        require_replaceable(self.spark, self.path(name))
+        return frame.write.mode("overwrite")

@@ -1,13 +1,13 @@
 """Running counts of accepted and rejected extract records for each file.
 
-A record's content is judged once, when it arrives. Whether its file has a sound header is kept
+A record's content is checked once, when it arrives. Whether its file has a sound header is kept
 apart, so a header that comes late turns the file's counts around without any record being reread.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.frames import project, summarise, union_all
-from orderlens.plans.ingestion import ORIGIN, is_sound_header, judge_records
+from orderlens.plans.ingestion import ORIGIN, is_sound_header, inspect_records
 from orderlens.sources.batches import BatchTable
 from orderlens.sources.files import child
 from orderlens.streaming.microbatch import first_arrivals, process_available, replayed
@@ -20,7 +20,7 @@ def run_gate_stream(records: DataFrame, folder: str) -> DataFrame:
     """Bring the stored counts up to date with the stream, batch by batch, and return them."""
     spark = records.sparkSession
     relevant = records.where(f"line_no > 1 OR ({is_sound_header()})")
-    verdicts = project(judge_records(relevant), *ORIGIN, content=f"IF(line_no = 1, {_SOUND_HEADER}, content)")
+    verdicts = project(inspect_records(relevant), *ORIGIN, content=f"IF(line_no = 1, {_SOUND_HEADER}, content)")
     seen = BatchTable(spark, child(folder, "verdicts"), verdicts.schema)
     tallies = _tallies(spark, folder)
 

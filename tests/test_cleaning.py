@@ -7,7 +7,7 @@ from orderlens import cli
 from orderlens.errors import DataError, LeakageError, OrderLensError, SchemaError
 from orderlens.plans import cleaning, exploration, export, features, late_model, profiling, validation
 from orderlens.plans.lines import stage_cleaned
-from tests.support import arrow_table, order_line, run_statement, write_table
+from tests.support import arrow_table, change, order_line, run_statement, write_table
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +51,15 @@ def test_log_tells_what_was_dropped_filled_and_unexpected(job):
     } <= entries
 
 
+def test_stored_rules_clean_later_lines_into_the_same_columns(spark, job, tmp_path):
+    changes = write_table(tmp_path, [change(1, key=20, exported_day=1, market="FAR")], "order_line_changes")
+    rules, output = str(job[1] / "cleaning_rules"), tmp_path / "out"
+    assert cli.main(["stream-clean", "--rules", rules, "--changes", changes, "--output", str(output)]) == 0
+    streamed = pd.read_parquet(output / "cleaned_changes").set_index(["change_id", "unseen_labels"])
+    assert streamed.dtypes.equals(pd.read_parquet(job[1] / "cleaned_lines").dtypes)
+    assert list(streamed.iloc[0][["market_FAR", "market_Far"]]) == [1, 0]
+
+
 def test_a_supposed_copy_that_differs_is_kept_and_fails_validation(spark, tmp_path, caplog):
     raw = write_table(tmp_path, [order_line(1), order_line(2, product_price=0.5)])
     assert cli.main(["clean", "--raw", raw, "--output", str(tmp_path / "out")]) == 1

@@ -1,10 +1,11 @@
-"""Where checkpoints and working tables go."""
+"""Where checkpoints and tables go, and what a write may replace."""
 
 from unittest.mock import Mock
 
 import pytest
 
 from orderlens.errors import OrderLensError
+from orderlens.sources.tables import ResultFolder
 from orderlens.sources.workspace import fresh_folder, shared_folder
 
 
@@ -26,3 +27,13 @@ def test_the_folder_named_by_the_session_is_used():
 def test_a_cluster_never_falls_back_on_a_local_folder():
     with pytest.raises(OrderLensError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session(None))
+
+
+def test_a_result_replaces_an_earlier_one_but_not_other_files(spark, tmp_path):
+    results = ResultFolder(spark, str(tmp_path))
+    results.write("numbers", spark.range(5))
+    assert results.write("numbers", spark.range(2)).count() == 2
+    (tmp_path / "numbers" / "notes.txt").write_text("someone's notes")
+    with pytest.raises(OrderLensError, match="not replaced"):
+        results.write("numbers", spark.range(1))
+    assert (tmp_path / "numbers" / "notes.txt").exists()
