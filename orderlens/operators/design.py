@@ -5,6 +5,7 @@ widened into indicators only a batch at a time inside tasks, and scored without
 """
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -18,6 +19,8 @@ from orderlens.operators.moments import BatchFunction, Moments, batch_column
 
 INTERCEPT = "const"
 
+_SCALE_DIGITS = 12
+
 
 @dataclass(frozen=True)
 class Number:
@@ -28,7 +31,15 @@ class Number:
     centre: float = 0.0
     scale: float = 1.0
 
+    def standardised(self, mean: float, deviation: float) -> "Number":
+        """A constant is only centred. Twelve digits are kept, so the order of summing leaves no trace."""
+        if deviation == 0:
+            return replace(self, centre=mean, scale=1.0)
+        decimals = _SCALE_DIGITS - math.ceil(math.log10(deviation))
+        return replace(self, centre=round(mean, decimals), scale=round(deviation, decimals))
+
     def scaled(self) -> str:
+        """Expression over compact rows: the feature's value."""
         return f"(({quoted(self.column)} - {literal(self.centre)}) / {literal(self.scale)})"
 
 
@@ -90,13 +101,10 @@ class Design:
         return replace(self, categories=categories)
 
     def standardised(self, moments: Moments) -> "Design":
-        """With each number at mean 0 and population deviation 1 in those rows; a constant is only centred."""
+        """With each number at mean 0 and population deviation 1 in the rows behind the moments."""
         own = moments.of([number.column for number in self.numbers])
-        numbers = [
-            replace(number, centre=float(centre), scale=float(scale) or 1.0)
-            for number, centre, scale in zip(self.numbers, own.means, own.deviations)
-        ]
-        return replace(self, numbers=numbers)
+        numbers = map(Number.standardised, self.numbers, own.means.tolist(), own.deviations.tolist())
+        return replace(self, numbers=list(numbers))
 
     def scale_moments(self, moments: Moments) -> Moments:
         """Moments of unscaled variables, as they are once this design has scaled its numbers."""

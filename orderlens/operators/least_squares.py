@@ -172,30 +172,40 @@ def examine_residuals(train: DataFrame, terms: BatchFunction, fits: Mapping[str,
     return {name: _residuals(fit, total) for (name, fit), total in zip(fits.items(), totals)}
 
 
-def durbin_watson(frame: DataFrame, digest: str, residuals: Mapping[str, str], rows: int) -> DataFrame:
-    """The Durbin-Watson statistic of each named residual, with rows in the order of a hexadecimal digest.
+def durbin_watson(frame: DataFrame, key: str, digest: str, residuals: Mapping[str, str], rows: int) -> DataFrame:
+    """The Durbin-Watson statistic of each named residual, in the order of a hexadecimal `digest` of the key.
 
-    Rows with one digest are copies and add nothing to the differences, so they are merged first.
+    Rows with one key are copies and add nothing to the differences, so they are merged first.
     Stretches of digests with a common prefix are then sorted apart. Only their end points, of which
-    there are at most 16^5, meet in one place.
+    there are at most 16^5, meet in one task.
     """
-    digits = min(max(math.ceil(math.log(max(rows / _ROWS_PER_STRETCH, 1), 16)), 2), _MAX_STRETCH_DIGITS)
     series = {name: f"e{number}" for number, name in enumerate(residuals)}
-    values = project(frame, place=quoted(digest), **{series[name]: sql for name, sql in residuals.items()})
-    merged = summarise(values, ["place"], copies="count(*)", **{e: f"min({e})" for e in series.values()})
-
-    steps, ends, seams, statistics = {}, {}, {}, {}
-    for name, e in series.items():
-        steps[f"{e}_step"] = f"{e} - lag({e}) OVER (PARTITION BY stretch ORDER BY place)"
-        ends[f"{e}_head"] = f"min(IF({e}_step IS NULL, {e}, NULL))"
-        ends[f"{e}_rise"] = f"coalesce(sum({e}_step), 0D)"
-        ends[f"{e}_steps"] = f"coalesce(sum({e}_step * {e}_step), 0D)"
-        ends[f"{e}_squares"] = f"sum(copies * {e} * {e})"
-        seams[f"{e}_seam"] = f"{e}_head - lag({e}_head + {e}_rise) OVER (PARTITION BY length(stretch) ORDER BY stretch)"
-        differences = f"sum({e}_steps + coalesce({e}_seam * {e}_seam, 0D))"
-        statistics[name] = {"durbin_watson": f"try_divide({differences}, sum({e}_squares))"}
-    stretches = summarise(derive(derive(merged, stretch=f"left(place, {digits})"), **steps), ["stretch"], **ends)
-    return per_column(derive(stretches, **seams), statistics)
+
+    def each(**templates: str) -> dict[str, str]:
+        return {f"{e}_{suffix}": sql.format(e=e) for e in series.values() for suffix, sql in templates.items()}
+
+    digits = min(max(math.ceil(math.log(max(rows / _ROWS_PER_STRETCH, 1), 16)), 2), _MAX_STRETCH_DIGITS)
+    merged = summarise(
+        frame, [key], copies="count(*)", **{series[name]: f"min({sql})" for name, sql in residuals.items()}
+    )
+    placed = project(
+        derive(merged, _digest=digest),
+        "copies",
+        *series.values(),
+        stretch=f"left(_digest, {digits})",
+        place="unhex(_digest)",
+    )
+    stepped = derive(placed, **each(step="{e} - lag({e}) OVER (PARTITION BY stretch ORDER BY place)"))
+    sums = each(
+        head="min(IF({e}_step IS NULL, {e}, NULL))",
+        rise="coalesce(sum({e}_step), 0D)",
+        steps="coalesce(sum({e}_step * {e}_step), 0D)",
+        squares="sum(copies * {e} * {e})",
+    )
+    seams = each(seam="{e}_head - lag({e}_head + {e}_rise) OVER (PARTITION BY length(stretch) ORDER BY stretch)")
+    statistic = "try_divide(sum({e}_steps + coalesce({e}_seam * {e}_seam, 0D)), sum({e}_squares))"
+    stretches = derive(summarise(stepped, ["stretch"], **sums), **seams)
+    return per_column(stretches, {name: {"durbin_watson": statistic.format(e=e)} for name, e in series.items()})
 
 
 def _residuals(fit: LinearFit, total: np.ndarray) -> Residuals:

@@ -20,7 +20,7 @@ from orderlens.plans.cleaning import SKEW_LIMIT, TEXT_COLUMNS, drop_listed
 from orderlens.plans.lines import cleaned_columns, publish, tidy
 from orderlens.schema import KEPT_COLUMNS, LINE_KEY, PRESERVED_MEASURES, PRICE, PROFIT, QUANTITY, SALES, TARGETS
 from orderlens.session import concurrently
-from orderlens.sources.tables import ResultFolder, read_raw, read_table, require_columns, table_path
+from orderlens.sources.tables import ResultFolder, open_raw, read_raw, read_table, require_columns, table_path
 
 HIGH_CORRELATION = 0.95
 SUSPECT_ACCURACY = 0.9
@@ -194,8 +194,6 @@ def check_facts(raw: DataFrame, facts: DataFrame) -> DataFrame:
 def run_profiling(spark: SparkSession, raw_path: str, output_path: str) -> DataFrame:
     """Write every report on a raw extract, and return the column profile."""
     results = ResultFolder.apart_from(spark, output_path, raw_path)
-    raw = read_raw(spark, raw_path)
-    require_columns(raw, schema.ORDER_LINES)
     reports = {
         "column_profile": column_profile,
         "dropped_columns": dropped_columns,
@@ -211,7 +209,9 @@ def run_profiling(spark: SparkSession, raw_path: str, output_path: str) -> DataF
         "class_balance": class_balance,
         "late_giveaways": late_giveaways,
     }
-    return results.write_all({name: partial(report, raw) for name, report in reports.items()})["column_profile"]
+    with open_raw(spark, raw_path) as raw:
+        require_columns(raw, schema.ORDER_LINES)
+        return results.write_all({name: partial(report, raw) for name, report in reports.items()})["column_profile"]
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Parquet inputs and the folders of result tables that jobs write."""
 
 from collections.abc import Callable, Collection, Iterable, Mapping
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from orderlens import schema
 from orderlens.errors import SchemaError
-from orderlens.session import case_sensitive_names, concurrently
+from orderlens.session import cached, case_sensitive_names, concurrently
 from orderlens.sources.csv_files import EXPORT_OPTIONS, read_csv, read_extract_files
 from orderlens.sources.files import child, require_apart, require_replaceable
 
@@ -50,7 +51,12 @@ def fields_of(struct: StructType, columns: Iterable[str]) -> StructType:
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """A raw extract with whatever columns it has: Latin-1 CSV if the path ends in `.csv`, else Parquet."""
-    return read_extract_files(spark, path) if str(path).lower().endswith(".csv") else read_stored(spark, path)
+    return read_extract_files(spark, path) if _is_csv(path) else read_stored(spark, path)
+
+
+def open_raw(spark: SparkSession, path: str) -> AbstractContextManager[DataFrame]:
+    """A raw extract for a block of many passes. CSV is cached meanwhile, so that it is parsed once."""
+    return (cached if _is_csv(path) else nullcontext)(read_raw(spark, path))
 
 
 def require_columns(frame: DataFrame, columns: Iterable[str]) -> None:
@@ -102,3 +108,7 @@ class ResultFolder:
     def _replacing(self, name: str, frame: DataFrame) -> DataFrameWriter:
         require_replaceable(self.spark, self.path(name))
         return frame.write.mode("overwrite")
+
+
+def _is_csv(path: str) -> bool:
+    return str(path).lower().endswith(".csv")
