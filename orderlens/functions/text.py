@@ -1,6 +1,6 @@
 """Labels and postal codes. Labels are exact text: case, accents and padding all matter."""
 
-from orderlens.functions.sql import fail, is_in, literal
+from orderlens.functions.sql import fail, literal
 
 UNKNOWN = "Unknown"
 OTHER = "Other"
@@ -21,7 +21,8 @@ def or_unknown(text: str) -> str:
 
 def is_padded(text: str) -> str:
     """Whether the text begins or ends with white space."""
-    return f"({is_in(f'left({text}, 1)', WHITE_SPACE)} OR {is_in(f'right({text}, 1)', WHITE_SPACE)})"
+    code_points = ", ".join(str(ord(character)) for character in WHITE_SPACE)
+    return f"(ascii({text}) IN ({code_points}) OR ascii(right({text}, 1)) IN ({code_points}))"
 
 
 def stripped(text: str) -> str:

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from orderlens.errors import DataError, SchemaError
-from orderlens.functions.sql import is_in, literal, quoted, stack
+from orderlens.functions.sql import is_in, literal, quoted
 from orderlens.functions.text import OTHER
-from orderlens.operators.frames import derive, project, summarise
+from orderlens.operators.frames import derive, name_series, project, stack_series, summarise
 
 TOP_LABELS = 10
 # A column with more labels than this must be grouped: each label becomes a column of its own.
@@ -63,11 +63,8 @@ class Vocabulary:
 
 def label_counts(frame: DataFrame, columns: Sequence[str], carry: Sequence[str] = (), **aggregates: str) -> DataFrame:
     """The `lines`, and any aggregates of the carried columns, per `column_name` and `label`, in one pass."""
-    cells = stack(["number", "label"], [(str(number), quoted(name)) for number, name in enumerate(columns)])
-    counts = summarise(
-        frame.selectExpr(cells, *map(quoted, carry)), ["number", "label"], lines="count(*)", **aggregates
-    )
-    return counts.selectExpr(f"{literal(columns)}[number] AS column_name", "* EXCEPT (number)")
+    labels = stack_series(frame, ["label"], [[quoted(name)] for name in columns], keep=carry)
+    return name_series(summarise(labels, ["series", "label"], lines="count(*)", **aggregates), column_name=columns)
 
 
 def learn_vocabularies(

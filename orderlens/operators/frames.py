@@ -51,6 +51,20 @@ def melt(frame: DataFrame, values: Mapping[str, str], into: Sequence[str], keep:
     return frame.selectExpr(*map(quoted, keep), stack(into, [(literal(name), sql) for name, sql in values.items()]))
 
 
+def stack_series(
+    frame: DataFrame, columns: Sequence[str], rows: Iterable[Sequence[str]], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Each input row once per row of expressions, numbered by `series`: a cheaper group key than names."""
+    numbered = [(str(number), *row) for number, row in enumerate(rows)]
+    return frame.selectExpr(stack(["series", *columns], numbered), *map(quoted, keep))
+
+
+def name_series(frame: DataFrame, /, **names: Sequence[str]) -> DataFrame:
+    """After aggregating, replace the `series` number by leading columns with its names."""
+    columns = {column: f"{literal(values)}[series]" for column, values in names.items()}
+    return frame.selectExpr(*_aliased(columns), "* EXCEPT (series)")
+
+
 def by_position(frame: DataFrame) -> DataFrame:
     """The columns named after their place, for expressions over names that come from the data."""
     return frame.toDF(*(f"column_{place}" for place in range(len(frame.columns))))

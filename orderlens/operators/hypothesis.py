@@ -17,9 +17,9 @@ from orderlens.functions.significance import (
     effect_label,
     is_significant,
 )
-from orderlens.functions.sql import literal, quoted, stack
+from orderlens.functions.sql import quoted, stack
 from orderlens.operators.encoding import label_counts
-from orderlens.operators.frames import as_is, derive, melt, project, summarise
+from orderlens.operators.frames import as_is, derive, melt, name_series, project, stack_series, summarise
 from orderlens.operators.joins import attach
 from orderlens.operators.ordering import into_ranges, running_totals
 from orderlens.operators.quantiles import group_quantiles, value_counts
@@ -150,10 +150,10 @@ def kruskal_wallis(frame: DataFrame, group: str, measure: str) -> DataFrame:
     overall = derive(
         groups,
         df=f"count(*) {everywhere} - 1",
-        between=f"try_divide(sum(lines * shift * shift) {everywhere}, sum(squares) {everywhere})",
+        explained=f"try_divide(sum(lines * shift * shift) {everywhere}, sum(squares) {everywhere})",
     )
     tested = derive(
-        derive(overall, h_statistic="IF(df > 0 AND n > df + 1, (n - 1) * `between`, NULL)"),
+        derive(overall, h_statistic="IF(df > 0 AND n > df + 1, (n - 1) * explained, NULL)"),
         p_value=chi_squared_tail("h_statistic", "df"),
     )
     return project(
@@ -171,25 +171,22 @@ def kruskal_wallis(frame: DataFrame, group: str, measure: str) -> DataFrame:
 
 def welch_tests(frame: DataFrame, comparisons: Sequence[tuple[str, str]]) -> DataFrame:
     """For each pair of a measure and a 0/1 target: both classes' moments, Welch's t and Cohen's d."""
-    keys = ["measure_name", "target_name"]
-    rows = [
-        (literal(measure), literal(target), f"bigint({quoted(target)})", f"double({quoted(measure)})")
-        for measure, target in comparisons
-    ]
+    rows = [(f"bigint({quoted(target)})", f"double({quoted(measure)})") for measure, target in comparisons]
     moments = {"mean": mean("value"), "var": sample_variance("value"), "skew": sample_skewness("value")}
-    values = frame.selectExpr(stack([*keys, "class_value", "value"], rows))
-    classes = summarise(values, [*keys, "class_value"], n="count(value)", **moments)
+    values = stack_series(frame, ["class_value", "value"], rows)
+    classes = summarise(values, ["series", "class_value"], n="count(value)", **moments)
     paired = summarise(
         classes,
-        keys,
+        ["series"],
         **{f"n{side}": f"sum(IF(class_value = {side}, n, 0))" for side in (1, 0)},
         **{f"{name}{side}": f"max(IF(class_value = {side}, {name}, NULL))" for name in moments for side in (1, 0)},
     )
     noise1, noise0 = "try_divide(var1, n1)", "try_divide(var0, n0)"
     pooled = "sqrt(try_divide((n1 - 1) * var1 + (n0 - 1) * var0, n1 + n0 - 2))"
     uncertainty = f"try_divide(pow({noise1}, 2), n1 - 1) + try_divide(pow({noise0}, 2), n0 - 1)"
+    measures, targets = zip(*comparisons)
     statistics = derive(
-        paired,
+        name_series(paired, measure_name=measures, target_name=targets),
         t_statistic=f"try_divide(mean1 - mean0, sqrt({noise1} + {noise0}))",
         df=f"try_divide(pow({noise1} + {noise0}, 2), {uncertainty})",
     )

@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from orderlens.errors import SingularDesignError
-from orderlens.functions.sql import quoted
 from orderlens.operators.frames import derive, per_column, project, summarise
 from orderlens.operators.moments import BatchFunction, Moments, batch_column, sum_over_batches
 

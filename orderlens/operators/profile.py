@@ -6,8 +6,17 @@ from pyspark.sql import DataFrame
 
 from orderlens.errors import DataError
 from orderlens.functions.numeric import mean, sample_kurtosis, sample_skewness, sample_variance
-from orderlens.functions.sql import literal, look_up, quoted, stack
-from orderlens.operators.frames import derive, for_sketching, melt, per_column, project, summarise, union_all
+from orderlens.functions.sql import literal, quoted, stack
+from orderlens.operators.frames import (
+    derive,
+    for_sketching,
+    name_series,
+    per_column,
+    project,
+    stack_series,
+    summarise,
+    union_all,
+)
 from orderlens.operators.quantiles import QUARTILES, column_quantiles
 
 FENCE_WIDTH = 1.5
@@ -55,16 +64,16 @@ def distinct_counts(frame: DataFrame) -> DataFrame:
     for number, (name, kind) in enumerate(frame.dtypes):
         by_type.setdefault(kind, []).append((str(number), quoted(name)))
     branches = [
-        frame.selectExpr(stack(["number", "value"], columns[start : start + _COLUMNS_PER_SCAN]))
+        frame.selectExpr(stack(["series", "value"], columns[start : start + _COLUMNS_PER_SCAN]))
         for columns in by_type.values()
         for start in range(0, len(columns), _COLUMNS_PER_SCAN)
     ]
     values = union_all(
-        project(summarise(branch, ["number", "value"], lines="count(*)"), "number", "lines", missing="value IS NULL")
+        project(summarise(branch, ["series", "value"], lines="count(*)"), "series", "lines", missing="value IS NULL")
         for branch in branches
     )
     counts = {"total_rows": "sum(lines)", "null_rows": "sum(IF(missing, lines, 0))", "distinct_values": "count(*)"}
-    return project(summarise(values, ["number"], **counts), *counts, column_name=f"{literal(frame.columns)}[number]")
+    return name_series(summarise(values, ["series"], **counts), column_name=frame.columns)
 
 
 def distinct_estimates(frame: DataFrame) -> DataFrame:
@@ -81,10 +90,13 @@ def distinct_estimates(frame: DataFrame) -> DataFrame:
 
 
 def constant_columns(frame: DataFrame) -> DataFrame:
-    """Each column's `filled_rows`, and whether it `is_constant`, null counting as a value."""
+    """Each column's `filled_rows`, and whether it `is_constant`, null counting as a value.
+
+    Values are compared by their hashes, so none of them leaves the task that read it.
+    """
 
     def figures(column: str) -> dict[str, str]:
-        one_value = f"count({column}) = count(*) AND min({column}) = max({column})"
+        one_value = f"count({column}) = count(*) AND min(xxhash64({column})) = max(xxhash64({column}))"
         return {"filled_rows": f"count({column})", "is_constant": f"count({column}) = 0 OR {one_value}"}
 
     return per_column(frame, {name: figures(quoted(name)) for name in frame.columns})
@@ -93,13 +105,10 @@ def constant_columns(frame: DataFrame) -> DataFrame:
 def summary_statistics(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, deviation, extremes, exact quartiles, skewness and kurtosis of each column."""
     found = column_quantiles(frame, columns, list(QUARTILES.values()))
-    quartiles = {
-        label: f"double({look_up('column_name', {name: found[name][place] for name in columns})})"
-        for place, label in enumerate(QUARTILES)
-    }
-    return summarise(
-        melt(frame, {name: f"double({quoted(name)})" for name in columns}, ["column_name", "value"]),
-        ["column_name"],
+    quartiles = {label: f"double({literal(each)}[series])" for label, each in zip(QUARTILES, zip(*found.values()))}
+    statistics = summarise(
+        stack_series(frame, ["value"], [[f"double({quoted(name)})"] for name in columns]),
+        ["series"],
         n="count(value)",
         mean=mean("value"),
         std=f"sqrt({sample_variance('value')})",
@@ -109,6 +118,7 @@ def summary_statistics(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         skewness=sample_skewness("value"),
         kurtosis=sample_kurtosis("value"),
     )
+    return name_series(statistics, column_name=columns)
 
 
 def outlier_report(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -10,7 +10,17 @@ from orderlens.functions.dates import iso_text, period_text
 from orderlens.functions.sql import is_in, literal, look_up, stack
 from orderlens.operators import charts
 from orderlens.operators.encoding import BY_FREQUENCY, label_counts
-from orderlens.operators.frames import as_is, derive, local_table, melt, project, summarise, union_all
+from orderlens.operators.frames import (
+    as_is,
+    derive,
+    local_table,
+    melt,
+    name_series,
+    project,
+    stack_series,
+    summarise,
+    union_all,
+)
 from orderlens.operators.hypothesis import target_counts
 from orderlens.operators.moments import correlations, mirrored
 from orderlens.operators.profile import estimated_percentiles, summary_statistics
@@ -42,7 +52,7 @@ CLASS_NAMES = {"late": ("on_time", "late"), "loss": ("not_loss", "loss")}
 
 EDA_COLUMNS = (LINE_KEY, *BINNED, *CORRELATED, *schema.FULLY_ENCODED, "order_date")
 
-_GROUP = ("group_column", "label")
+_GROUP = ["series", "label"]
 
 
 def measure_histograms(lines: DataFrame) -> DataFrame:
@@ -99,13 +109,16 @@ def monthly_trend(lines: DataFrame) -> DataFrame:
         first_order=iso_text("min(order_time)"),
         last_order=iso_text("max(order_time)"),
     )
-    # These windows see one row per calendar month.
-    peaks = derive(
+    figures = ", ".join(name for name in months.columns if name != "month")
+    calendar = summarise(
         months,
-        is_busiest="row_number() OVER (ORDER BY lines DESC, month) = 1",
-        is_most_late="row_number() OVER (ORDER BY late_rate DESC, month) = 1",
+        months=f"collect_list(struct({period_text('year(month)', 'month(month)')} AS order_period, {figures}, month))",
+        busiest="min_by(month, struct(-lines, month))",
+        most_late="min_by(month, struct(-late_rate, month))",
     )
-    return peaks.selectExpr(f"{period_text('year(month)', 'month(month)')} AS order_period", "* EXCEPT (month)")
+    listed = calendar.selectExpr("inline(months)", "busiest", "most_late")
+    marked = derive(listed, is_busiest="month = busiest", is_most_late="month = most_late")
+    return marked.drop("month", "busiest", "most_late")
 
 
 def box_plots(lines: DataFrame) -> DataFrame:
@@ -116,29 +129,31 @@ def box_plots(lines: DataFrame) -> DataFrame:
         (DISCOUNT_RATE, "loss", "IF(loss = 1, 'Loss', 'Not loss')"),
         *((measure, "all", "'all'") for measure in schema.PRESERVED_MEASURES),
     ]
-    keys = ["measure_name", *_GROUP]
-    rows = [(literal(measure), literal(column), label, f"double({measure})") for measure, column, label in boxes]
-    return charts.box_statistics(value_counts(lines.selectExpr(stack([*keys, "value"], rows)), keys, "value"), keys)
+    values = stack_series(lines, ["label", "value"], [(label, f"double({measure})") for measure, _, label in boxes])
+    statistics = charts.box_statistics(value_counts(values, _GROUP, "value"), _GROUP)
+    measures, columns, _ = zip(*boxes)
+    return name_series(statistics, measure_name=measures, group_column=columns)
 
 
 def violins(lines: DataFrame) -> DataFrame:
     """The density of profit within each group's own range, with the group's quartiles."""
-    profits = melt(lines, as_is(PROFIT_GROUPS), _GROUP, keep=[PROFIT])
+    profits = stack_series(lines, ["label"], [[column] for column in PROFIT_GROUPS], keep=[PROFIT])
     shapes, quartiles = concurrently(
         lines.sparkSession,
         lambda: charts.density_curves(profits, _GROUP, PROFIT, points=100, overhang=0),
         lambda: group_quantiles(value_counts(profits, _GROUP, PROFIT), _GROUP, QUARTILES),
     )
-    return shapes.join(project(quartiles, *_GROUP, *QUARTILES), list(_GROUP))
+    return name_series(shapes.join(project(quartiles, *_GROUP, *QUARTILES), _GROUP), group_column=PROFIT_GROUPS)
 
 
 def class_overlays(lines: DataFrame) -> DataFrame:
     """Density curves of a measure within each class of a target."""
-    keys = ["measure_name", "target_name", "class_value"]
-    rows = [(literal(measure), literal(target), target, f"double({measure})") for measure, target in OVERLAYS]
-    widen = f"IF(measure_name = 'scheduled_days', {literal(SCHEDULED_DAYS_SMOOTHING)}, 1D)"
-    values = lines.selectExpr(stack([*keys, "value"], rows))
-    return charts.density_curves(values, keys, "value", points=200, overhang=3, widen=widen)
+    measures, targets = zip(*OVERLAYS)
+    values = stack_series(lines, ["class_value", "value"], [(target, f"double({name})") for name, target in OVERLAYS])
+    smoothing = literal([SCHEDULED_DAYS_SMOOTHING if name == "scheduled_days" else 1.0 for name in measures])
+    keys = ["series", "class_value"]
+    curves = charts.density_curves(values, keys, "value", points=200, overhang=3, widen=f"{smoothing}[series]")
+    return name_series(curves, measure_name=measures, target_name=targets)
 
 
 def scatter_sample(lines: DataFrame) -> DataFrame:

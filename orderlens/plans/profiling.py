@@ -87,8 +87,9 @@ def collinear_measures(raw: DataFrame, limit: float = HIGH_CORRELATION) -> DataF
     measures = _unfilled_measures(raw).drop(*schema.COPY_COLUMNS)
     pairs = correlations(measures, measures.columns)
     strong = pairs.where(f"left_column != right_column AND abs(r) > {literal(limit)}")
-    # The window sees at most one row per pair of columns.
-    return derive(strong, position="bigint(row_number() OVER (ORDER BY abs(r) DESC, left_column, right_column))")
+    ranked = sorted(strong.collect(), key=lambda pair: (-abs(pair.r), pair.left_column, pair.right_column))
+    columns = "left_column string, right_column string, pair_rows bigint, r double, position bigint"
+    return local_table(raw.sparkSession, columns, [(*pair, place) for place, pair in enumerate(ranked, start=1)])
 
 
 def null_fills(raw: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from orderlens.sources.workspace import CHECKPOINT_SETTING
 from tests import awkward_data
 from tests.support import run_statement
 
+QUICK_STARTING_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +19,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_STARTING_JVM,
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
