@@ -12,7 +12,7 @@ from orderlens.functions.text import UNKNOWN, is_padded, or_unknown, stripped
 from orderlens.operators import profile
 from orderlens.operators.duplicates import compare_columns, duplicate_columns, duplicate_rows
 from orderlens.operators.encoding import encoding_summary
-from orderlens.operators.frames import derive, local_table, melt, per_column, project, summarise, union_all
+from orderlens.operators.frames import as_is, derive, local_table, melt, per_column, project, summarise, union_all
 from orderlens.operators.hypothesis import target_counts
 from orderlens.operators.moments import correlations
 from orderlens.operators.quantiles import column_medians
@@ -127,8 +127,7 @@ def skew_reduction(raw: DataFrame) -> DataFrame:
 
 def labels_with_padding(raw: DataFrame) -> DataFrame:
     """The labels that begin or end with white space. Only those are shuffled."""
-    padded = {name: f"IF({is_padded(name)}, {name}, NULL)" for name in _LABEL_COLUMNS}
-    labels = melt(raw, padded, ["column_name", "label"]).where("label IS NOT NULL")
+    labels = melt(raw, as_is(_LABEL_COLUMNS), ["column_name", "label"]).where(is_padded("label"))
     return summarise(labels, ["column_name", "label"], stripped_label=stripped("label"), lines="count(*)")
 
 
