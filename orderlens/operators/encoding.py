@@ -53,12 +53,15 @@ class Vocabulary:
         return f"IF({is_in(source, self.labels)}, {source}, {literal(OTHER)})" if self.grouped else source
 
     def code(self) -> str:
-        """Expression: the place of a row's label among the labels, from 1; 0 for an unseen label.
+        """Expression: the place of a row's label after grouping, from 1; 0 for an unseen label.
 
         Searching among 64-bit hashes is many times faster than comparing the texts one by one.
         """
         hashes = ", ".join(f"xxhash64({literal(label)})" for label in self.labels)
-        return f"int(array_position(array({hashes}), xxhash64({self.label()})))" if self.lines else "0"
+        place = f"int(array_position(array({hashes}), xxhash64({quoted(self.source)})))" if self.lines else "0"
+        if self.grouped and OTHER in self.lines:
+            return f"int({literal([self.labels.index(OTHER) + 1, *range(1, len(self.lines) + 1)])}[{place}])"
+        return place
 
 
 def label_counts(frame: DataFrame, columns: Sequence[str], carry: Sequence[str] = (), **aggregates: str) -> DataFrame:
