@@ -19,12 +19,6 @@ def or_unknown(text: str) -> str:
     return f"coalesce({text}, {literal(UNKNOWN)})"
 
 
-def is_padded(text: str) -> str:
-    """Whether the text begins or ends with white space."""
-    code_points = ", ".join(str(ord(character)) for character in WHITE_SPACE)
-    return f"(ascii({text}) IN ({code_points}) OR ascii(right({text}, 1)) IN ({code_points}))"
-
-
 def stripped(text: str) -> str:
     """The text without its outer white space."""
     return f"btrim({text}, {literal(WHITE_SPACE)})"

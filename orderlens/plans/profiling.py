@@ -8,11 +8,11 @@ from orderlens import schema
 from orderlens.functions.dates import parse_time
 from orderlens.functions.numeric import sample_skewness
 from orderlens.functions.sql import literal, look_up, quoted, stack
-from orderlens.functions.text import UNKNOWN, is_padded, or_unknown, stripped
+from orderlens.functions.text import UNKNOWN, or_unknown, stripped
 from orderlens.operators import profile
 from orderlens.operators.duplicates import compare_columns, duplicate_columns, duplicate_rows
-from orderlens.operators.encoding import encoding_summary
-from orderlens.operators.frames import as_is, derive, local_table, melt, per_column, project, summarise, union_all
+from orderlens.operators.encoding import encoding_summary, label_counts
+from orderlens.operators.frames import derive, local_table, per_column, project, summarise, union_all
 from orderlens.operators.hypothesis import target_counts
 from orderlens.operators.moments import correlations
 from orderlens.operators.quantiles import column_medians
@@ -126,9 +126,11 @@ def skew_reduction(raw: DataFrame) -> DataFrame:
 
 
 def labels_with_padding(raw: DataFrame) -> DataFrame:
-    """The labels that begin or end with white space. Only those are shuffled."""
-    labels = melt(raw, as_is(_LABEL_COLUMNS), ["column_name", "label"]).where(is_padded("label"))
-    return summarise(labels, ["column_name", "label"], stripped_label=stripped("label"), lines="count(*)")
+    """The labels that begin or end with white space."""
+    counts = label_counts(raw, _LABEL_COLUMNS)
+    # Depending on the count keeps the filter above the aggregation, so each label is stripped only once.
+    bare = stripped("IF(lines > 0, label, NULL)")
+    return project(counts, "column_name", "label", stripped_label=bare, lines="lines").where("stripped_label != label")
 
 
 def encoding_coverage(raw: DataFrame) -> DataFrame:

@@ -34,9 +34,8 @@ def test_cleaned_table_has_an_indicator_per_exact_label_and_targets_last(job):
         "market_market": 1,
     }
     assert "quantity_log" not in table.columns
-    assert list(
-        pd.read_parquet(job[1] / "column_dictionary").sort_values("position").column_name
-    ) == list(table.columns)
+    dictionary = pd.read_parquet(job[1] / "column_dictionary").sort_values("position")
+    assert list(dictionary.column_name) == list(table.columns)
 
 
 def test_log_tells_what_was_dropped_filled_and_unexpected(job):

@@ -166,9 +166,8 @@ def test_anova_ignores_a_large_offset_and_knows_when_it_is_undefined(spark):
     rows = [(str(i % 2), "same", str(i), 1e12 + value) for i, value in enumerate([1, 4, 2, 6, 3, 8])]
     frame = local_table(spark, "halves string, single string, each string, x double", rows)
     tests = to_pandas(hypothesis.one_way_anova(frame, ["halves", "single", "each"], "x")).set_index("column_name")
-    assert list(
-        tests.loc["halves", ["ss_between", "ss_within", "f_statistic"]]
-    ) == pytest.approx([24, 10, 9.6], rel=1e-4)
+    halves = tests.loc["halves", ["ss_between", "ss_within", "f_statistic"]]
+    assert list(halves) == pytest.approx([24, 10, 9.6], rel=1e-4)
     assert tests.loc[["single", "each"], ["f_statistic", "p_value"]].isna().all(axis=None)
     assert list(tests.eta_squared[["single", "each"]]) == [0, 1]
 
@@ -179,9 +178,8 @@ def test_tests_without_spread_are_null(spark):
     flat = local_table(
         spark, "g string, y long, x double", [("a", 0, 0.0), ("a", 1, -0.0), ("b", 0, 0.0), ("b", 1, 0.0)]
     )
-    assert {
-        (row.mean_rank, row.h_statistic) for row in hypothesis.kruskal_wallis(flat, "g", "x").collect()
-    } == {(2.5, None)}
+    ranked = hypothesis.kruskal_wallis(flat, "g", "x").collect()
+    assert {(row.mean_rank, row.h_statistic) for row in ranked} == {(2.5, None)}
     compared = hypothesis.welch_tests(flat, [("x", "y")]).first()
     assert (compared.t_statistic, compared.df, compared.p_value, compared.cohens_d) == (None, None, None, 0)
 
@@ -193,7 +191,6 @@ def test_job_refuses_a_short_table_and_gives_only_n_without_two_groups(spark, tm
         hypotheses.run_hypothesis_tests(spark, *locations, expected_rows=4)
     results = to_pandas(hypotheses.run_hypothesis_tests(spark, *locations))
     assert list(results.n) == [3] * 6
-    assert results[
-        ["statistic", "df1", "df2", "p_value", "effect_size", "effect_label", "reject"]
-    ].isna().all(axis=None)
+    figures = ["statistic", "df1", "df2", "p_value", "effect_size", "effect_label", "reject"]
+    assert results[figures].isna().all(axis=None)
     assert results.conclusion.str.contains("undefined").all()

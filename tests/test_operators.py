@@ -157,9 +157,8 @@ def test_duplicate_scan_spares_protected_columns(frame_of):
 def test_changed_values_counts_copies_and_tolerates_float_noise(frame_of):
     original = frame_of({"k": [1, 1, 2], "loose": [1.0, 1.0, 2.0], "tight": [1.0, 1.0, 2.0], "word": ["a", "a", "b"]})
     copy = frame_of({"k": [1, 1, 3], "loose": [1 + 1e-8] * 3, "tight": [1 + 1e-8] * 3, "word": ["a", "a ", "b"]})
-    assert dict(
-        duplicates.changed_values(original, copy, "k", exact=["tight"]).collect()
-    ) == {"loose": 1, "tight": 3, "word": 2}
+    changed = duplicates.changed_values(original, copy, "k", exact=["tight"])
+    assert dict(changed.collect()) == {"loose": 1, "tight": 3, "word": 2}
 
 
 def test_grouping_breaks_ties_by_label_and_merges_with_an_existing_other(frame_of):
