@@ -1,4 +1,4 @@
-"""Joining a lookup, with a row or two per key, to rows of which one key may hold a large share."""
+"""Joining a lookup, with few rows per key, to rows of which one key may hold a large share."""
 
 from collections.abc import Sequence
 
@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.sql import quoted
-from orderlens.operators.frames import derive, local_table
+from orderlens.operators.frames import derive, summarise
+from orderlens.session import shuffle_partitions
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
-SALTS = 64
 
 
 def attach(
@@ -21,15 +21,25 @@ def attach(
     how: str = "inner",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Add the lookup's scalar columns to the rows, by an `inner` or `left` join on the keys.
+    """Add the lookup's columns to the rows, by an `inner` or `left` join on the keys.
 
-    The lookup is measured first and broadcast only if it is small. Otherwise each key's rows are
-    spread over many tasks by a hash of the column `spread_by`, and the lookup is repeated to match.
+    The executors measure the lookup first. It is broadcast if it is small and salted otherwise.
+    That reads it twice, so store or cache a lookup that is costly to compute.
     """
-    head = lookup.take(max_broadcast_rows + 1)
-    size = sum(8 + (len(value.encode()) if isinstance(value, str) else 0) for row in head for value in row)
-    if len(head) <= max_broadcast_rows and size <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(local_table(rows.sparkSession, lookup.schema, head)), list(keys), how)
-    salted = derive(rows, _salt=f"int(pmod(xxhash64({quoted(spread_by)}), {SALTS}))")
-    repeated = derive(lookup, _salt=f"explode(sequence(0, {SALTS - 1}))")
+    count, size = lookup.selectExpr("count(*)", "coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    if count <= max_broadcast_rows and size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, spread_by, how)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """An `inner` or `left` join that deals each key's rows out to all tasks, by a hash of `spread_by`.
+
+    A key's lookup rows are repeated only for the salts that its rows really have, so rare keys cost
+    nothing extra. The rows are read twice, the first time just for their keys.
+    """
+    salts = shuffle_partitions(rows.sparkSession)
+    salted = derive(rows, _salt=f"int(pmod(xxhash64({quoted(spread_by)}), {salts}))")
+    in_use = summarise(salted, keys, _salt="collect_set(_salt)")
+    repeated = lookup.hint("merge").join(in_use, list(keys)).withColumn("_salt", F.explode("_salt"))
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
