@@ -78,15 +78,26 @@ class Corpus:
         size = blocks.selectExpr("coalesce(sum(size), 0)").first()[0]
         return cls(blocks, docs.schema["row"], max(shuffle_partitions(docs.sparkSession), size // block_bytes))
 
-    def totals(self, tally: Tally, combine: Callable = add_up, given: Sequence[Totals] = ()) -> Totals:
+    def totals(
+        self,
+        tally: Tally,
+        combine: Callable = add_up,
+        given: Sequence[Totals] = (),
+        key_type: type = np.uint64,
+        value_type: type = np.int64,
+    ) -> Totals:
         """Combine the tallies of all blocks by key.
 
         `tally(documents, *given)` returns a block's distinct keys in ascending order, as evenly
-        spread 64-bit hashes or rows of them, and a whole number for each.
+        spread 64-bit hashes or rows of them, and a whole number for each. They travel as `key_type`
+        and `value_type`. With 32-bit keys, about one key in five thousand shares its total with another.
         """
-        questions = self._each_block(partial(_ask, tally, self.buckets), StructType.fromDDL(_QUESTIONS), given)
-        answers = _each_group(questions, "bucket", partial(_answer, combine), StructType.fromDDL(_ANSWERS))
-        return Totals(settled(_each_group(answers, "block", _collate, StructType.fromDDL(_TOTALS))))
+        ask = partial(_ask, tally, self.buckets, key_type, value_type)
+        answer = partial(_answer, combine, key_type, value_type)
+        questions = self._each_block(ask, StructType.fromDDL(_QUESTIONS), given)
+        answers = _each_group(questions, "bucket", answer, StructType.fromDDL(_ANSWERS))
+        collated = _each_group(answers, "block", partial(_collate, value_type), StructType.fromDDL(_TOTALS))
+        return Totals(settled(collated))
 
     def annotate(self, work: Callable[..., Sequence], ddl: str, given: Sequence[Totals]) -> DataFrame:
         """Each document's `row`, followed by the columns of `work(documents, *given)`.
@@ -125,27 +136,31 @@ def _open_block(work: Callable[..., Sequence], n_given: int, parts: pa.Table | p
     return work(parts["block"][0].as_py(), opened[0], *totals)
 
 
-def _ask(tally: Tally, buckets: int, block: int, docs: pa.RecordBatch, *totals: np.ndarray) -> Sequence:
+def _ask(
+    tally: Tally, buckets: int, key_type: type, value_type: type, block: int, docs: pa.RecordBatch, *totals: np.ndarray
+) -> Sequence:
     keys, tallies = tally(docs, *totals)
     leading = keys if keys.ndim == 1 else keys[:, 0]
     owners = (((leading >> 32) * buckets) >> 32).view(np.int64)
     firsts = np.flatnonzero(np.diff(owners, prepend=-1))
     bounds = np.append(firsts, len(keys))
-    return np.full(len(firsts), block), owners[firsts], packed(keys, bounds), packed(tallies.astype(np.int64), bounds)
+    sent = packed(keys.astype(key_type, copy=False), bounds), packed(tallies.astype(value_type, copy=False), bounds)
+    return np.full(len(firsts), block), owners[firsts], *sent
 
 
-def _answer(combine: Callable, questions: pa.Table) -> Sequence:
-    tallies, bounds = unpacked(questions["tallies"], np.int64)
-    asked, _ = unpacked(questions["keys"], np.uint64)
+def _answer(combine: Callable, key_type: type, value_type: type, questions: pa.Table) -> Sequence:
+    tallies, bounds = unpacked(questions["tallies"], value_type)
+    asked, _ = unpacked(questions["keys"], key_type)
     keys, places = distinct(asked if len(asked) == len(tallies) else asked.reshape(len(tallies), -1))
     totals = combine(places, tallies, len(keys))
     once = np.arange(len(questions)) == 0
     askers = questions["block"].to_numpy(), questions["bucket"].to_numpy()
-    return *askers, packed(totals[places], bounds), once * np.count_nonzero(totals), once * totals.sum()
+    summary = once * np.count_nonzero(totals), once * totals.sum(dtype=np.int64)
+    return *askers, packed(totals.astype(value_type, copy=False)[places], bounds), *summary
 
 
-def _collate(answers: pa.Table) -> Sequence:
-    totals, _ = unpacked(answers.sort_by("bucket")["totals"], np.int64)
+def _collate(value_type: type, answers: pa.Table) -> Sequence:
+    totals, _ = unpacked(answers.sort_by("bucket")["totals"], value_type)
     sums = ([answers[name].to_numpy().sum()] for name in ("keys_seen", "mass"))
     return [answers["block"][0].as_py()], [_frozen(pa.record_batch({"total": totals}))], *sums
 

@@ -26,8 +26,8 @@ WINDOW = 20
 
 _RESULTS = "n_words bigint, n_removed bigint, removed_spans array<struct<start: bigint, end: bigint>>"
 _LAST_ID = 2**63 - 1
-# A probe's tally counts its occurrences below this value, and its indexed blocks in multiples of it.
-_INDEXED = 2**32
+# A run is a hit if it both recurs and is an indexed block somewhere.
+_RECURS, _INDEXED = 1, 2
 
 
 def remove_repeats(
@@ -50,7 +50,8 @@ def remove_repeats(
     rows = docs.select(carried(docs, [text, *results]), order.alias("id"), text_column(text).alias("text"))
 
     corpus, anchors = Corpus.of(rows, block_bytes), _Anchors(window)
-    probed = corpus.totals(anchors.probe)
+    # A false hit only adds windows to compare, so the probes make do with short keys.
+    probed = corpus.totals(anchors.probe, _merge_probes, key_type=np.uint32, value_type=np.uint8)
     first_ids = corpus.totals(anchors.extend, smallest, [probed])
     cut = corpus.annotate(anchors.cut, f"text string, {_RESULTS}", [probed, first_ids])
     return cut.select("row.*", F.col("text").alias(text), *results)
@@ -70,7 +71,7 @@ class _Anchors:
         """Each distinct run of a block's length: whether it is an indexed block, and whether it recurs."""
         words = Words.of(docs["text"])
         starts, keys, places = self._runs(words, words.hashes())
-        tallies = np.minimum(np.bincount(places, minlength=len(keys)), 2)
+        tallies = _RECURS * (np.bincount(places, minlength=len(keys)) > 1)
         tallies[places[(starts - words.first[words.rows[starts]]) % self.block == 0]] |= _INDEXED
         return keys, tallies
 
@@ -105,12 +106,19 @@ class _Anchors:
         hashes = words.hashes()
         runs, _, places = self._runs(words, hashes)
         hits = np.zeros(len(hashes), bool)
-        hits[runs] = ((probed >= _INDEXED) & (probed % _INDEXED > 1))[places]
+        hits[runs] = (probed == _RECURS | _INDEXED)[places]
         hits_before, starts = offsets(hits), words.window_starts(self.window)
         starts = starts[hits_before[starts + self.block] > hits_before[starts]]
         return starts, *distinct(np.column_stack([hash_sequences(hashes, starts, self.window, base) for base in BASES]))
 
 
+def _merge_probes(places: np.ndarray, flags: np.ndarray, count: int) -> np.ndarray:
+    merged = _RECURS * (np.bincount(places, minlength=count) > 1)
+    for flag in (_RECURS, _INDEXED):
+        merged[places[flags & flag > 0]] |= flag
+    return merged
+
+
 def _without(words: Words, begins: np.ndarray, ends: np.ndarray) -> pa.Array:
     """The texts without the given ranges of words."""
     rows, closing_spaces = words.rows[begins], words.bounds[1:] - 1
