@@ -67,21 +67,21 @@ def count_copies(frame: DataFrame) -> DataFrame:
 def expand_copies(counted: DataFrame, block: int = COPIES_PER_BLOCK) -> DataFrame:
     """Undo `count_copies`, telling the copies apart by a `copy_no` from 1.
 
-    A row with very many copies is first cut into blocks, which different tasks then expand.
+    Only a row with more than a block of copies is shuffled: its blocks go to different tasks.
     """
-    columns = [name for name in counted.columns if name != "copies"]
-    blocks = derive(counted, _first=f"explode(sequence(1L, copies, {block}L))")
-    spread = blocks.repartition(F.expr(f"xxhash64({names(columns)}, _first)"))
-    return project(spread, *columns, copy_no=f"explode(sequence(_first, least(_first + {block - 1}, copies)))")
+    many = _in_blocks(counted.where(f"copies > {block}"), block)
+    dealt_out = many.repartition(F.expr(f"xxhash64({names(many.columns)})"))
+    return _expanded(_in_blocks(counted.where(f"copies <= {block}"), block).union(dealt_out), block)
 
 
 def number_rows(frame: DataFrame) -> DataFrame:
     """Add a gap-free `row_id` from 0, ascending in the frame's columns, and a `copy_no` among equal rows.
 
-    The numbers depend on the rows alone, not on how they are stored or read.
+    The numbers depend on the rows alone, not on how they are stored or read. The rows are shuffled
+    twice: to count their copies, and into ranges, where the copies are made again.
     """
-    order = [*map(quoted, frame.columns), "copy_no"]
-    ordered = expand_copies(count_copies(frame)).repartitionByRange(*order).sortWithinPartitions(*order)
+    order, blocks = [*map(quoted, frame.columns), "_first"], _in_blocks(count_copies(frame), COPIES_PER_BLOCK)
+    ordered = _expanded(blocks.repartitionByRange(*order).sortWithinPartitions(*order), COPIES_PER_BLOCK)
     place = f"monotonically_increasing_id() & {2**_PLACE_BITS - 1}"
     placed = checkpointed(derive(ordered, _range="spark_partition_id()", _place=place))
 
@@ -90,3 +90,12 @@ def number_rows(frame: DataFrame) -> DataFrame:
     one_row_per_partition = local_table(frame.sparkSession, "_range int, _start bigint", starts)
     joined = placed.join(F.broadcast(one_row_per_partition), "_range")
     return project(joined, *frame.columns, "copy_no", row_id="_start + _place")
+
+
+def _in_blocks(counted: DataFrame, block: int) -> DataFrame:
+    return derive(counted, _first=f"explode(sequence(1L, copies, {block}L))")
+
+
+def _expanded(blocks: DataFrame, block: int) -> DataFrame:
+    numbered = derive(blocks, copy_no=f"explode(sequence(_first, least(_first + {block - 1}, copies)))")
+    return numbered.drop("copies", "_first")

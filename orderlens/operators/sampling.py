@@ -7,11 +7,13 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderlens.errors import DataError
 from orderlens.functions.sql import is_in, literal, look_up, names, quoted
 from orderlens.operators.frames import as_is, derive, melt, project, summarise
 from orderlens.operators.ordering import count_copies, expand_copies
+from orderlens.operators.versions import one_per_key
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -33,14 +35,17 @@ def uniform_sample(frame: DataFrame, size: int, rows: int | None = None, seed: i
 
     Every row draws a ticket and the lowest tickets win. The frame's number of `rows`, counted
     unless it is given, tells how low a ticket must be to stand a chance, so few reach the last sort.
+    Only a hash of each row is shuffled. The winners, at most `size`, are then fetched by a second scan.
     """
     rows = frame.count() if rows is None else rows
     # Twelve standard deviations of slack: the chance that too few tickets pass is below 1e-30.
     cutoff = literal((size + 12 * math.sqrt(size) + 150) / max(rows, 1))
-    columns = names(frame.columns)
-    hopefuls = count_copies(frame).where(f"copies > 1 OR {uniform(seed, columns, '1L')} < {cutoff}")
-    tickets = derive(expand_copies(hopefuls), ticket=uniform(seed, columns, "copy_no")).where(f"ticket < {cutoff}")
-    return tickets.orderBy("ticket", *map(quoted, frame.columns)).limit(size).drop("copy_no", "ticket")
+    hashed = derive(frame, _hash=f"xxhash64({names(frame.columns)})")
+    hopefuls = count_copies(project(hashed, "_hash")).where(f"copies > 1 OR {uniform(seed, '_hash', '1L')} < {cutoff}")
+    tickets = derive(expand_copies(hopefuls), ticket=uniform(seed, "_hash", "copy_no")).where(f"ticket < {cutoff}")
+    wins = summarise(tickets.orderBy("ticket", "_hash").limit(size), ["_hash"], _wins="count(*)")
+    winners = one_per_key(hashed.join(F.broadcast(wins), "_hash"), "_hash")
+    return project(derive(winners, _win="explode(sequence(1L, _wins))"), *frame.columns)
 
 
 def split_name(is_test: str = "is_test") -> str:
