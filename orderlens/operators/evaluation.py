@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 
 from orderlens.functions.numeric import ratio_or_zero
 from orderlens.functions.sql import literal, quoted, stack
-from orderlens.operators.frames import derive, for_sketching, project, summarise
+from orderlens.operators.frames import derive, project, summarise
 from orderlens.operators.ordering import into_ranges, running_totals
+from orderlens.operators.quantiles import sketched_quantiles
 
 DEFAULT_THRESHOLD = 0.5
 WANTED_RECALL = 0.5
@@ -24,7 +25,6 @@ RATIOS = {
 }
 
 _SKETCH_POINTS = 500
-_SKETCH_ACCURACY = 2000
 
 
 def as_counts(scored: DataFrame) -> DataFrame:
@@ -111,19 +111,19 @@ def choose_thresholds(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def estimated_auc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """ROC-AUC from one aggregation, with no sort: each class is reduced to evenly spaced quantiles.
+    """ROC-AUC from one pass, with no sort: each class is reduced to evenly spaced quantiles.
 
-    Each set of quantiles follows its class's distribution within 0.0015, so the area is within
-    0.003 of the exact one however the scores are bunched or tied.
+    Each set of quantiles follows its class's distribution within 0.00175, so the area is within
+    0.0035 of the exact one however the scores are bunched or tied.
     """
-    shares = literal([(point + 0.5) / _SKETCH_POINTS for point in range(_SKETCH_POINTS)])
+    shares = [(point + 0.5) / _SKETCH_POINTS for point in range(_SKETCH_POINTS)]
     sketches = summarise(
-        for_sketching(scored),
+        sketched_quantiles(scored, [*keys, "actual"], "score", shares),
         keys,
-        n="count(*)",
-        positives="count_if(actual = 1)",
-        hits=f"percentile_approx(IF(actual = 1, score, NULL), {shares}, {_SKETCH_ACCURACY})",
-        others=f"percentile_approx(IF(actual = 0, score, NULL), {shares}, {_SKETCH_ACCURACY})",
+        n="sum(n)",
+        positives="sum(IF(actual = 1, n, 0))",
+        hits="max(IF(actual = 1, quantiles, NULL))",
+        others="max(IF(actual = 0, quantiles, NULL))",
     )
 
     def rank_sum(tie_order: int) -> str:

@@ -9,7 +9,7 @@ from orderlens.functions.numeric import mean, sample_kurtosis, sample_skewness,
 from orderlens.functions.sql import literal, quoted, stack
 from orderlens.operators.frames import (
     derive,
-    for_sketching,
+    local_table,
     name_series,
     per_column,
     project,
@@ -17,7 +17,7 @@ from orderlens.operators.frames import (
     summarise,
     union_all,
 )
-from orderlens.operators.quantiles import QUARTILES, column_quantiles
+from orderlens.operators.quantiles import QUARTILES, column_quantiles, sketched_quantiles
 
 FENCE_WIDTH = 1.5
 FENCE_SLACK = 1e-9
@@ -31,6 +31,7 @@ _TYPE_CLASSES = {
 _COLUMNS_PER_SCAN = 10
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
+_SKETCH_SHARDS = 1024
 
 
 def type_class(kind: str) -> str:
@@ -77,16 +78,24 @@ def distinct_counts(frame: DataFrame) -> DataFrame:
 
 
 def distinct_estimates(frame: DataFrame) -> DataFrame:
-    """Each column's `filled_rows` and a HyperLogLog `distinct_estimate`, in one pass of fixed memory."""
+    """Each column's `filled_rows` and a HyperLogLog `distinct_estimate`, in one pass of fixed memory.
+
+    Sketches are merged first by shard of tasks and then by column, so no task merges those of all others.
+    """
 
     def figures(column: str) -> dict[str, str]:
         sketch = f"hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), {_SKETCH_BITS})"
-        return {
-            "filled_rows": f"count({column})",
-            "distinct_estimate": f"least(hll_sketch_estimate({sketch}), count({column}))",
-        }
-
-    return per_column(for_sketching(frame), {name: figures(quoted(name)) for name in frame.columns})
+        return {"filled": f"count({column})", "sketch": sketch}
+
+    sharded = derive(frame, _shard=f"spark_partition_id() % {_SKETCH_SHARDS}")
+    shards = per_column(sharded, {name: figures(quoted(name)) for name in frame.columns}, ["_shard"])
+    unfilled = local_table(frame.sparkSession, "column_name string, filled bigint", [(n, 0) for n in frame.columns])
+    return summarise(
+        union_all([shards, unfilled]),
+        ["column_name"],
+        filled_rows="sum(filled)",
+        distinct_estimate="least(hll_sketch_estimate(hll_union_agg(sketch, TRUE)), sum(filled))",
+    )
 
 
 def constant_columns(frame: DataFrame) -> DataFrame:
@@ -153,24 +162,12 @@ def fences(q1: str, q3: str) -> tuple[str, str]:
     return f"({q1} - {reach})", f"({q3} + {reach})"
 
 
-def estimated_percentiles(
-    frame: DataFrame, columns: Sequence[str], group: str, percents: Sequence[int], accuracy: int = 2000
-) -> DataFrame:
-    """Sketched percentiles of each column by group and, under a null group, overall.
-
-    An estimate's rank is off by at most `n / accuracy`.
-    """
+def estimated_percentiles(frame: DataFrame, columns: Sequence[str], group: str, percents: Sequence[int]) -> DataFrame:
+    """Sketched percentiles of each column by group and, under a null group, overall."""
     both_levels = project(frame, *columns, **{group: f"explode(array({quoted(group)}, NULL))"})
-    shares = literal([percent / 100 for percent in percents])
-    sketches = {
-        name: {
-            "n": f"count({quoted(name)})",
-            "estimates": f"percentile_approx(double({quoted(name)}), {shares}, {accuracy})",
-        }
-        for name in columns
-    }
-    sketched = per_column(for_sketching(both_levels), sketches, [group]).where("n > 0")
-    listed = derive(sketched, place=f"explode(sequence(0, {len(percents) - 1}))")
+    values = stack_series(both_levels, ["value"], [[f"double({quoted(name)})"] for name in columns], keep=[group])
+    sketched = sketched_quantiles(values, ["series", group], "value", [percent / 100 for percent in percents])
+    listed = derive(name_series(sketched, column_name=columns), place=f"explode(sequence(0, {len(percents) - 1}))")
     return project(
-        listed, "column_name", group, percent=f"{literal(percents)}[place]", n="n", estimate="estimates[place]"
+        listed, "column_name", group, percent=f"{literal(percents)}[place]", n="n", estimate="quantiles[place]"
     )

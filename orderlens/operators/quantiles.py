@@ -22,6 +22,9 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 _BINS_PER_DOUBLING = 32
 _BINS_PER_ZOOM = 4096
 _SMALLEST_EXPONENT = -1075
+_SKETCH_SHARDS = 256
+_SKETCH_ACCURACY = 4000
+_SKETCH_POINTS = 1000
 
 
 class _Bin(NamedTuple):
@@ -109,6 +112,21 @@ def quantile_grid(counts: DataFrame, keys: Sequence[str], steps: int) -> DataFra
     return project(found, *keys, "step", quantile=_between("quantile", "place"))
 
 
+def sketched_quantiles(frame: DataFrame, keys: Sequence[str], value: str, probabilities: Sequence[float]) -> DataFrame:
+    """Each group's `n` values and their `quantiles`, without a sort. A rank is off by at most `0.00075 n`.
+
+    Sketches are merged in two levels, so no task merges those of all others. Each shard of tasks
+    is boiled down to evenly spaced points, and the points of all shards are weighted and ranked.
+    """
+    evenly_spaced = literal([(point + 0.5) / _SKETCH_POINTS for point in range(_SKETCH_POINTS)])
+    values = project(frame, *keys, value=f"double({quoted(value)})", _shard=f"spark_partition_id() % {_SKETCH_SHARDS}")
+    sketch = f"percentile_approx(value, {evenly_spaced}, {_SKETCH_ACCURACY})"
+    shards = summarise(values, [*keys, "_shard"], weight="count(value)", points=sketch)
+    points = project(shards, *keys, "weight", point="explode(points)")
+    quantiles = f"percentile(point, {literal(probabilities)}, weight)"
+    return summarise(points, keys, n=f"sum(weight) DIV {_SKETCH_POINTS}", quantiles=quantiles)
+
+
 def _neighbours(name: str, position: str) -> dict[str, str]:
     return {
         f"{name}_below": f"min(IF(lines_through > floor({position}), value, NULL))",
