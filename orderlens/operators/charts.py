@@ -10,6 +10,7 @@ from orderlens.operators.frames import derive, local_table, melt, per_column, pr
 from orderlens.operators.joins import attach
 from orderlens.operators.profile import FENCE_SLACK, fences
 from orderlens.operators.quantiles import QUARTILES, group_quantiles
+from orderlens.sources.workspace import checkpointed
 
 # Values closer than 1/64 of a bandwidth are merged into their mean, which changes a kernel by less
 # than 0.25%. Beyond nine bandwidths a kernel is below 3e-18 of its peak.
@@ -42,7 +43,7 @@ def histograms(frame: DataFrame, values: Mapping[str, str], bins: int) -> DataFr
 
 def box_statistics(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's quartiles, whiskers and outlier counts, from its `value_counts`."""
-    quartiles = project(group_quantiles(counts, keys, QUARTILES), *keys, *QUARTILES)
+    quartiles = checkpointed(project(group_quantiles(counts, keys, QUARTILES), *keys, *QUARTILES))
     lower, upper = fences("q1", "q3")
     placed = derive(
         attach(counts, quartiles, keys, spread_by="value"),
@@ -83,7 +84,8 @@ def density_curves(
     margin = f"{literal(overhang)} * bandwidth"
     grid = {"start": f"low - {margin}", "step": f"(high - low + 2 * {margin}) / {points - 1}"}
     curve = ["lines", "bandwidth", *grid]
-    placed = attach(values, project(spreads, *keys, "lines", "bandwidth", **grid), keys, spread_by="value")
+    grids = checkpointed(project(spreads, *keys, "lines", "bandwidth", **grid))
+    placed = attach(values, grids, keys, spread_by="value")
 
     constants = {name: f"min({name})" for name in curve}
     in_cells = derive(placed, cell=f"floor((value - start) / bandwidth * {_CELLS_PER_BANDWIDTH})")

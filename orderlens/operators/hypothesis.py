@@ -23,6 +23,7 @@ from orderlens.operators.frames import as_is, derive, melt, name_series, project
 from orderlens.operators.joins import attach
 from orderlens.operators.ordering import into_ranges, running_totals
 from orderlens.operators.quantiles import group_quantiles, value_counts
+from orderlens.sources.workspace import checkpointed
 
 SMALLEST_SAFE_EXPECTED = 5
 
@@ -107,7 +108,7 @@ def one_way_anova(frame: DataFrame, columns: Sequence[str], measure: str) -> Dat
 def levene_test(frame: DataFrame, group: str, measure: str) -> DataFrame:
     """The median-centred (Brown-Forsythe) test of equal spread across the groups."""
     medians = group_quantiles(value_counts(frame, [group], measure), [group], {"median": 0.5})
-    middles = project(medians, group, "median_below", "median_above")
+    middles = checkpointed(project(medians, group, "median_below", "median_above"))
     value = quoted(measure)
     # Going by way of the two middle values keeps their own distances exactly equal.
     beyond_middle = f"greatest(median_below - {value}, {value} - median_above)"

@@ -12,6 +12,8 @@ from orderlens.session import shuffle_partitions
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+_SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+
 
 def attach(
     rows: DataFrame,
@@ -32,7 +34,16 @@ def attach(
     return salted_join(rows, lookup, keys, spread_by, how)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def skew_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """An inner join to a large lookup. Adaptive execution splits a hot key for free; where it is off, salt does."""
+    if all(rows.sparkSession.conf.get(setting) == "true" for setting in _SKEW_SETTINGS):
+        return rows.join(lookup, list(keys))
+    return salted_join(rows, lookup, keys, spread_by)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
     """An `inner` or `left` join that deals each key's rows out to all tasks, by a hash of `spread_by`.
 
     A key's lookup rows are repeated only for the salts that its rows really have, so rare keys cost
