@@ -26,4 +26,4 @@ class ValidationFailed(OrderLensError):
 
 
 class ConvergenceWarning(UserWarning):
-    """A fit ran out of iterations before it reached its optimum."""
+    """A fit has no single optimum, or ran out of iterations before it reached it."""

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from orderlens.errors import DataError, SchemaError
 from orderlens.functions.sql import is_in, literal, quoted
 from orderlens.functions.text import OTHER
-from orderlens.operators.frames import derive, name_series, project, stack_series, summarise
+from orderlens.operators.frames import as_is, derive, name_series, project, stack_series, summarise
+from orderlens.operators.joins import attach
+from orderlens.operators.ordering import into_ranges, running_totals
+from orderlens.sources.workspace import checkpointed
 
 TOP_LABELS = 10
-# A column with more labels than this must be grouped: each label becomes a column of its own.
-MAX_LABELS = 2000
 
 BY_FREQUENCY = "PARTITION BY column_name ORDER BY lines DESC, label"
 
@@ -75,24 +76,28 @@ def learn_vocabularies(
     whole: Sequence[str],
     grouped: Sequence[str] = (),
     top: int = TOP_LABELS,
-    max_labels: int = MAX_LABELS,
+    max_labels: int | None = None,
 ) -> list[Vocabulary]:
     """Vocabularies with all labels of the `whole` columns and the `top` labels of the `grouped` ones.
 
-    The columns must be free of nulls. At most `max_labels + 1` labels of a column are collected.
+    The columns must be free of nulls. Each label becomes a column or a coefficient, so all are
+    collected, unless the caller sets `max_labels` to refuse wider columns. Where a code per label
+    is enough, `with_label_codes` collects none.
     """
     columns = [*whole, *grouped]
     if not columns:
         return []
     # A column with one label counts all lines in the same pass.
     counts = label_counts(derive(frame, _any_line="''"), [*columns, "_any_line"])
-    is_needed = f"place <= {max(top, max_labels + 1)} AND (place <= {top} OR {is_in('column_name', whole)})"
-    leading = derive(counts, place=f"row_number() OVER ({BY_FREQUENCY})").where(is_needed)
+    leading = derive(counts, place=f"row_number() OVER ({BY_FREQUENCY})")
+    leading = leading.where(f"place <= {top} OR {is_in('column_name', whole)}")
+    if max_labels is not None:
+        leading = leading.where(f"place <= {max(top, max_labels + 1)}")
     ranked = {name: [] for name in [*columns, "_any_line"]}
     for row in sorted(leading.collect(), key=lambda row: row.place):
         ranked[row.column_name].append((row.label, row.lines))
 
-    if too_wide := [name for name in whole if len(ranked[name]) > max_labels]:
+    if too_wide := [name for name in whole if max_labels is not None and len(ranked[name]) > max_labels]:
         raise DataError(f"more than {max_labels} labels to encode in {', '.join(too_wide)}; group them first")
     vocabularies = [Vocabulary(name, False, dict(ranked[name])) for name in whole]
     all_lines = sum(lines for _, lines in ranked["_any_line"])
@@ -102,6 +107,25 @@ def learn_vocabularies(
     return vocabularies
 
 
+def with_label_codes(
+    frame: DataFrame, columns: Sequence[str], known: DataFrame, spread_by: str
+) -> tuple[DataFrame, dict[str, int]]:
+    """Replace labels by their place among those of the `known` rows, from 1 in code point order; others by 0.
+
+    The codes stay in a table that is joined to the rows, however many they are. Also returns each
+    column's number of codes.
+    """
+    labels = into_ranges(derive(label_counts(known, columns), one="1L"), ["column_name"], "label")
+    numbered = running_totals(labels, ["column_name"], "label", ["one"])
+    codes = checkpointed(project(numbered, "column_name", "label", code="int(one_through)"))
+    for name in columns:
+        own = project(codes.where(f"column_name = {literal(name)}"), _code="code", **{name: "label"})
+        coded = attach(frame, own, [name], spread_by, how="left")
+        frame = project(coded, **as_is(frame.columns) | {name: "coalesce(_code, 0)"})
+    sizes = dict(summarise(codes, ["column_name"], labels="count(*)").collect())
+    return frame, {name: sizes.get(name, 0) + 1 for name in columns}
+
+
 def indicator_names(vocabularies: Iterable[Vocabulary], beside: Iterable[str] = ()) -> list[str]:
     """The names of all indicators in order. Fails if one repeats another or a column `beside` them."""
     indicators = [vocabulary.indicator_name(label) for vocabulary in vocabularies for label in vocabulary.labels]

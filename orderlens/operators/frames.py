@@ -11,8 +11,6 @@ from pyspark.sql.types import StructType
 
 from orderlens.functions.sql import literal, quoted, stack
 
-MAX_SKETCHES = 8192
-
 
 def project(frame: DataFrame, /, *columns: str, **expressions: str) -> DataFrame:
     """The named columns, followed by named expressions."""
@@ -70,17 +68,6 @@ def by_position(frame: DataFrame) -> DataFrame:
     return frame.toDF(*(f"column_{place}" for place in range(len(frame.columns))))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """A scan with a partition for every core, ahead of costly work per row. Only a small input is shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
-
-
-def for_sketching(frame: DataFrame) -> DataFrame:
-    """The frame in a bounded number of partitions, as one task has to merge the sketches of them all."""
-    return frame.coalesce(MAX_SKETCHES)
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name. A column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderlens.functions.sql import names, quoted
 from orderlens.operators.frames import derive, per_column, project, summarise
@@ -22,15 +21,6 @@ def newest(frame: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     return winners.selectExpr(quoted(key), "winner.*")
 
 
-def improvements(arriving: DataFrame, held: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
-    """Each key's newest arriving row, unless a version that is at least as new is already held."""
-    candidates = newest(arriving, key, version)
-    rivals = project(held, _key=quoted(key), _version=f"struct({names(version)})")
-    concerned = rivals.join(project(arriving, _key=quoted(key)).distinct(), "_key", "left_semi")
-    beaten = F.expr(f"{quoted(key)} = _key AND struct({names(version)}) <= _version")
-    return candidates.join(concerned, beaten, "left_anti")
-
-
 def compare_versions(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """For each numeric column, how two tables with one row per key agree on the keys that they share."""
     values = f"struct({names(columns)})"

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens import schema
-from orderlens.operators.frames import project
+from orderlens.operators.frames import derive, project
+from orderlens.operators.joins import attach
 from orderlens.operators.ordering import number_rows
-from orderlens.operators.versions import compare_versions, improvements, newest, one_per_key
+from orderlens.operators.versions import compare_versions, newest, one_per_key
 from orderlens.schema import CHANGE_VERSION, LINE_KEY, ORDER_LINES, PRESERVED_MEASURES, PROFIT, SALES
 from orderlens.session import concurrently
-from orderlens.sources.batches import BatchTable
+from orderlens.sources.batches import BatchTable, BucketedTable, by_key_range
 from orderlens.sources.files import child, require_apart
 from orderlens.sources.replay import arrival_batches
 from orderlens.sources.tables import read_raw, read_stored, read_table, table_path
@@ -18,14 +19,15 @@ from orderlens.sources.workspace import fresh_folder
 class CurrentLines:
     """A stored table with the current version of every line.
 
-    The extract is written once and never rewritten. A merge appends only the changes that beat the
-    stored version of their line, so it costs as much as the batch and not as the table; reading
-    lays those changes over the extract. Merging a batch again, or out of order, changes nothing.
+    The extract is written once and never rewritten. Beside it lies the winning change of each
+    changed line, in buckets by key, and a merge rewrites only the buckets that its batch touches.
+    Merging a batch again, or out of order, changes nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        changes = schema.ddl(schema.TABLES["order_line_changes"])
         self._extract = BatchTable(spark, child(folder, "extract"), schema.ddl(ORDER_LINES))
-        self._changes = BatchTable(spark, child(folder, "changes"), schema.ddl(schema.TABLES["order_line_changes"]))
+        self._winners = BucketedTable(spark, child(folder, "winners"), changes, by_key_range(LINE_KEY))
 
     def start_from(self, extract: DataFrame) -> None:
         """Store one row per line of the extract, unless an earlier run has done so."""
@@ -33,18 +35,22 @@ class CurrentLines:
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of changes. Readers see all of it or none."""
-        winners = improvements(changes, self._changes.read(), LINE_KEY, CHANGE_VERSION)
-        self._changes.write(self._changes.next_id(), winners)
+        held = self._winners.read(touched_by=changes)
+        rivals = held.union(project(changes, *held.columns))
+        self._winners.write(self._winners.next_id(), newest(rivals, LINE_KEY, CHANGE_VERSION))
 
     def read(self) -> DataFrame:
-        """Every line's current row, with its `origin` (`kept`, `updated` or `inserted`) and winning `change_id`."""
-        winners = newest(self._changes.read(), LINE_KEY, CHANGE_VERSION).alias("new")
-        extract = self._extract.read().selectExpr("*", "TRUE AS in_extract").alias("old")
-        values = {name: f"IF(change_id IS NULL, old.{name}, new.{name})" for name in ORDER_LINES if name != LINE_KEY}
-        origin = "CASE WHEN change_id IS NULL THEN 'kept' WHEN in_extract THEN 'updated' ELSE 'inserted' END"
-        return project(
-            extract.join(winners, LINE_KEY, "full"), LINE_KEY, origin=origin, change_id="change_id", **values
-        )
+        """Every line's current row, with its `origin` (`kept`, `updated` or `inserted`) and winning `change_id`.
+
+        The extract's rows stay where they are while the changed keys are few enough to be broadcast.
+        """
+        extract, winners = self._extract.read(), self._winners.read()
+        marked = attach(extract, project(winners, LINE_KEY, "change_id"), [LINE_KEY], spread_by=LINE_KEY, how="left")
+        kept = derive(marked.where("change_id IS NULL"), origin="'kept'")
+        replaced = project(marked.where("change_id IS NOT NULL"), LINE_KEY, origin="'updated'")
+        changed = winners.join(replaced, LINE_KEY, "left").fillna({"origin": "inserted"})
+        columns = list(dict.fromkeys([LINE_KEY, "origin", "change_id", *ORDER_LINES]))
+        return project(kept, *columns).union(project(changed, *columns))
 
 
 def run_upsert(spark: SparkSession, raw_path: str, changes_path: str, output_path: str) -> DataFrame:

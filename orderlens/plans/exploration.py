@@ -29,7 +29,7 @@ from orderlens.operators.sampling import uniform_sample
 from orderlens.plans.lines import analysis_lines, stage_cleaned, tidy
 from orderlens.schema import DISCOUNT_RATE, LINE_KEY, PRICE, PROFIT, QUANTITY, SALES, TARGETS
 from orderlens.session import concurrently
-from orderlens.sources.tables import ResultFolder, read_stored, read_table
+from orderlens.sources.tables import ResultFolder, read_cleaned, read_table
 
 HISTOGRAM_BINS = 40
 SCATTER_POINTS = 8000
@@ -187,7 +187,7 @@ def findings(lines: DataFrame, rates: DataFrame, trend: DataFrame) -> DataFrame:
 def run_exploration(spark: SparkSession, cleaned_path: str, output_path: str) -> DataFrame:
     """Write the table behind every chart of the cleaned lines, and write and return the findings."""
     results = ResultFolder.apart_from(spark, output_path, cleaned_path)
-    lines = derive(read_stored(spark, cleaned_path, EDA_COLUMNS), order_time="CAST(order_date AS TIMESTAMP_NTZ)")
+    lines = derive(read_cleaned(spark, cleaned_path, EDA_COLUMNS), order_time="CAST(order_date AS TIMESTAMP_NTZ)")
     tables = {
         "box_plots": box_plots,
         "violins": violins,

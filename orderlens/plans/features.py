@@ -1,6 +1,6 @@
 """What each model may look at, and its lines encoded and split into train and test."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -12,13 +12,13 @@ from orderlens import schema
 from orderlens.errors import DataError, LeakageError
 from orderlens.operators.design import Category, Design, Number
 from orderlens.operators.encoding import learn_vocabularies
-from orderlens.operators.frames import local_table, project
+from orderlens.operators.frames import derive, local_table, project
 from orderlens.operators.moments import Moments, batch_column, collect_moments
 from orderlens.operators.ordering import count_copies
 from orderlens.operators.quantiles import column_medians
 from orderlens.operators.sampling import Split, learn_splits, split_name
 from orderlens.plans.lines import tidy
-from orderlens.schema import DISCOUNT_RATE, LINE_KEY, PRICE, PROFIT, QUANTITY, SALES, TARGETS
+from orderlens.schema import DISCOUNT_RATE, LINE_KEY, PRICE, PROFIT, QUANTITY, ROW_ID, SALES, TARGETS
 from orderlens.session import concurrently
 from orderlens.sources.tables import read_table
 
@@ -68,6 +68,15 @@ class ModelSpec:
             raise DataError(f"there are no labels in {', '.join(empty)}")
         return [Category.against_commonest(vocabulary) for vocabulary in vocabularies]
 
+    def learn_encoder(self, lines: DataFrame) -> Design:
+        """The labels of the categorical features, and the medians that fill the numbers."""
+        categories, medians = concurrently(
+            lines.sparkSession,
+            lambda: self.learn_categories(lines),
+            lambda: column_medians(lines, [name for name in self.numbers if name in schema.OPTIONAL_MEASURES]),
+        )
+        return Design([Number(name, medians.get(name)) for name in self.numbers], categories)
+
 
 LOSS_MODEL = ModelSpec(
     name="profit_loss",
@@ -90,33 +99,38 @@ LATE_MODEL = ModelSpec(
 class ModelData:
     """A model's lines in compact form: key, `actual` class, responses, features, `is_test` and `part`.
 
-    Fills and labels are learned from all lines. Means, deviations and the choice of indicators
-    come from the train lines only, in one pass on first use.
+    Means, deviations and the choice of indicators come from the train lines only, in one pass on first use.
     """
 
     spec: ModelSpec
-    split: Split
+    split: Split | None
     encoder: Design
     rows: DataFrame
 
     @classmethod
-    def prepare(cls, lines: DataFrame, spec: ModelSpec) -> "ModelData":
-        """From lines whose labels are filled; null numbers take their column's median."""
-        (split,), categories, medians = concurrently(
-            lines.sparkSession,
-            lambda: learn_splits(lines, LINE_KEY, [spec.target]),
-            lambda: spec.learn_categories(lines),
-            lambda: column_medians(lines, [name for name in spec.numbers if name in schema.OPTIONAL_MEASURES]),
+    def prepare(cls, lines: DataFrame, spec: ModelSpec, carry: Sequence[str] = ()) -> "ModelData":
+        """A random split of lines whose labels are filled. Fills and labels are learned from all lines."""
+        (split,), encoder = concurrently(
+            lines.sparkSession, lambda: learn_splits(lines, LINE_KEY, [spec.target]), lambda: spec.learn_encoder(lines)
         )
-        encoder = Design([Number(name, medians.get(name)) for name in spec.numbers], categories)
-        compact = {"actual": spec.target, **encoder.encoding()}
-        rows = project(split.assign(lines), LINE_KEY, "is_test", "part", *spec.responses, **compact)
-        return cls(spec, split, encoder, rows)
+        return cls(spec, split, encoder, _compact(split.assign(lines), spec, encoder, carry))
+
+    @classmethod
+    def held_apart(cls, lines: DataFrame, spec: ModelSpec, is_test: str) -> "ModelData":
+        """A split by a condition, in which even fills and labels are learned from the train lines alone."""
+        sided = derive(lines, is_test=is_test, part="0")
+        encoder = spec.learn_encoder(sided.where("NOT is_test"))
+        return cls(spec, None, encoder, _compact(sided, spec, encoder))
 
     @classmethod
     def from_extract(cls, spark: SparkSession, data_dir: str, spec: ModelSpec) -> "ModelData":
         return cls.prepare(tidy(read_table(spark, data_dir), spec.columns), spec)
 
+    @property
+    def keys(self) -> list[str]:
+        """The columns that name a row in a table of predictions."""
+        return _keys(self.rows)
+
     @property
     def lines(self) -> int:
         """The number of rows, which the label counts already tell."""
@@ -146,7 +160,8 @@ class ModelData:
             variables = np.column_stack([terms(batch)[:, 1:], *(batch_column(batch, name) for name in outcomes)])
             return variables[~batch_column(batch, "is_test")]
 
-        return collect_moments(self.rows.drop(LINE_KEY, "part"), train_matrix, [*self.encoder.feature_names, *outcomes])
+        rows = self.rows.drop(*self.keys, "part")
+        return collect_moments(rows, train_matrix, [*self.encoder.feature_names, *outcomes])
 
     @cached_property
     def design(self) -> Design:
@@ -201,3 +216,12 @@ def train_only_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ("z_price", "z_quantity", "z_discount_rate", "z_month", "z_weekday")
     scaled = {name: number.scaled() for name, number in zip(names, data.scaled_design.numbers, strict=True)}
     return project(data.rows, LINE_KEY, split=split_name(), **scaled)
+
+
+def _keys(lines: DataFrame) -> list[str]:
+    return [name for name in (ROW_ID, LINE_KEY) if name in lines.columns]
+
+
+def _compact(sided: DataFrame, spec: ModelSpec, encoder: Design, carry: Sequence[str] = ()) -> DataFrame:
+    features = {"actual": spec.target, **encoder.encoding()}
+    return project(sided, *_keys(sided), "is_test", "part", *carry, *spec.responses, **features)

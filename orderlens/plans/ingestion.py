@@ -1,5 +1,7 @@
 """Delivered CSV records become typed order lines; those that would stop cleaning are set aside."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens import schema
@@ -7,15 +9,17 @@ from orderlens.functions.csv_records import are_plain_decimals, are_plain_intege
 from orderlens.functions.dates import is_time, iso_text, parse_time
 from orderlens.functions.sql import literal
 from orderlens.functions.text import is_fractional
-from orderlens.operators.frames import as_is, derive, project, summarise, union_all
+from orderlens.operators.frames import as_is, derive, local_table, project, summarise, union_all
 from orderlens.operators.joins import attach
 from orderlens.operators.versions import one_per_key
 from orderlens.schema import DISCOUNT_RATE, LINE_KEY, ORDER_LINES, PROFIT, QUANTITY, SALES
-from orderlens.session import concurrently
 from orderlens.sources.csv_files import EXTRACT_ENCODING
+from orderlens.sources.files import holds, verbatim
 from orderlens.sources.tables import ResultFolder, read_stored, read_table, table_path
 from orderlens.sources.workspace import checkpointed, fresh_folder
 
+ACCEPTED_LINES = "records/kind=accepted"
+REJECTED_RECORDS = "records/kind=rejected"
 ORIGIN = ("record_id", "file_name", "line_no")
 MANDATORY = (LINE_KEY, "order_date", SALES, PROFIT, QUANTITY, "late_delivery_risk")
 
@@ -30,8 +34,8 @@ def is_sound_header() -> str:
     return f"line_no = 1 AND {split_record(_TEXT)} <=> {_HEADER}"
 
 
-def inspect_records(records: DataFrame) -> DataFrame:
-    """Add each record's `fields` as text, and its `content`: the first fault found, or `accepted`."""
+def first_fault() -> str:
+    """Expression over a record's `fields` in the declared order: the first fault found, or `accepted`."""
     integers = [_FIELDS[name] for name, kind in ORDER_LINES.items() if kind == "bigint"]
     decimals = [_FIELDS[name] for name, kind in ORDER_LINES.items() if kind == "double"]
     faults = {
@@ -43,25 +47,44 @@ def inspect_records(records: DataFrame) -> DataFrame:
         "sales": f"{number_in(_FIELDS[SALES])} < 0",
         "target": f"{number_in(_FIELDS['late_delivery_risk'])} NOT IN (0, 1)",
     }
-    first_fault = " ".join(f"WHEN {condition} THEN '{fault}'" for fault, condition in faults.items())
-    return derive(derive(records, fields=split_record(_TEXT)), content=f"CASE {first_fault} ELSE 'accepted' END")
+    cases = " ".join(f"WHEN {condition} THEN '{fault}'" for fault, condition in faults.items())
+    return f"CASE {cases} ELSE 'accepted' END"
 
 
-def classify_records(records: DataFrame) -> DataFrame:
-    """Each data record once with its `outcome`, and its `fields` if accepted or else its `payload`.
+def inspect_records(records: DataFrame) -> DataFrame:
+    """Add each record's `fields` as text, and its `content`: the first fault found, or `accepted`."""
+    return derive(derive(records, fields=split_record(_TEXT)), content=first_fault())
 
-    A file without a sound header is refused as a whole.
-    """
-    sound_files = project(records.where(is_sound_header()), "file_name", has_header="TRUE").distinct()
+
+def classify_records(records: DataFrame) -> DataFrame:
+    """Each data record once, with its `fields` and `outcome`. A file without a sound header is refused as a whole."""
+    files = summarise(records, ["file_name"], is_refused=f"NOT bool_or({is_sound_header()})")
     data = one_per_key(project(records.where("line_no > 1"), *ORIGIN, "payload"), "record_id")
-    inspected = inspect_records(attach(data, sound_files, ["file_name"], spread_by="record_id", how="left"))
-    return project(
-        derive(inspected, outcome="IF(has_header, content, 'header')"),
-        *ORIGIN,
+    marked = attach(data, checkpointed(files.where("is_refused")), ["file_name"], spread_by="record_id", how="left")
+    return project(inspect_records(marked), *ORIGIN, "payload", "fields", outcome="IF(is_refused, 'header', content)")
+
+
+def store_records(classified: DataFrame, origin: Sequence[str], results: ResultFolder) -> tuple[DataFrame, DataFrame]:
+    """Write the accepted lines, typed, and the rejected records with their bytes in one pass, and return both."""
+    sorted_out = project(
+        classified,
+        *origin,
         "outcome",
-        fields="IF(outcome = 'accepted', transform(fields, field -> IF(field = '', NULL, field)), NULL)",
+        kind="IF(outcome = 'accepted', 'accepted', 'rejected')",
         payload="IF(outcome = 'accepted', NULL, payload)",
+        fields="IF(outcome = 'accepted', transform(fields, field -> IF(field = '', NULL, field)), NULL)",
     )
+    typed = derive(sorted_out, **_TYPED).drop("fields")
+    results.write_partitioned("records", typed, "kind")
+    columns = typed.drop("kind").schema
+
+    def stored(name: str) -> DataFrame:
+        # A kind without records still gets its table, so that later jobs find one.
+        if not holds(results.spark, results.root, name):
+            results.write(name, local_table(results.spark, columns, []))
+        return results.spark.read.schema(columns).parquet(verbatim(results.path(name)))
+
+    return stored(ACCEPTED_LINES), stored(REJECTED_RECORDS)
 
 
 def audit_headers(records: DataFrame) -> DataFrame:
@@ -94,13 +117,8 @@ def run_ingestion(spark: SparkSession, records_path: str, output_path: str) -> D
     Returns both as one table without the bytes.
     """
     results = ResultFolder.apart_from(spark, output_path, records_path)
-    records = checkpointed(classify_records(read_stored(spark, records_path, [*ORIGIN, "payload"])))
-    typed = project(records.where("outcome = 'accepted'"), *ORIGIN, **_TYPED)
-    refused = records.where("outcome != 'accepted'").drop("fields")
-    accepted, rejected = concurrently(
-        spark, lambda: results.write("accepted_lines", typed), lambda: results.write("rejected_records", refused)
-    )
-    return union_all([rejected.drop("payload"), derive(accepted, outcome="'accepted'")])
+    records = classify_records(read_stored(spark, records_path, [*ORIGIN, "payload"]))
+    return union_all(store_records(records, ORIGIN, results)).drop("payload")
 
 
 def ingest_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

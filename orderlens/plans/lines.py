@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.errors import DataError
 from orderlens.functions.dates import iso_text, parse_time, weekday_name
 from orderlens.functions.numeric import checked_flag, checked_log1p, signed_log
 from orderlens.functions.sql import literal, quoted
@@ -16,7 +17,7 @@ from orderlens.operators.frames import as_is, derive, project
 from orderlens.operators.quantiles import column_medians
 from orderlens.schema import OPTIONAL_MEASURES, ORDER_LINES, PROFIT, QUANTITY, SALES
 from orderlens.sources.tables import ResultFolder, read_table
-from orderlens.sources.workspace import fresh_folder
+from orderlens.sources.workspace import fresh_folder, results_folder
 
 CLEANED_TABLE = "cleaned_lines"
 
@@ -67,15 +68,18 @@ def fill_numbers(lines: DataFrame, medians: Mapping[str, float | None]) -> DataF
     return project(lines, **columns) if medians else lines
 
 
-def cleaned_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The named columns as the cleaned table would hold them."""
-    medians = column_medians(raw, [name for name in OPTIONAL_MEASURES if name in columns])
-    return fill_numbers(tidy(raw, columns), medians)
+def require_medians(raw: DataFrame, medians: Mapping[str, float | None]) -> None:
+    """Fail if a measure is null on every line, as there is then nothing to fill it with."""
+    if (empty := [name for name, median in medians.items() if median is None]) and not raw.isEmpty():
+        raise DataError(f"no line has a value in {', '.join(empty)}")
 
 
 def analysis_lines(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    """The named cleaned columns of a data folder's order lines."""
-    return cleaned_columns(read_table(spark, data_dir), columns)
+    """The named columns of a data folder's order lines, as the cleaned table would hold them."""
+    raw = read_table(spark, data_dir)
+    medians = column_medians(raw, [name for name in OPTIONAL_MEASURES if name in columns])
+    require_medians(raw, medians)
+    return fill_numbers(tidy(raw, columns), medians)
 
 
 def stage_cleaned(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> tuple[str, str]:
@@ -85,6 +89,6 @@ def stage_cleaned(spark: SparkSession, data_dir: str, columns: Sequence[str]) ->
     return folder.path(CLEANED_TABLE), folder.path("results")
 
 
-def publish(name: str, frame: DataFrame) -> DataFrame:
-    """Store a query's result in the shared folder and return the stored table."""
-    return ResultFolder(frame.sparkSession, fresh_folder(frame.sparkSession, "result")).write(name, frame)
+def publish(name: str, frame: DataFrame, data_dir: str) -> DataFrame:
+    """Store a query's result in the shared folder, in place of its last one, and return the stored table."""
+    return ResultFolder(frame.sparkSession, results_folder(frame.sparkSession, "query", data_dir)).write(name, frame)

@@ -1,5 +1,6 @@
 """What a raw extract holds, and what cleaning would do to it."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,20 @@ from orderlens.operators.hypothesis import target_counts
 from orderlens.operators.moments import correlations
 from orderlens.operators.quantiles import column_medians
 from orderlens.plans.cleaning import SKEW_LIMIT, TEXT_COLUMNS, drop_listed
-from orderlens.plans.lines import cleaned_columns, publish, tidy
+from orderlens.plans.ingestion import ORIGIN, audit_headers
+from orderlens.plans.lines import fill_numbers, tidy
 from orderlens.schema import KEPT_COLUMNS, LINE_KEY, PRESERVED_MEASURES, PRICE, PROFIT, QUANTITY, SALES, TARGETS
 from orderlens.session import concurrently
-from orderlens.sources.tables import ResultFolder, open_raw, read_raw, read_table, require_columns, table_path
+from orderlens.sources.tables import (
+    ResultFolder,
+    open_raw,
+    read_raw,
+    read_stored,
+    read_table,
+    require_columns,
+    table_path,
+)
+from orderlens.sources.workspace import fresh_folder, results_folder
 
 HIGH_CORRELATION = 0.95
 SUSPECT_ACCURACY = 0.9
@@ -40,6 +51,21 @@ PROTECTED = ("scheduled_days", PROFIT, "late_delivery_risk", PRICE, QUANTITY, SA
 POST_ORDER_COLUMNS = ("order_status", "delivery_status", "days_for_shipping_real")
 LOGGED_AS = {SALES: "sales_log", PROFIT: "benefit_signed_log", QUANTITY: "quantity_log"}
 
+_PAIR = "left_column || '/' || right_column"
+# Each kind of finding: its report, the rows of it that are findings, and their subject and figure.
+FINDINGS = {
+    "fact": ("fact_checks", "verdict = 'DISCREPANCY'", "string(fact_id)", "actual"),
+    "header": ("header_audit", "NOT exact_match", "file_name", "records"),
+    "nulls": ("column_profile", "null_rows > 0", "column_name", "null_rows"),
+    "duplicate_rows": ("duplicate_rows", "duplicate_rows > 0", "scope", "duplicate_rows"),
+    "unequal_pair": ("identity_pairs", "NOT identical", _PAIR, "differing_rows"),
+    "duplicate_columns": ("identical_measures", "TRUE", _PAIR, "NULL"),
+    "collinear": ("collinear_measures", "TRUE", _PAIR, "r"),
+    "outliers": ("outliers", "outliers > 0", "column_name", "outliers"),
+    "padding": ("padded_labels", "TRUE", "column_name", "lines"),
+    "other_collision": ("encoding_coverage", "other_collision", "column_name", "NULL"),
+}
+
 _LABEL_COLUMNS = [name for name in KEPT_COLUMNS if schema.ORDER_LINES[name] == "string" and name != "order_date"]
 _NO_MEASURES = {LINE_KEY, *schema.LISTED_DROPS}
 _MEASURES = [name for name, kind in schema.ORDER_LINES.items() if kind != "string" and name not in _NO_MEASURES]
@@ -69,7 +95,8 @@ def dropped_columns(raw: DataFrame) -> DataFrame:
 
 def duplicates_by_scope(raw: DataFrame) -> DataFrame:
     """Duplicate rows as delivered, and once identifiers are gone and gaps are filled."""
-    cleaned = cleaned_columns(raw, ["order_time" if name == "order_date" else name for name in KEPT_COLUMNS])
+    kept = tidy(raw, ["order_time" if name == "order_date" else name for name in KEPT_COLUMNS])
+    cleaned = fill_numbers(kept, column_medians(raw, schema.OPTIONAL_MEASURES))
     scopes = {"raw": raw, "cleaned": cleaned.drop(LINE_KEY)}
     return union_all(duplicate_rows(rows).selectExpr(f"'{scope}' AS scope", "*") for scope, rows in scopes.items())
 
@@ -193,9 +220,24 @@ def check_facts(raw: DataFrame, facts: DataFrame) -> DataFrame:
     return derive(stated, verdict="IF(abs(actual - claimed) <= slack, 'PASS', 'DISCREPANCY')").drop("slack")
 
 
-def run_profiling(spark: SparkSession, raw_path: str, output_path: str) -> DataFrame:
-    """Write every report on a raw extract, and return the column profile."""
-    results = ResultFolder.apart_from(spark, output_path, raw_path)
+def list_findings(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The discrepancies and warnings in the reports at hand, one row per `kind` and `subject`."""
+    found = union_all(
+        project(reports[report].where(rows), kind=literal(kind), subject=subject, figure=f"double({figure})")
+        for kind, (report, rows, subject, figure) in FINDINGS.items()
+        if report in reports
+    )
+    return summarise(found, ["kind", "subject"], figure="sum(figure)")
+
+
+def run_profiling(
+    spark: SparkSession, raw_path: str, output_path: str, facts_path: str | None = None, records_path: str | None = None
+) -> DataFrame:
+    """Write every report on a raw extract, and write and return the list of findings, which stop nothing.
+
+    Stated facts and the headers of delivered records are checked too, if their locations are given.
+    """
+    results = ResultFolder.apart_from(spark, output_path, *filter(None, (raw_path, facts_path, records_path)))
     reports = {
         "column_profile": column_profile,
         "dropped_columns": dropped_columns,
@@ -211,9 +253,31 @@ def run_profiling(spark: SparkSession, raw_path: str, output_path: str) -> DataF
         "class_balance": class_balance,
         "late_giveaways": late_giveaways,
     }
+    if facts_path:
+        facts = read_stored(spark, facts_path, schema.TABLES["stated_facts"])
+        reports["fact_checks"] = partial(check_facts, facts=facts)
+    if records_path:
+        records = read_stored(spark, records_path, [*ORIGIN, "payload"])
+        reports["header_audit"] = lambda _: audit_headers(records)
     with open_raw(spark, raw_path) as raw:
         require_columns(raw, schema.ORDER_LINES)
-        return results.write_all({name: partial(report, raw) for name, report in reports.items()})["column_profile"]
+        stored = results.write_all({name: partial(report, raw) for name, report in reports.items()})
+    return results.write("findings", list_findings(stored))
+
+
+def run_column_drop(spark: SparkSession, raw_path: str, output_path: str, strict: bool = False) -> DataFrame:
+    """Write the lines without the listed columns, and write and return why each went and how much it held."""
+    results = ResultFolder.apart_from(spark, output_path, raw_path)
+    with open_raw(spark, raw_path) as raw:
+        trimmed, _ = drop_listed(raw, strict)
+        tables = {"trimmed_lines": lambda: trimmed, "dropped_columns": lambda: dropped_columns(raw)}
+        return results.write_all(tables)["dropped_columns"]
+
+
+def extract_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the extract, the stated facts and the delivered files' headers, and return all that was found."""
+    raw, facts, records = (table_path(data_dir, table) for table in ("order_lines", "stated_facts", "extract_records"))
+    return run_profiling(spark, raw, fresh_folder(spark, "audit"), facts, records)
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,12 +290,9 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.distinct_estimates(read_table(spark, data_dir))
 
 
-def column_drop_audit(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def column_drop_audit(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Store the lines without the listed columns, and report why each went and how much it held."""
-    raw = read_raw(spark, table_path(data_dir))
-    trimmed, _ = drop_listed(raw, strict)
-    publish("trimmed_lines", trimmed)
-    return dropped_columns(raw)
+    return run_column_drop(spark, table_path(data_dir), output_path or results_folder(spark, "column-drop", data_dir))
 
 
 def duplicate_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

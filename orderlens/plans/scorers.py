@@ -6,10 +6,10 @@ from orderlens.functions.numeric import ratio_or_zero
 from orderlens.functions.sql import is_in
 from orderlens.operators import evaluation
 from orderlens.operators.frames import derive, project, summarise, union_all
-from orderlens.operators.joins import attach
-from orderlens.plans.lines import analysis_lines
-from orderlens.schema import LINE_KEY, TARGETS
-from orderlens.sources.tables import read_table
+from orderlens.operators.joins import attach, skew_safe_join
+from orderlens.plans.lines import analysis_lines, tidy
+from orderlens.schema import LINE_KEY, TABLES, TARGETS
+from orderlens.sources.tables import ResultFolder, read_raw, read_stored, read_table
 from orderlens.sources.workspace import checkpointed
 
 SCORER = ("model_name", "target_name")
@@ -20,15 +20,15 @@ def label_scores(scores: DataFrame, lines: DataFrame) -> DataFrame:
     """Each usable score once, with its line's columns and the `actual` class of its target.
 
     Both sides lose their copies before the join. They are reduced on more than the join key, so
-    each enters the join by a plain shuffle, which Spark splits if one line has very many scores.
+    each enters the join by a plain shuffle, which can be split if one line has very many scores.
     """
     usable = scores.where(f"score IS NOT NULL AND {is_in('target_name', TARGETS)}").distinct()
-    return derive(usable.join(lines.distinct(), LINE_KEY), actual="IF(target_name = 'late', late, loss)")
+    joined = skew_safe_join(usable, lines.distinct(), [LINE_KEY], spread_by="score_id")
+    return derive(joined, actual="IF(target_name = 'late', late, loss)")
 
 
-def operating_points(scored: DataFrame) -> DataFrame:
+def operating_points(counts: DataFrame) -> DataFrame:
     """Each scorer's two thresholds, chosen on its train scores, and their confusion counts on its test scores."""
-    counts = evaluation.score_counts(scored.where("split_name IN ('train', 'test')"), SCORE_SET)
     chosen = checkpointed(evaluation.choose_thresholds(counts.where("split_name = 'train'"), SCORER))
     point = [*SCORER, "rule", "threshold"]
     tested = attach(counts.where("split_name = 'test'"), project(chosen, *point), SCORER, spread_by="score")
@@ -40,10 +40,29 @@ def operating_points(scored: DataFrame) -> DataFrame:
     )
 
 
+def threshold_metrics(counts: DataFrame) -> DataFrame:
+    """The confusion matrix and ratios at 0.5 of each set of scores."""
+    confusion = summarise(counts, SCORE_SET, **evaluation.confusion_sums())
+    return derive(confusion, **evaluation.RATIOS, baseline_accuracy=ratio_or_zero("tn + fp", "tn + fp + fn + tp"))
+
+
+def run_scorer_evaluation(spark: SparkSession, scores_path: str, raw_path: str, output_path: str) -> DataFrame:
+    """Write the metrics, curves and tuned thresholds of every scorer in a log, and return the ranking metrics."""
+    results = ResultFolder.apart_from(spark, output_path, scores_path, raw_path)
+    scores, raw = read_stored(spark, scores_path, TABLES["risk_scores"]), read_raw(spark, raw_path)
+    counts = evaluation.score_counts(label_scores(scores, tidy(raw, [LINE_KEY, *TARGETS])), SCORE_SET)
+    tables = {
+        "ranking_metrics": lambda: evaluation.ranking_metrics(counts, SCORE_SET),
+        "threshold_metrics": lambda: threshold_metrics(counts),
+        "curves": lambda: evaluation.curve_points(counts, SCORE_SET),
+        "operating_points": lambda: operating_points(counts),
+    }
+    return results.write_all(tables)["ranking_metrics"]
+
+
 def score_threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorer's confusion matrix and ratios at 0.5, beside the accuracy of never flagging anything."""
-    confusion = summarise(evaluation.as_counts(_scored(spark, data_dir)), SCORE_SET, **evaluation.confusion_sums())
-    return derive(confusion, **evaluation.RATIOS, baseline_accuracy=ratio_or_zero("tn + fp", "tn + fp + fn + tp"))
+    return threshold_metrics(evaluation.as_counts(_scored(spark, data_dir)))
 
 
 def score_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +79,7 @@ def score_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_threshold_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thresholds tuned on out-of-fold train scores, and what they do on the test scores."""
-    return operating_points(_scored(spark, data_dir))
+    return operating_points(evaluation.score_counts(_scored(spark, data_dir), SCORE_SET))
 
 
 def approx_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:

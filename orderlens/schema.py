@@ -1,6 +1,7 @@
 """The declared input tables, and the part that each order-line column plays in the analysis."""
 
 LINE_KEY = "order_item_id"
+ROW_ID = "row_id"
 PROFIT = "benefit_per_order"
 SALES = "sales_amount"
 QUANTITY = "order_item_quantity"
@@ -118,8 +119,8 @@ DROP_GROUPS = {
 }
 LISTED_DROPS = {column: group for group, columns in DROP_GROUPS.items() for column in columns}
 
-# Columns that are expected to restate another. Cleaning removes them once it has seen that they do.
-COPY_COLUMNS = ("sales_per_customer", "product_price")
+# Columns that restate another. Cleaning removes them, and logs it if they do not.
+COPY_COLUMNS = {"sales_per_customer": "order_item_total", "product_price": PRICE}
 
 KEPT_COLUMNS = tuple(name for name in ORDER_LINES if name not in LISTED_DROPS and name not in COPY_COLUMNS)
 
@@ -132,11 +133,31 @@ PRESERVED_MEASURES = (SALES, PROFIT, QUANTITY)
 # Categorical columns encoded with all their labels, and those first cut to their commonest labels.
 FULLY_ENCODED = ("shipping_mode", "market", "customer_segment", "payment_type", "department_name", "order_region")
 TOP_ENCODED = ("category_name", "order_state", "order_country")
+GROUPED = tuple(f"{name}_grouped" for name in TOP_ENCODED)
+
+# The cleaned table's columns other than the indicators.
+CLEANED_LINES = {
+    ROW_ID: "bigint",
+    **{name: "string" if name == "customer_zipcode" else ORDER_LINES[name] for name in KEPT_COLUMNS},
+    **dict.fromkeys(("order_year", "order_month", "order_weekday", *TARGETS), "bigint"),
+    **dict.fromkeys(("sales_log", "benefit_signed_log", "quantity_log"), "double"),
+    **dict.fromkeys(("order_weekday_name", *GROUPED), "string"),
+}
 
 # The days that each shipping mode promises.
 SCHEDULED_DAYS = {"Same Day": 0, "First Class": 1, "Second Class": 2, "Standard Class": 4}
 
 
+def indicator_group(column: str) -> str | None:
+    """The encoded column that a cleaned column is an indicator of, if any."""
+    return next((group for group in (*FULLY_ENCODED, *GROUPED) if column.startswith(f"{group}_")), None)
+
+
+def cleaned_type(column: str) -> str:
+    """The type of a cleaned column; text for a column that cleaning does not make."""
+    return CLEANED_LINES.get(column) or ("int" if indicator_group(column) else "string")
+
+
 def ddl(columns: dict[str, str]) -> str:
     """Column names and types as a schema string for Spark's readers."""
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())

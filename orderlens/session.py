@@ -1,11 +1,9 @@
 """Creating a Spark session and running independent steps on it side by side."""
 
-import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
-from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +23,7 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-_CASE_SETTING = "spark.sql.caseSensitive"
-_switching_case = threading.Lock()
-_earlier_case_settings: WeakKeyDictionary[SparkSession, list[str | None]] = WeakKeyDictionary()
+CASE_SETTING = "spark.sql.caseSensitive"
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -61,21 +57,13 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-@contextmanager
-def case_sensitive_names(spark: SparkSession) -> Iterator[None]:
-    """Tell column names apart by case, as indicators of labels like `Toys` and `TOYS` require.
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A copy of the session that tells column names apart by case, as indicators of `Toys` and `TOYS` require.
 
-    Blocks may nest or overlap in threads; the session gets its own setting back when the last ends.
+    The caller's own session is left as it is.
     """
-    with _switching_case:
-        earlier = _earlier_case_settings.setdefault(spark, [])
-        earlier.append(spark.conf.get(_CASE_SETTING, None))
-        spark.conf.set(_CASE_SETTING, "true")
-    try:
-        yield
-    finally:
-        with _switching_case:
-            if (setting := earlier.pop()) is None:
-                spark.conf.unset(_CASE_SETTING)
-            else:
-                spark.conf.set(_CASE_SETTING, setting)
+    if spark.conf.get(CASE_SETTING) == "true":
+        return spark
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set(CASE_SETTING, "true")
+    return copy

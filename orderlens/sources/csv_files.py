@@ -1,20 +1,28 @@
 """CSV at the edges of the system: Latin-1 extracts coming in, and UTF-8 tables going out."""
 
-import re
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orderlens import schema
 from orderlens.errors import SchemaError
-from orderlens.functions.sql import quoted
+from orderlens.functions.csv_records import split_record
+from orderlens.functions.sql import fail, literal, look_up
+from orderlens.operators.frames import derive, project, summarise
+from orderlens.operators.joins import attach
+from orderlens.schema import ORDER_LINES
+from orderlens.sources.csv_splitting import read_records
+from orderlens.sources.files import input_pattern
+from orderlens.sources.workspace import checkpointed
 
 EXTRACT_ENCODING = "ISO-8859-1"
 
 # Spreadsheet-style headers whose column name is not simply the header in snake case.
 HEADER_ALIASES = {
     "Type": "payment_type",
+    "Days for shipping (real)": "days_for_shipping_real",
     "Days for shipment (scheduled)": "scheduled_days",
     "order date (DateOrders)": "order_date",
     "Sales": "sales_amount",
@@ -25,36 +33,77 @@ HEADER_ALIASES = {
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 EXPORT_OPTIONS = {**_DIALECT, "encoding": "UTF-8", "lineSep": "\n", "emptyValue": '""'}
 # Spark reads quoted empty text as null unless null is spelled some other way. A bare empty field stays null.
-_UNUSED_NULL_SPELLING = "\0null\0"
+_IMPORT_OPTIONS = {**_DIALECT, "multiLine": True, "lineSep": "\n", "nullValue": "\0null\0"}
+_DECLARED = literal(list(ORDER_LINES))
 
 
-def column_for_header(header: str) -> str:
-    """The column that a header such as `Benefit per order` or `benefit_per_order` stands for."""
-    return HEADER_ALIASES.get(header) or re.sub(r"\W+", "_", header).strip("_").lower()
+@dataclass(frozen=True)
+class ExtractFiles:
+    """Latin-1 CSV files, each with a header of its own.
 
+    `headers` has a row per file: its `absent_columns` and `extra_columns`, and whether it
+    `repeats_a_name`. `records` has each further record's `text` with the same findings, and its
+    `fields` in the declared order: empty if absent, and null if the record does not fit its header.
+    """
+
+    headers: DataFrame
+    records: DataFrame
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str, aliases: Mapping[str, str] = HEADER_ALIASES) -> "ExtractFiles":
+        """A file, or all files below a folder. In a header, case and outer spaces do not count, and a space is `_`."""
+        spelled = "lower(replace(trim(name), ' ', '_'))"
+        other_names = {alias.lower().replace(" ", "_"): column for alias, column in aliases.items()}
+        records = read_records(spark, path, EXTRACT_ENCODING)
+        firsts = summarise(records, ["file_name"], header_no="min(line_no)", text="min_by(text, line_no)")
+        names = f"transform({split_record('text')}, name -> coalesce({look_up(spelled, other_names)}, {spelled}))"
+        headers = project(
+            derive(firsts, names=f"coalesce({names}, array())"),
+            "file_name",
+            "header_no",
+            width="size(names)",
+            places=f"transform({_DECLARED}, name -> int(array_position(names, name)) - 1)",
+            absent_columns=f"array_except({_DECLARED}, names)",
+            extra_columns=f"array_except(names, {_DECLARED})",
+            repeats_a_name="size(array_distinct(names)) < size(names)",
+        )
+        headers = checkpointed(headers)
+        data = attach(records, headers, ["file_name"], spread_by="line_no").where("line_no > header_no")
+        fields = "IF(size(given) = width, transform(places, place -> coalesce(get(given, place), '')), NULL)"
+        layout = ("header_no", "width", "places", "given")
+        return cls(headers.drop(*layout), derive(derive(data, given=split_record("text")), fields=fields).drop(*layout))
 
-def read_extract_files(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
-    """Latin-1 CSV extracts as typed order lines, their columns found by header and put in table order.
 
-    Types are declared, never inferred. Absent input, a file with another header than the rest, and
-    a record that does not fit its types all stop the job. Fields may hold `line_breaks`; if none
-    do, say so, and Spark can split a large file between tasks.
+def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
+    """Latin-1 CSV extracts as typed order lines, with the declared columns that all files have.
+
+    Types are declared, never inferred. Absent input, a header that repeats a name, and a record
+    that does not fit its header or types all stop the job.
     """
-    options = {**_DIALECT, "encoding": EXTRACT_ENCODING, "multiLine": line_breaks}
+    files = ExtractFiles.at(spark, path)
+    lacked = ", ".join(f"bool_or(array_contains(absent_columns, {literal(name)}))" for name in ORDER_LINES)
+    repeats, absent = summarise(files.headers, repeats="bool_or(repeats_a_name)", absent=f"array({lacked})").first()
+    if repeats is not False:
+        raise SchemaError(f"a header in {path} names a column twice" if repeats else f"no readable extract at {path}")
+
+    typed = {}
+    for place, (name, kind) in enumerate(ORDER_LINES.items()):
+        if not absent[place]:
+            value = f"coalesce(try_cast(fields[{place}] AS {kind}), {fail(f'unreadable {name}', f'fields[{place}]')})"
+            typed[name] = f"IF(fields[{place}] = '', NULL, {value})"
+    misfit = fail("a record does not fit its header", "file_name || ':' || line_no")
+    return project(project(files.records, fields=f"coalesce(fields, {misfit})"), **typed)
+
+
+def exported_columns(spark: SparkSession, path: str) -> list[str]:
+    """The names in the header of exported files."""
     try:
-        headers = spark.read.options(**options).csv(str(path)).columns
+        return spark.read.options(**_IMPORT_OPTIONS).csv(input_pattern(spark, path)).columns
     except AnalysisException as error:
-        raise SchemaError(f"no readable extract at {path}: {error.getCondition()}") from error
-    columns = {column_for_header(header): quoted(header) for header in headers}
-    if len(columns) < len(headers):
-        raise SchemaError(f"the header of {path} names a column twice")
-    declared = schema.ddl({header: schema.ORDER_LINES.get(name, "string") for name, header in columns.items()})
-    records = spark.read.schema(declared).options(**options, enforceSchema=False, mode="FAILFAST").csv(str(path))
-    in_order = [name for name in {**schema.ORDER_LINES, **columns} if name in columns]
-    return records.selectExpr(*(f"{columns[name]} AS {quoted(name)}" for name in in_order))
-
-
-def read_csv(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
-    """Exported files. A header that names other columns, or a value of another type, stops the job."""
-    reader = spark.read.schema(columns).options(**_DIALECT, multiLine=True, lineSep="\n")
-    return reader.options(nullValue=_UNUSED_NULL_SPELLING, enforceSchema=False, mode="FAILFAST").csv(str(path))
+        raise SchemaError(f"no readable table at {path}: {error.getCondition()}") from error
+
+
+def read_csv(spark: SparkSession, path: str, columns: StructType, lenient: bool = False) -> DataFrame:
+    """Exported files. Another header stops the job, and so does a value of another type, unless `lenient`."""
+    reader = spark.read.schema(columns).options(**_IMPORT_OPTIONS, enforceSchema=False)
+    return reader.csv(input_pattern(spark, path), mode="PERMISSIVE" if lenient else "FAILFAST")

@@ -1,26 +1,81 @@
 """Looking at paths on whichever file system the cluster uses."""
 
+import re
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 from orderlens.errors import OrderLensError
 
+# A cluster may switch Spark's own `_SUCCESS` marker off, so tables that must not be missed get this one.
+COMMIT_MARKER = "_COMMITTED"
+
+_WILDCARDS = re.compile(r"([\\\[\]{}*?])")
+
 
 def child(folder: str, name: str) -> str:
     """The path of an entry in a folder."""
     return f"{str(folder).rstrip('/')}/{name}"
 
 
-def complete_tables(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """The names of the folder's tables whose write has been committed."""
-    return [marker.getPath().getParent().getName() for marker in _matches(spark, folder, f"{pattern}/_SUCCESS")]
+def verbatim(path: str) -> str:
+    """The path as a pattern that matches only itself, since Spark's readers expand wildcards."""
+    return _WILDCARDS.sub(r"\\\1", str(path))
+
+
+def input_pattern(spark: SparkSession, path: str) -> str:
+    """What to read for a user's path: that very path if it exists, and otherwise whatever it matches."""
+    return verbatim(path) if _WILDCARDS.search(str(path)) and _glob(spark, verbatim(path)) else str(path)
+
 
+def entries(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names in a folder that match the pattern; none if there is no such folder."""
+    return [status.getPath().getName() for status in _matches(spark, folder, pattern)]
+
+
+def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether anything in the folder matches the pattern."""
+    return len(_matches(spark, folder, pattern)) > 0
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names in the path, once it is made absolute."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).depth()
 
-def require_replaceable(spark: SparkSession, table: str) -> None:
+
+def commit(spark: SparkSession, table: str, note: str = "") -> None:
+    """Mark a written table as complete, in one step. Fails unless the mark can be read back."""
+    file_system, marker = _locate(spark, child(table, COMMIT_MARKER))
+    draft = marker.suffix(".draft")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(bytearray(note.encode()))
+    file_system.rename(draft, marker)
+    if commit_note(spark, table) != note:
+        raise OrderLensError(f"{table} was written but could not be marked as complete")
+
+
+def commit_note(spark: SparkSession, table: str) -> str | None:
+    """The note that a table was committed with, or None if it is not committed."""
+    file_system, marker = _locate(spark, child(table, COMMIT_MARKER))
+    if not file_system.exists(marker):
+        return None
+    with closing(file_system.open(marker)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def complete_tables(spark: SparkSession, folder: str, pattern: str = "*") -> set[str]:
+    """The names of the folder's tables that this library or Spark has marked as complete."""
+    markers = _matches(spark, folder, f"{pattern}/{{{COMMIT_MARKER},_SUCCESS}}")
+    return {marker.getPath().getParent().getName() for marker in markers}
+
+
+def require_replaceable(spark: SparkSession, table: str, partition_by: Sequence[str] = ()) -> None:
     """Refuse to replace a folder that holds anything but the files of an earlier Spark write."""
-    entries = len(_matches(spark, table, "*"))
-    if entries and entries > len(_matches(spark, table, "{part-*,_*,.*.crc}")):
+    own = ",".join(["part-*", "_*", ".*.crc", *(f"{column}=*" for column in partition_by)])
+    found = len(_matches(spark, table, "*"))
+    if found and found > len(_matches(spark, table, f"{{{own}}}")):
         raise OrderLensError(f"{table} holds files that no job wrote, so it is not replaced")
 
 
@@ -32,7 +87,11 @@ def require_apart(spark: SparkSession, source: str, output: str) -> None:
 
 
 def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence:
-    file_system, located = _locate(spark, child(folder, pattern))
+    return _glob(spark, child(verbatim(folder), pattern))
+
+
+def _glob(spark: SparkSession, pattern: str) -> Sequence:
+    file_system, located = _locate(spark, pattern)
     return file_system.globStatus(located) or ()
 
 

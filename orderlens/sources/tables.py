@@ -1,19 +1,20 @@
 """Parquet inputs and the folders of result tables that jobs write."""
 
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from orderlens import schema
 from orderlens.errors import SchemaError
-from orderlens.session import cached, case_sensitive_names, concurrently
-from orderlens.sources.csv_files import EXPORT_OPTIONS, read_csv, read_extract_files
-from orderlens.sources.files import child, require_apart, require_replaceable
+from orderlens.session import cached, case_sensitive, concurrently
+from orderlens.sources.csv_files import EXPORT_OPTIONS, exported_columns, read_csv, read_extract_files
+from orderlens.sources.files import child, holds, input_pattern, require_apart, require_replaceable, verbatim
+from orderlens.sources.workspace import checkpointed
 
 TableBuilders = Mapping[str, Callable[[], DataFrame]]
 
@@ -31,17 +32,40 @@ def read_table(spark: SparkSession, data_dir: str, table: str = "order_lines") -
 def read_stored(spark: SparkSession, path: str, columns: Collection[str] | None = None) -> DataFrame:
     """A table with the columns that it really has, or just the named ones, which must then exist.
 
-    A frame with two names that differ only in case must be used under `case_sensitive_names`.
+    If two of its names differ only in case, the whole table comes in a `case_sensitive` session.
     """
-    with case_sensitive_names(spark):
-        try:
-            table = spark.read.parquet(str(path))
-        except AnalysisException as error:
+    pattern = input_pattern(spark, path)
+    try:
+        table = spark.read.parquet(pattern)
+    except AnalysisException as error:
+        if error.getCondition() != "COLUMN_ALREADY_EXISTS":
             raise SchemaError(f"no readable table at {path}: {error.getCondition()}") from error
+        table = case_sensitive(spark).read.parquet(pattern)
     if columns is None:
         return table
     require_columns(table, columns)
-    return spark.read.schema(fields_of(table.schema, columns)).parquet(str(path))
+    return spark.read.schema(fields_of(table.schema, columns)).parquet(pattern)
+
+
+def read_whole_cleaned(spark: SparkSession, path: str, lenient: bool = False) -> DataFrame:
+    """A cleaned table with all its columns, from Parquet or exported CSV. If `lenient`, mistyped values are null."""
+    if not _is_csv(spark, path):
+        return read_stored(spark, path)
+    session = case_sensitive(spark)
+    names = exported_columns(session, path)
+    kinds = StructType.fromDDL(", ".join(f"_ {schema.cleaned_type(name)}" for name in names))
+    columns = StructType([StructField(name, kind.dataType) for name, kind in zip(names, kinds)])
+    return read_csv(session, path, columns, lenient)
+
+
+def read_cleaned(spark: SparkSession, path: str, columns: Collection[str], optional: Collection[str] = ()) -> DataFrame:
+    """The named columns of a cleaned table, and the `optional` ones that it has. CSV is parsed once, here."""
+    table = read_whole_cleaned(spark, path)
+    require_columns(table, columns)
+    wanted = fields_of(table.schema, [*(name for name in optional if name in table.columns), *columns])
+    if _is_csv(spark, path):
+        return checkpointed(table.select(*wanted.names))
+    return spark.read.schema(wanted).parquet(input_pattern(spark, path))
 
 
 def fields_of(struct: StructType, columns: Iterable[str]) -> StructType:
@@ -50,13 +74,13 @@ def fields_of(struct: StructType, columns: Iterable[str]) -> StructType:
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """A raw extract with whatever columns it has: Latin-1 CSV if the path ends in `.csv`, else Parquet."""
-    return read_extract_files(spark, path) if _is_csv(path) else read_stored(spark, path)
+    """A raw extract with whatever columns it has: Latin-1 `.csv` files, or else Parquet."""
+    return read_extract_files(spark, path) if _is_csv(spark, path) else read_stored(spark, path)
 
 
 def open_raw(spark: SparkSession, path: str) -> AbstractContextManager[DataFrame]:
     """A raw extract for a block of many passes. CSV is cached meanwhile, so that it is parsed once."""
-    return (cached if _is_csv(path) else nullcontext)(read_raw(spark, path))
+    return (cached if _is_csv(spark, path) else nullcontext)(read_raw(spark, path))
 
 
 def require_columns(frame: DataFrame, columns: Iterable[str]) -> None:
@@ -84,12 +108,17 @@ class ResultFolder:
         return child(self.root, name)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(verbatim(self.path(name)))
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Store a result and return the stored table. A few computed rows make one file, not one per core."""
         self._replacing(name, frame.coalesce(1) if frame.isLocal() else frame).parquet(self.path(name))
-        return self.spark.read.schema(frame.schema).parquet(self.path(name))
+        return self.spark.read.schema(frame.schema).parquet(verbatim(self.path(name)))
+
+    def write_partitioned(self, name: str, frame: DataFrame, column: str) -> None:
+        """Store a result in one pass as a folder for each value of a column."""
+        writer = self._replacing(name, frame, [column]).option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(name), partitionBy=column)
 
     def write_csv(self, name: str, frame: DataFrame) -> DataFrame:
         """Store a result as UTF-8 CSV with a header and LF line ends, and return it as it reads back."""
@@ -105,10 +134,13 @@ class ResultFolder:
 
         return dict(zip(wanted, concurrently(self.spark, *(partial(store, name) for name in wanted))))
 
-    def _replacing(self, name: str, frame: DataFrame) -> DataFrameWriter:
-        require_replaceable(self.spark, self.path(name))
+    def _replacing(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+        require_replaceable(self.spark, self.path(name), partition_by)
         return frame.write.mode("overwrite")
 
 
-def _is_csv(path: str) -> bool:
-    return str(path).lower().endswith(".csv")
+def _is_csv(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a `.csv` file, or a folder with such files in it or in its subfolders."""
+    if str(path).lower().endswith(".csv"):
+        return True
+    return not holds(spark, path, "*.parquet") and holds(spark, path, "{*,*/*}.{csv,CSV}")

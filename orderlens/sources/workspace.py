@@ -1,5 +1,6 @@
 """Working storage in the cluster's shared checkpoint folder, which outlives any executor."""
 
+import logging
 import re
 import tempfile
 import threading
@@ -12,6 +13,7 @@ from orderlens.sources.files import child
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+log = logging.getLogger(__name__)
 _choosing_folder = threading.Lock()
 
 
@@ -38,6 +40,14 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), f"orderlens-{purpose}-{uuid.uuid4().hex}")
 
 
+def results_folder(spark: SparkSession, purpose: str, source: str) -> str:
+    """Where this application keeps one kind of result for a source, so that each run replaces the last."""
+    owner = uuid.uuid5(uuid.NAMESPACE_URL, f"{spark.sparkContext.applicationId}/{source}")
+    folder = child(shared_folder(spark), f"orderlens-{purpose}-{owner.hex}")
+    log.info("the %s results of %s go to %s", purpose, source, folder)
+    return folder
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute a frame once and read it from the shared folder from then on."""
     shared_folder(frame.sparkSession)

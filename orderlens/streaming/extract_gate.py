@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.frames import project, summarise, union_all
 from orderlens.plans.ingestion import ORIGIN, is_sound_header, inspect_records
-from orderlens.sources.batches import BatchTable
+from orderlens.sources.batches import BucketedTable, by_key_hash
 from orderlens.sources.files import child
 from orderlens.streaming.microbatch import first_arrivals, process_available, replayed
 
+FILE_BUCKETS = 64
+
 _SOUND_HEADER = "'sound header'"
 _TALLY = {"records": "sum(records)", "first_line_no": "min(first_line_no)"}
 
@@ -21,13 +23,12 @@ def run_gate_stream(records: DataFrame, folder: str) -> DataFrame:
     spark = records.sparkSession
     relevant = records.where(f"line_no > 1 OR ({is_sound_header()})")
     verdicts = project(inspect_records(relevant), *ORIGIN, content=f"IF(line_no = 1, {_SOUND_HEADER}, content)")
-    seen = BatchTable(spark, child(folder, "verdicts"), verdicts.schema)
     tallies = _tallies(spark, folder)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        new = seen.write(batch_id, first_arrivals(batch, "record_id", seen, batch_id))
+        new = first_arrivals(batch, "record_id", folder, batch_id)
         additions = project(new, "file_name", "content", records="1L", first_line_no="line_no")
-        so_far = union_all([tallies.read_last(before=batch_id), additions])
+        so_far = union_all([tallies.read(touched_by=batch, before=batch_id), additions])
         tallies.write(batch_id, summarise(so_far, ["file_name", "content"], **_TALLY))
 
     process_available(verdicts, folder, update)
@@ -37,7 +38,7 @@ def run_gate_stream(records: DataFrame, folder: str) -> DataFrame:
 def read_gate_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each file's records by outcome, as of the last complete batch."""
     has_header = f"bool_or(content = {_SOUND_HEADER}) OVER (PARTITION BY file_name)"
-    tallies = _tallies(spark, folder).read_last().selectExpr("*", f"IF({has_header}, content, 'header') AS outcome")
+    tallies = _tallies(spark, folder).read().selectExpr("*", f"IF({has_header}, content, 'header') AS outcome")
     return summarise(tallies.where(f"content != {_SOUND_HEADER}"), ["file_name", "outcome"], **_TALLY)
 
 
@@ -46,6 +47,6 @@ def stream_extract_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_gate_stream(*replayed(spark, data_dir, "extract_records", [*ORIGIN, "payload"]))
 
 
-def _tallies(spark: SparkSession, folder: str) -> BatchTable:
+def _tallies(spark: SparkSession, folder: str) -> BucketedTable:
     columns = "file_name string, content string, records bigint, first_line_no bigint"
-    return BatchTable(spark, child(folder, "tallies"), columns)
+    return BucketedTable(spark, child(folder, "tallies"), columns, by_key_hash("file_name", FILE_BUCKETS))

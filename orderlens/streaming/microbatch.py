@@ -1,6 +1,6 @@
 """What the streaming jobs share: running micro-batches, and recognising rows that came before.
 
-Rows count however late they arrive, so no watermark could ever release streaming state. The stored
+Rows count however late they arrive, so no watermark could ever release streaming state. Bucketed
 tables serve as the memory instead, and every batch is written exactly once under its number.
 """
 
@@ -8,10 +8,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.functions.sql import literal, quoted
-from orderlens.operators.frames import project, summarise
+from orderlens.operators.frames import project
 from orderlens.operators.versions import one_per_key
-from orderlens.sources.batches import BatchTable
+from orderlens.session import CASE_SETTING, cached
+from orderlens.sources.batches import BatchTable, BucketedTable, by_key_range
 from orderlens.sources.files import child
 from orderlens.sources.replay import replay
 from orderlens.sources.tables import read_table
@@ -20,21 +20,24 @@ from orderlens.sources.workspace import fresh_folder
 
 def process_available(stream: DataFrame, folder: str, apply_batch: Callable[[DataFrame, int], None]) -> None:
     """Apply every batch that has arrived since the last run in this folder, and return when none is left."""
-    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", child(folder, "checkpoint"))
-    writer.trigger(availableNow=True).start().awaitTermination()
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        # A stream runs in its own copy of the session, so this leaves the caller's setting alone.
+        batch.sparkSession.conf.set(CASE_SETTING, "true")
+        with cached(batch):
+            apply_batch(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", child(folder, "checkpoint"))
+    writer.trigger(availableNow=True).start().awaitTermination()
 
-def first_arrivals(batch: DataFrame, key: str, table: BatchTable, batch_id: int) -> DataFrame:
-    """One row for each key of the batch that no earlier batch of the table holds.
 
-    Only the stored keys within the batch's range are read, so Parquet statistics skip most history.
-    """
-    distinct = one_per_key(batch, key)
-    if not table.batch_ids(before=batch_id):
-        return distinct
-    low, high = summarise(batch, low=f"min({quoted(key)})", high=f"max({quoted(key)})").first()
-    known = project(table.read(before=batch_id), key).where(f"{quoted(key)} BETWEEN {literal(low)} AND {literal(high)}")
-    return distinct.join(known, key, "left_anti")
+def first_arrivals(batch: DataFrame, key: str, folder: str, batch_id: int) -> DataFrame:
+    """One row for each integer key of the batch that no earlier batch had. The keys seen are kept in the folder."""
+    keys = project(batch, key)
+    seen = BucketedTable(batch.sparkSession, child(folder, "seen_keys"), keys.schema, by_key_range(key))
+    known = seen.read(touched_by=keys, before=batch_id)
+    seen.write(batch_id, known.union(keys).distinct())
+    return one_per_key(batch, key).join(known, key, "left_anti")
 
 
 def append_once(
@@ -44,7 +47,7 @@ def append_once(
     table = BatchTable(stream.sparkSession, child(folder, name), transform(stream).schema)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch_id, transform(first_arrivals(batch, key, table, batch_id)))
+        table.write(batch_id, transform(first_arrivals(batch, key, folder, batch_id)))
 
     process_available(stream, folder, append)
     return table

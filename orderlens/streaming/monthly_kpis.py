@@ -1,17 +1,18 @@
 """Dashboard measures by month and shipping mode, kept current while lines are restated.
 
-A batch adds its winning versions to the totals and takes out the versions that they replace. Money
-is summed in decimals, so a version that is taken out leaves no trace.
+The current version of every line is kept in buckets. A batch takes the buckets that it touches out
+of the totals, and adds them again as they now are. Money is summed in decimals, so a version that
+is taken out leaves no trace.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.dates import period_text
 from orderlens.operators.frames import project, summarise, union_all
-from orderlens.operators.versions import improvements, newest
+from orderlens.operators.versions import newest
 from orderlens.plans.lines import tidy
 from orderlens.schema import CHANGE_VERSION, LINE_KEY, PROFIT, SALES, TARGETS, ddl
-from orderlens.sources.batches import BatchTable
+from orderlens.sources.batches import BucketedTable, by_key_range
 from orderlens.sources.files import child
 from orderlens.streaming.microbatch import process_available, replayed
 
@@ -24,17 +25,16 @@ def run_kpi_stream(changes: DataFrame, folder: str) -> DataFrame:
     """Bring the stored totals up to date with the stream, batch by batch, and return the measures."""
     spark = changes.sparkSession
     contributions = _contributions(changes)
-    versions = BatchTable(spark, child(folder, "line_versions"), contributions.schema)
+    versions = BucketedTable(spark, child(folder, "line_versions"), contributions.schema, by_key_range(LINE_KEY))
     totals = _totals(spark, folder)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        held = versions.read(before=batch_id)
-        winners = versions.write(batch_id, improvements(batch, held, LINE_KEY, CHANGE_VERSION))
-        replaced = newest(held.join(winners, LINE_KEY, "left_semi"), LINE_KEY, CHANGE_VERSION)
-        taken_out = project(replaced, *_CELL, **{name: f"-{name}" for name in _SUMS})
-        movements = union_all([totals.read_last(before=batch_id), project(winners, *_CELL, *_SUMS), taken_out])
-        sums = summarise(movements, list(_CELL), **{name: f"sum({name})" for name in _SUMS})
-        totals.write(batch_id, sums.where("lines > 0"))
+        held = versions.read(touched_by=batch, before=batch_id)
+        versions.write(batch_id, newest(held.unionByName(batch), LINE_KEY, CHANGE_VERSION))
+        put_in = project(versions.read(touched_by=batch, before=batch_id + 1), *_CELL, *_SUMS)
+        taken_out = project(held, *_CELL, **{name: f"-{name}" for name in _SUMS})
+        movements = union_all([totals.read(before=batch_id), put_in, taken_out])
+        totals.write(batch_id, summarise(movements, list(_CELL), **{name: f"sum({name})" for name in _SUMS}))
 
     process_available(contributions, folder, update)
     return read_monthly_kpis(spark, folder)
@@ -43,7 +43,7 @@ def run_kpi_stream(changes: DataFrame, folder: str) -> DataFrame:
 def read_monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The measures as of the last complete batch."""
     return project(
-        _totals(spark, folder).read_last(),
+        _totals(spark, folder).read().where("lines > 0"),
         *_CELL,
         "lines",
         late_rate="late_lines / lines",
@@ -59,8 +59,8 @@ def stream_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_kpi_stream(*replayed(spark, data_dir, "order_line_changes", columns))
 
 
-def _totals(spark: SparkSession, folder: str) -> BatchTable:
-    return BatchTable(spark, child(folder, "totals"), ddl(_CELL | _SUMS))
+def _totals(spark: SparkSession, folder: str) -> BucketedTable:
+    return BucketedTable(spark, child(folder, "totals"), ddl(_CELL | _SUMS), bucket="0")
 
 
 def _contributions(changes: DataFrame) -> DataFrame:
