@@ -8,19 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens import schema
 from orderlens.errors import OrderLensError
+from orderlens.operators.boosting import MAX_DEPTH, MAX_ROUNDS
+from orderlens.plans.backtest import run_backtest
 from orderlens.plans.changes import run_upsert
-from orderlens.plans.cleaning import CleaningRules, run_cleaning
-from orderlens.plans.dashboard import run_dashboard
+from orderlens.plans.cleaning import CleaningRules, run_cleaning, run_one_hot
+from orderlens.plans.csv_analyses import run_analyses
+from orderlens.plans.csv_cleaning import run_csv_cleaning
+from orderlens.plans.dashboard import PAGES, run_dashboard
 from orderlens.plans.exploration import run_exploration
 from orderlens.plans.export import run_export, run_results_export
 from orderlens.plans.full_run import STAGES, run_all
 from orderlens.plans.hypotheses import run_hypothesis_tests
 from orderlens.plans.ingestion import run_ingestion
 from orderlens.plans.late_model import run_late_model
-from orderlens.plans.loss_model import run_loss_classification
+from orderlens.plans.loss_model import run_loss_classification, run_oversampling
 from orderlens.plans.model_page import run_model_page
-from orderlens.plans.profiling import run_profiling
+from orderlens.plans.profiling import run_column_drop, run_profiling
 from orderlens.plans.profit_regression import run_profit_regression
+from orderlens.plans.scored_lines import run_scored_lines
+from orderlens.plans.scorers import run_scorer_evaluation
 from orderlens.plans.signal_probe import run_signal_probe
 from orderlens.plans.validation import run_validation
 from orderlens.session import build_session
@@ -33,8 +39,10 @@ from orderlens.streaming.monthly_kpis import run_kpi_stream
 FILES_PER_BATCH = 1000
 
 LOCATIONS = {
-    "raw": "the raw order lines: Parquet, or Latin-1 CSV if the path ends in .csv",
-    "cleaned": "the cleaned table that `clean` wrote",
+    "raw": "the raw order lines: Parquet, or a Latin-1 .csv file or a folder of them",
+    "csv": "a delivered Latin-1 CSV file, or a folder of them",
+    "cleaned": "the cleaned table that `clean` wrote, or the CSV files that `export` made of it",
+    "scores": "Parquet files of logged scores",
     "rules": "the cleaning rules that `clean` wrote",
     "records": "Parquet files of unparsed extract records",
     "changes": "Parquet files of re-exported order lines",
@@ -78,10 +86,15 @@ def _parser() -> argparse.ArgumentParser:
     whole = command("run", run_all, "raw", "run all stages, or resume a stopped run")
     whole.add_argument("--stage", choices=list(STAGES), help="run only this stage, even if it has finished")
     command("ingest", run_ingestion, "records", "type delivered records and set the bad ones aside")
-    command("profile", run_profiling, "raw", "report what a raw extract holds")
+    audit = command("profile", run_profiling, "raw", "audit a raw extract and list the findings")
+    audit.add_argument("--facts", dest="facts_path", help="Parquet files of stated facts to check")
+    audit.add_argument("--records", dest="records_path", help=f"{LOCATIONS['records']}, to check their headers")
+    trim = command("trim", run_column_drop, "raw", "write the lines without personal, key and leaking columns")
     clean = command("clean", run_cleaning, "raw", "write and validate the cleaned table")
-    for subparser in (whole, clean):
+    for subparser in (whole, trim, clean):
         subparser.add_argument("--strict", action="store_true", help="fail if a column listed for removal is absent")
+    command("clean-csv", run_csv_cleaning, "csv", "clean delivered CSV files, setting bad records aside")
+    command("one-hot", run_one_hot, "raw", "write each line's indicators as an array, and their names")
     command("validate", run_validation, "raw cleaned", "check a cleaned table against its extract")
     command("export", run_export, "cleaned", "write the cleaned table as verified CSV")
     command("export-results", run_results_export, "results", "write a job's result tables as CSV")
@@ -89,9 +102,17 @@ def _parser() -> argparse.ArgumentParser:
     command("test", _run_tests, "raw cleaned", "run the six planned hypothesis tests")
     command("profit", run_profit_regression, "cleaned", "explain profit by least squares")
     command("loss", run_loss_classification, "cleaned", "train and compare the loss classifiers")
-    command("probe", run_signal_probe, "cleaned", "ask how much signal the order-time columns hold")
+    command("oversample", run_oversampling, "raw", "write the loss model's train lines with even classes")
+    probe = command("probe", run_signal_probe, "cleaned", "ask how much signal the order-time columns hold")
+    probe.add_argument("--max-depth", type=int, default=MAX_DEPTH, help="the depth of the boosted trees")
+    probe.add_argument("--max-rounds", type=int, default=MAX_ROUNDS, help="the most trees of a boosted model")
     command("late", run_late_model, "cleaned", "train the late-delivery classifier")
-    command("dashboard", run_dashboard, "cleaned", "rebuild the overview, delivery and profit pages")
+    command("analyse", run_analyses, "raw cleaned", "validate a cleaned table and run every analysis on it")
+    command("scored-lines", run_scored_lines, "cleaned late loss profit", "put the predictions beside their lines")
+    command("backtest", run_backtest, "raw", "test the models on each year after training on the years before")
+    command("scorers", run_scorer_evaluation, "scores raw", "evaluate the scorers already in use from their log")
+    pages = command("dashboard", run_dashboard, "cleaned", "rebuild the overview, delivery and profit pages")
+    pages.add_argument("--only", nargs="+", choices=list(PAGES), help="rebuild only these datasets")
     command("model-page", run_model_page, "profit loss late", "rebuild the model page from stored results")
     command("upsert", run_upsert, "raw changes", "bring the table of current lines up to date")
     command("stream-gate", _stream_gate, "records", "count accepted and rejected records as they arrive")
