@@ -7,7 +7,8 @@ from orderlens import cli
 from orderlens.errors import DataError, LeakageError, OrderLensError, SchemaError
 from orderlens.plans import cleaning, exploration, export, features, late_model, profiling, validation
 from orderlens.plans.lines import stage_cleaned
-from tests.support import arrow_table, change, order_line, run_statement, write_table
+from orderlens.session import case_sensitive
+from tests.support import arrow_table, change, configured, order_line, run_statement, write_table
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +36,8 @@ def test_cleaned_table_has_an_indicator_per_exact_label_and_targets_last(job):
     }
     assert "quantity_log" not in table.columns
     dictionary = pd.read_parquet(job[1] / "column_dictionary").sort_values("position")
-    assert list(dictionary.column_name) == list(table.columns)
+    assert list(dictionary.column_name) == list(table.columns) and dictionary.note.str.endswith(".").all()
+    assert list(table.sort_values(["order_item_id", "row_id"]).row_id) == list(range(14))
 
 
 def test_log_tells_what_was_dropped_filled_and_unexpected(job):
@@ -55,15 +57,27 @@ def test_stored_rules_clean_later_lines_into_the_same_columns(spark, job, tmp_pa
     rules, output = str(job[1] / "cleaning_rules"), tmp_path / "out"
     assert cli.main(["stream-clean", "--rules", rules, "--changes", changes, "--output", str(output)]) == 0
     streamed = pd.read_parquet(output / "cleaned_changes").set_index(["change_id", "unseen_labels"])
-    assert streamed.dtypes.equals(pd.read_parquet(job[1] / "cleaned_lines").dtypes)
+    assert streamed.dtypes.equals(pd.read_parquet(job[1] / "cleaned_lines").drop(columns="row_id").dtypes)
     assert list(streamed.iloc[0][["market_FAR", "market_Far"]]) == [1, 0]
 
 
-def test_a_supposed_copy_that_differs_is_kept_and_fails_validation(spark, tmp_path, caplog):
-    raw = write_table(tmp_path, [order_line(1), order_line(2, product_price=0.5)])
-    assert cli.main(["clean", "--raw", raw, "--output", str(tmp_path / "out")]) == 1
-    assert "54 checks passed, 1 failed: absent_product_price" in caplog.text
-    assert "kept, as it is no exact copy" in set(pd.read_parquet(tmp_path / "out" / "cleaning_log").detail)
+def test_a_copy_that_differs_is_dropped_and_any_other_duplicate_kept_and_both_are_logged(spark, tmp_path):
+    lines = [order_line(1, latitude=8.0, longitude=8.0), order_line(2, product_price=0.5, latitude=3.0, longitude=3.0)]
+    assert cli.main(["clean", "--raw", write_table(tmp_path, lines), "--output", str(tmp_path / "out")]) == 0
+    log = pd.read_parquet(tmp_path / "out" / "cleaning_log")
+    assert dict(log[log.event == "discrepancy"].set_index("column_name").detail) == {
+        "product_price": "dropped, but differs from order_item_product_price on 1 lines",
+        "longitude": "identical to latitude, but the analysis needs both",
+    }
+
+
+def test_a_measure_without_any_value_stops_cleaning_and_export_before_they_write(spark, tmp_path):
+    raw = write_table(tmp_path, [order_line(key, latitude=None) for key in range(3)])
+    with pytest.raises(DataError, match="no line has a value in latitude"):
+        cleaning.run_cleaning(spark, raw, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+    with pytest.raises(DataError, match="no line has a value in latitude"):
+        export.cleaned_csv_round_trip(spark, str(tmp_path))
 
 
 def test_faulty_lines_stop_the_job_before_it_writes(spark, tmp_path):
@@ -114,11 +128,28 @@ def test_validator_counts_each_kind_of_damage(spark, job, tmp_path):
     }
 
 
+def test_validator_survives_a_table_without_its_key_and_a_wrong_checksum_is_refused(spark, job, tmp_path):
+    pd.read_parquet(job[1] / "cleaned_lines").drop(columns="order_item_id").to_parquet(tmp_path / "keyless.parquet")
+    checks = validation.validate(spark, job[0], str(tmp_path / "keyless.parquet"))
+    unmatched = ["no_rows_deleted", "same_sales_amount", "same_benefit_per_order", "same_order_item_quantity"]
+    assert {name: count for name, count, _ in checks if count} == {"required_columns": 1} | dict.fromkeys(unmatched, 14)
+    with pytest.raises(DataError, match="reads back with other values"):
+        validation.validate(spark, job[0], str(job[1] / "cleaned_lines"), {"row_count": 14, "hash_sum": "0"})
+
+
+def test_the_callers_session_stays_as_it_is_even_while_a_job_runs(spark):
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": "7"}):
+        session = case_sensitive(spark)
+    assert [each.conf.get("spark.sql.caseSensitive") for each in (spark, session)] == ["false", "true"]
+    assert session.conf.get("spark.sql.files.maxRecordsPerFile") == "7"
+
+
 def test_export_keeps_all_columns_and_leaves_the_session_as_it_was(spark, job, tmp_path):
     export.run_export(spark, str(job[1] / "cleaned_lines"), str(tmp_path))
     exported = pd.concat(map(pd.read_csv, (tmp_path / "csv").glob("*.csv")))
     assert list(exported.columns) == list(pd.read_parquet(job[1] / "cleaned_lines").columns)
     assert len(exported) == 14
+    assert not any(check.violations for check in validation.validate(spark, job[0], str(tmp_path / "csv")))
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
 
@@ -128,7 +159,7 @@ def test_profiling_writes_every_report_and_they_export_as_csv(spark, tmp_path):
     ), str(tmp_path / "reports")
     assert cli.main(["profile", "--raw", raw, "--output", reports]) == 0
     assert cli.main(["export-results", "--results", reports, "--output", str(tmp_path / "csv")]) == 0
-    assert len(list((tmp_path / "csv").iterdir())) == 13
+    assert len(list((tmp_path / "csv").iterdir())) == 14
     coverage = pd.concat(map(pd.read_csv, (tmp_path / "csv" / "encoding_coverage").glob("*.csv")))
     assert coverage.set_index("column_name").kept_labels["market"] == '["market"]'
 
@@ -139,6 +170,12 @@ def test_export_fails_if_a_value_changed(spark):
         export.require_same_rows(lines, copy)
 
 
+def test_export_fails_if_one_line_is_lost_and_another_doubled(spark):
+    lines, copy = (spark.createDataFrame(arrow_table([order_line(1), order_line(key)])) for key in (2, 1))
+    with pytest.raises(DataError, match="market changed in 2 exported rows"):
+        export.require_same_rows(lines, copy)
+
+
 def test_dictionary_and_duplicate_scan_of_the_awkward_lines(ask, awkward_dir):
     answer = ask(cleaning.column_dictionary, profiling.duplicate_column_scan)
     dictionary = answer(cleaning.column_dictionary).sort_values("position").set_index("column_name")

@@ -1,15 +1,12 @@
-"""CSV records and files. The broken records below are made up for the tests."""
+"""Delivered CSV records. The broken records below are made up for the tests."""
 
 import csv
 import io
 
 import pandas as pd
-import pytest
 
 from orderlens import schema
-from orderlens.errors import SchemaError
 from orderlens.plans import ingestion
-from orderlens.sources.csv_files import column_for_header, read_extract_files
 from tests.support import arrow_table, day, order_line, write_table
 
 HEADER = ",".join(schema.ORDER_LINES)
@@ -61,9 +58,9 @@ def test_each_record_gets_its_first_fault_and_a_rerun_replaces_the_output(spark,
     for _ in range(2):
         result = ingestion.run_ingestion(spark, path, str(tmp_path / "out"))
     assert [row.outcome for row in result.orderBy("record_id").collect()] == [*outcomes.values(), "header"]
-    accepted = pd.read_parquet(tmp_path / "out" / "accepted_lines")
+    accepted = pd.read_parquet(tmp_path / "out" / ingestion.ACCEPTED_LINES)
     assert accepted[list(schema.ORDER_LINES)].to_dict("records") == [order_line(1, **awkward)]
-    rejected = pd.read_parquet(tmp_path / "out" / "rejected_records").sort_values("record_id")
+    rejected = pd.read_parquet(tmp_path / "out" / ingestion.REJECTED_RECORDS).sort_values("record_id")
     assert list(rejected.payload) == [record["payload"] for record in delivered[2:] if record["line_no"] > 1]
 
 
@@ -79,19 +76,3 @@ def test_header_audit(spark):
         ("lacks_personal", 0, 52, ["customer_email"], [], [], False, False, True),
         ("repeats", 0, 55, [], [" note"], ["market"], False, True, True),
     ]
-
-
-def test_extract_files_may_have_spreadsheet_headers_in_any_order(spark, tmp_path):
-    line = order_line(1, order_country="México ", customer_street='two\n"lines"', latitude=None)
-    headers = {name: name.replace("_", " ").title() for name in reversed(line)} | {
-        "payment_type": "Type",
-        "days_for_shipping_real": "Days for shipping (real)",
-        "order_date": "order date (DateOrders)",
-    }
-    assert list(map(column_for_header, headers.values())) == list(headers)
-    (tmp_path / "lines.csv").write_bytes(as_csv(headers.values(), map(line.get, headers)).encode("latin-1"))
-    lines = read_extract_files(spark, str(tmp_path / "lines.csv"))
-    assert lines.dtypes == list(schema.ORDER_LINES.items())
-    assert [row.asDict() for row in lines.collect()] == [line]
-    with pytest.raises(SchemaError, match="no readable extract"):
-        read_extract_files(spark, str(tmp_path / "absent.csv"))

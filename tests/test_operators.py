@@ -12,7 +12,7 @@ from orderlens.operators.frames import derive, local_table
 from orderlens.operators.joins import attach
 from orderlens.operators.logistic import LogisticSpec, fit_logistic
 from orderlens.operators.moments import correlations
-from orderlens.operators.neighbours import nearest_neighbours
+from orderlens.operators.neighbours import nearest_neighbours, plan_visits
 from orderlens.operators.resampling import Minority, oversample
 from tests import brute_force
 from tests.support import assert_same_rows, to_pandas
@@ -154,11 +154,11 @@ def test_duplicate_scan_spares_protected_columns(frame_of):
     assert [pair[:3] for pair in pairs] == expected
 
 
-def test_changed_values_counts_copies_and_tolerates_float_noise(frame_of):
+def test_changed_values_counts_lost_added_and_altered_rows_and_tolerates_float_noise(frame_of):
     original = frame_of({"k": [1, 1, 2], "loose": [1.0, 1.0, 2.0], "tight": [1.0, 1.0, 2.0], "word": ["a", "a", "b"]})
     copy = frame_of({"k": [1, 1, 3], "loose": [1 + 1e-8] * 3, "tight": [1 + 1e-8] * 3, "word": ["a", "a ", "b"]})
     changed = duplicates.changed_values(original, copy, "k", exact=["tight"])
-    assert dict(changed.collect()) == {"loose": 1, "tight": 3, "word": 2}
+    assert dict(changed.collect()) == {"loose": 2, "tight": 4, "word": 3}
 
 
 def test_grouping_breaks_ties_by_label_and_merges_with_an_existing_other(frame_of):
@@ -171,17 +171,37 @@ def test_grouping_breaks_ties_by_label_and_merges_with_an_existing_other(frame_o
         encoding.indicator_names(learned, beside=["few_grouped_p"])
 
 
-@pytest.mark.parametrize("sampled", [3000, 80], ids=["small cells", "cells that tasks cut further"])
-def test_neighbours_are_exact_across_many_cells_and_among_equal_rows(frame_of, chance, sampled):
-    spread = np.column_stack([chance.normal(size=(2000, 3)), chance.integers(0, 2, (2000, 3))]).astype(np.float32)
+def test_thousands_of_labels_are_encoded_and_coded_in_code_point_order(frame_of, chance):
+    rows = pd.DataFrame({"id": range(9000), "wide": [f"é{n}" for n in chance.permutation(9000) % 5000], "few": "x"})
+    coded, sizes = encoding.with_label_codes(frame_of(rows), ["wide", "few"], frame_of(rows.assign(few="y")), "id")
+    assert sizes == {"wide": 5001, "few": 2}
+    assert_same_rows(coded, rows.assign(wide=rows.wide.rank(method="dense"), few=0))
+    assert len(encoding.learn_vocabularies(frame_of(rows), ["wide"])[0].labels) == 5000
+
+
+def mixed_points(chance, count):
+    return np.column_stack([chance.normal(size=(count, 3)), chance.integers(0, 2, (count, 3))]).astype(np.float32)
+
+
+def test_neighbours_are_among_the_true_five_across_many_cells_and_among_equal_rows(frame_of, chance):
+    spread = mixed_points(chance, 2000)
     points = np.vstack([spread, np.tile(spread[0], (1000, 1))]).astype(float)
-    frame = frame_of({"row_id": range(len(points)), "features": list(points)})
-    found = to_pandas(nearest_neighbours(frame, count=5, cell_rows=40, max_sample_rows=sampled))
+    found = to_pandas(nearest_neighbours(frame_of({"row_id": range(3000), "features": list(points)}), 5, cell_rows=200))
     neighbours = found.pivot(index="row_id", columns="rank", values="neighbour").to_numpy()
     assert (found.row_id != found.neighbour).all() and not found.duplicated(["row_id", "neighbour"]).any()
+    near_enough = []
     for point, chosen in zip(points, neighbours, strict=True):
         distances = ((points - point) ** 2).sum(axis=1)
-        np.testing.assert_allclose(distances[chosen], np.sort(distances)[1:6], atol=1e-8)
+        near_enough.append(distances[chosen] <= np.sort(distances)[5] + 1e-8)
+    assert np.mean(near_enough[:2000]) > 0.97 and np.all(near_enough[2000:])
+
+
+@pytest.mark.parametrize("rows", [1000, 10_000])
+def test_neighbour_cells_and_probes_do_not_grow_with_the_rows(frame_of, chance, rows):
+    points = frame_of({"row_id": range(rows), "point": list(mixed_points(chance, rows)), "twin_no": 1})
+    visits = to_pandas(plan_visits(points, cell_rows=100, probes=6))
+    assert sorted(visits.row_id[visits.is_home]) == list(range(rows))
+    assert visits.cell[visits.is_home].value_counts().max() <= 100 and set(visits.row_id.value_counts()) == {6}
 
 
 def test_oversampling_draws_uniformly_and_leaves_one_class_alone(spark):

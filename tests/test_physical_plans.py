@@ -1,13 +1,14 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 
-from orderlens.operators.ordering import into_ranges, running_totals
+from orderlens.operators import ordering
+from orderlens.operators.sampling import uniform_sample
 from orderlens.operators.versions import one_per_key
 from orderlens.plans import dashboard, scorers
+from tests.support import configured
 
 
 @pytest.fixture
@@ -19,17 +20,6 @@ def plan_of(capsys):
     return explain
 
 
-@contextmanager
-def configured(spark, settings):
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
-
-
 def test_scans_read_only_the_needed_columns_and_rows(spark, awkward_dir, plan_of):
     plan = plan_of(scorers.score_threshold_metrics(spark, awkward_dir), "formatted")
     assert "struct<order_item_id:bigint,benefit_per_order:double,late_delivery_risk:bigint>" in plan
@@ -46,11 +36,24 @@ def test_copies_are_thinned_out_before_they_are_shuffled(spark, plan_of):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_running_totals_shuffle_the_rows_once_and_never_into_one_task(spark, plan_of):
-    ranged = into_ranges(spark.range(100).selectExpr("id AS x", "1L AS w"), [], "x")
-    plan = plan_of(running_totals(ranged, [], "x", ["w"]))
-    rows_side = plan[: plan.index("Scan ExistingRDD")]
-    assert rows_side.count("Exchange") == 1 and "SinglePartition" not in plan
+def test_running_totals_shuffle_the_rows_once_and_by_range(spark, plan_of):
+    ranged = ordering.into_ranges(spark.range(50_000).selectExpr("id AS x", "1L AS w"), [], "x")
+    plan = plan_of(ordering.running_totals(ranged, [], "x", ["w"]))
+    (shuffle,) = re.findall(r"Exchange .*", plan[: plan.index("Scan ExistingRDD")])
+    assert "hashpartitioning(_range" in shuffle
+    assert max(size for _, size in ranged.groupBy("_range").count().collect()) < 20_000
+
+
+def test_numbering_shuffles_the_rows_twice(spark, plan_of, monkeypatch):
+    plans, store = [], ordering.checkpointed
+    monkeypatch.setattr(ordering, "checkpointed", lambda frame: plans.append(plan_of(frame)) or store(frame))
+    plans.append(plan_of(ordering.number_rows(spark.range(100).selectExpr("id % 7 AS k"))))
+    assert len(re.findall(r"Exchange \w+partitioning", "".join(plans))) == 2
+
+
+def test_a_sample_counts_copies_by_hash_and_fetches_only_the_winners(spark, plan_of):
+    plan = plan_of(uniform_sample(spark.range(1000).selectExpr("id", "repeat('x', int(id)) AS wide"), 10, rows=1000))
+    assert "BroadcastHashJoin" in plan and not re.search(r"Aggregate.*wide", plan)
 
 
 def test_the_scores_of_a_hot_line_are_split_between_tasks(spark, plan_of):
@@ -68,3 +71,6 @@ def test_the_scores_of_a_hot_line_are_split_between_tasks(spark, plan_of):
         labelled = scorers.label_scores(scores, lines)
         assert labelled.toArrow().num_rows == 30_000
         assert "skew=true" in plan_of(labelled)
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = scorers.label_scores(scores, lines).selectExpr("spark_partition_id() AS task").toPandas().task
+        assert len(tasks) == 30_000 and tasks.value_counts().max() < 10_000

@@ -12,7 +12,7 @@ from orderlens.operators import least_squares
 from orderlens.operators.moments import Moments
 from orderlens.plans import profit_regression as regression
 from tests import brute_force
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_statement, to_pandas
 
 CLOSE = {"rtol": 1e-6, "atol": 1e-9}
 
@@ -204,3 +204,17 @@ def test_a_singular_design_is_refused_and_its_culprits_have_no_inflation_factor(
         least_squares.fit_least_squares(moments_of(**features, y=y))
     expected = 1 / (1 - explained(free, np.column_stack([np.ones(50), a, b])))
     np.testing.assert_allclose(least_squares.variance_inflation(moments_of(**features)), [np.nan] * 4 + [expected])
+
+
+def test_diagnostic_samples_of_a_large_table_follow_their_split(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    drawn, lines = to_pandas(regression.ols_diagnostic_samples(spark, folder)), run_statement("filled_lines", folder)
+    sizes = {("raw", "train"): 20_000, ("signed_log", "train"): 20_000, ("raw", "test"): 8000}
+    assert dict(drawn.value_counts(["model", "split"])) == sizes
+    is_test = brute_force.is_test(lines, "loss")
+    for split, sample in drawn[drawn.model == "raw"].groupby("split"):
+        whole = lines[is_test == (split == "test")].rename(columns={"benefit_per_order": "actual"})
+        assert sample.order_item_id.isin(whole.order_item_id).all()
+        for name in ("actual", "order_item_id"):
+            shares = [np.searchsorted(np.sort(rows[name]), whole[name], "right") / len(rows) for rows in (sample, whole)]
+            assert np.abs(shares[0] - shares[1]).max() < 0.03

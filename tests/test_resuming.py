@@ -1,30 +1,33 @@
 """Streams and upserts that are stopped in the middle of a batch neither lose nor double rows."""
 
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from orderlens import schema
+from orderlens.errors import OrderLensError
 from orderlens.operators.design import Design, Number
 from orderlens.plans.changes import CurrentLines
 from orderlens.plans.cleaning import CleaningRules
 from orderlens.plans.late_model import LateModel
-from orderlens.sources.batches import BatchTable
+from orderlens.sources import files
+from orderlens.sources.batches import KEYS_PER_STRIPE, BatchTable, BucketedTable
 from orderlens.streaming.clean_changes import run_clean_stream
 from orderlens.streaming.extract_gate import read_gate_counts, run_gate_stream
 from orderlens.streaming.late_scoring import run_scoring_stream
 from orderlens.streaming.monthly_kpis import read_monthly_kpis, run_kpi_stream
-from tests.support import arrow_table, change, order_line, write_table
+from tests.support import arrow_table, change, configured, order_line, write_table
 from tests.test_ingestion import HEADER, record_text, records
 
 CHANGES = "order_line_changes"
 
 
 @contextmanager
-def stop_at(table: str, batch: int, committed: bool):
+def stop_at(table: str, batch: int, committed: bool, kind: type = BucketedTable):
     """Stop the job at one batch of a table: just after its commit, or with a broken file left behind."""
-    write = BatchTable.write
+    write = kind.write
 
     def write_or_stop(self, batch_id, rows):
         if (Path(self.root).name, batch_id) != (table, batch):
@@ -37,7 +40,7 @@ def stop_at(table: str, batch: int, committed: bool):
         raise InterruptedError("stopped by the test")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(BatchTable, "write", write_or_stop)
+        patch.setattr(kind, "write", write_or_stop)
         yield
 
 
@@ -71,7 +74,7 @@ def test_cleaning_stream_resumes_and_stops_on_a_faulty_line(spark, tmp_path):
     rules = CleaningRules.learn(spark.createDataFrame(arrow_table([order_line(key) for key in range(5)])))
     known, novel = change(1, key=1, exported_day=1, latitude=None), change(2, key=1, exported_day=2, market="Moon")
     stream, folder = stream_of(spark, tmp_path, [[known, known], [novel, known]]), str(tmp_path / "out")
-    with stop_at("cleaned_changes", batch=0, committed=True):
+    with stop_at("cleaned_changes", batch=0, committed=True, kind=BatchTable):
         run_clean_stream(stream, rules, folder)
     cleaned = run_clean_stream(stream, rules, folder)
     assert sorted(cleaned.select("change_id", "latitude", "unseen_labels").collect()) == [(1, 42, 0), (2, 41, 1)]
@@ -87,7 +90,7 @@ def test_scoring_stream_resumes_with_its_stored_model(spark, tmp_path):
     model.as_table(spark).write.parquet(str(tmp_path / "model"))
     low, filled = change(1, key=3, exported_day=1), change(2, key=3, exported_day=2, order_item_discount_rate=None)
     arguments = stream_of(spark, tmp_path, [[low], [filled, low]]), str(tmp_path / "model"), str(tmp_path / "out")
-    with stop_at("late_scores", batch=1, committed=False):
+    with stop_at("late_scores", batch=1, committed=False, kind=BatchTable):
         run_scoring_stream(*arguments)
     scores = sorted(run_scoring_stream(*arguments).collect())
     assert scores == [(1, 3, pytest.approx(0.0179862), 0), (2, 3, pytest.approx(0.8807971), 1)]
@@ -104,10 +107,50 @@ def test_a_stopped_merge_leaves_the_last_state_and_merging_again_changes_nothing
     table = CurrentLines(spark, str(tmp_path))
     table.start_from(spark.createDataFrame(arrow_table([order_line(1), order_line(2), order_line(2)])))
     table.merge(first)
-    with stop_at("changes", batch=1, committed=False):
+    with stop_at("winners", batch=1, committed=False):
         table.merge(second)
     before = [(1, "updated", 5, None), (2, "kept", None, "market")]
     assert state() == before
     for batch in (second, first):
         table.merge(batch)
     assert state() == [*before, (3, "inserted", 7, "market")]
+
+
+def test_nothing_is_lost_without_success_markers_or_in_a_folder_named_like_a_pattern(spark, tmp_path, capsys):
+    batches = [[change(1, key=1, exported_day=1)], [change(2, key=1, exported_day=2), change(3, key=5, exported_day=1)]]
+    stream, folder = stream_of(spark, tmp_path, batches), tmp_path / "out[1]"
+    with configured(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        table = CurrentLines(spark, str(folder))
+        table.start_from(spark.createDataFrame(arrow_table([order_line(1), order_line(2)])))
+        for batch in batches:
+            table.merge(spark.createDataFrame(arrow_table(batch, CHANGES)))
+        assert sum(row.lines for row in run_kpi_stream(stream, str(folder / "kpis")).collect()) == 2
+    assert not list(folder.rglob("_SUCCESS"))
+    current = table.read()
+    current.explain()
+    kept_lines = re.split(r"FileScan", capsys.readouterr().out)[0]
+    assert "Exchange" not in kept_lines
+    assert sorted(row[:3] for row in current.collect()) == [(1, "updated", 2), (2, "kept", None), (5, "inserted", 3)]
+
+
+def test_a_commit_that_cannot_be_read_back_fails(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "commit_note", lambda *_: None)
+    with pytest.raises(OrderLensError, match="could not be marked"):
+        BatchTable(spark, str(tmp_path), "id bigint").write(0, spark.range(1))
+
+
+def test_the_thirtieth_merge_reads_no_more_files_than_its_batch_touches_buckets(spark, tmp_path, monkeypatch):
+    files_read, write = [], BucketedTable.write
+
+    def count_and_write(self, batch_id, rows):
+        files_read.append(len(rows.inputFiles()))
+        write(self, batch_id, rows)
+
+    monkeypatch.setattr(BucketedTable, "write", count_and_write)
+    table = CurrentLines(spark, str(tmp_path))
+    for number in range(30):
+        new_line = change(-number - 1, key=1, exported_day=1) | {"order_item_id": number * KEYS_PER_STRIPE // 3 + 2}
+        table.merge(spark.createDataFrame(arrow_table([change(number, key=1, exported_day=number), new_line], CHANGES)))
+    assert max(files_read) == files_read[-1] == 2
+    current = dict(table.read().select("order_item_id", "change_id").collect())
+    assert len(current) == 31 and current[1] == 29
