@@ -31,6 +31,8 @@ BUCKET_ROWS = 8
 CELL_ROWS = 16_384
 SEED = 42
 
+_VISIT = "cell bigint, codes array<bigint>"
+_FOUND = "query_id bigint, vec_id bigint, score double"
 _PROBES_AT_ONCE = 2**18
 _log = logging.getLogger(__name__)
 
@@ -52,25 +54,30 @@ class VectorIndex:
 
         The score is the Euclidean distance of the original vectors in double precision. Ties go to
         the smaller id, and a row with the query's id is no candidate. Queries are read as the rows
-        are; those that share an id are one query, at the least of their distances.
+        are; those that share an id are one query, at the least of their distances. An outlier whose
+        buckets hold too few rows is compared with all rows, so no query comes back short.
         """
-        probe = partial(_probe, self.tables, self.probes, self.cells)
         asked = _usable(queries, query_id, vector).distinct()
-        visits = settled(map_batches(asked, probe, f"{asked.schema.toDDL()}, cell bigint, codes array<bigint>"))
+        probe = partial(_probe, self.tables, self.probes, self.cells)
+        found = settled(self._visit(map_batches(asked, probe, f"{asked.schema.toDDL()}, {_VISIT}")))
+
+        served = project(found.where(f"rank = {self.neighbours}"), id="query_id")
+        if (outliers := settled(asked.join(served, "id", "left_anti"))).isEmpty():
+            return found
+        everywhere = derive(outliers, cell=f"explode(sequence(0L, {self.cells - 1}L))", codes="NULL::array<bigint>")
+        others = found.join(project(outliers, query_id="id"), "query_id", "left_anti")
+        return others.unionByName(self._visit(everywhere))
+
+    def _visit(self, visits: DataFrame) -> DataFrame:
         entries = self.rows.selectExpr("id", "vector", "posexplode(codes) AS (table, code)")
         entries = project(entries, "id", "vector", "code", cell=f"table * {self.cells} + code % {self.cells}")
-
-        residents, visitors = _in_tiles(entries, visits, self.cell_rows)
-        tile = ["cell", "row_part", "query_part"]
-        found = residents.groupBy(*tile).cogroup(visitors.groupBy(*tile))
-        neighbours = self.neighbours
-        found = found.applyInArrow(lambda rows, asking: _rerank(neighbours, rows, asking), _FOUND)
+        residents, visitors = _in_tiles(entries, settled(visits), self.cell_rows)
+        tile, neighbours = ["cell", "row_part", "query_part"], self.neighbours
+        tiles = residents.groupBy(*tile).cogroup(visitors.groupBy(*tile))
+        found = tiles.applyInArrow(lambda rows, asking: _rerank(neighbours, rows, asking), _FOUND)
         return _nearest(summarise(found, ["query_id", "vec_id"], score="min(score)"), neighbours)
 
 
-_FOUND = "query_id bigint, vec_id bigint, score double"
-
-
 def build_index(
     vectors: DataFrame,
     neighbours: int = NEIGHBOURS,
@@ -207,13 +214,15 @@ def _in_tiles(entries: DataFrame, visits: DataFrame, cell_rows: int) -> tuple[Da
 
 
 def _rerank(neighbours: int, rows: pa.Table, queries: pa.Table) -> pa.Table:
-    """For each query, the nearest rows in the buckets that it probes in this tile, by exact distance."""
+    """For each query, the nearest rows in the tile's buckets that it probes, or in all if it names none."""
     rows = rows.sort_by("code")
     codes, ids = rows["code"].to_numpy(), rows["id"].to_numpy()
     points = _matrix(rows["vector"], _matrix(queries["vector"], 0).shape[1])
+    asking = _matrix(queries["vector"], points.shape[1])
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    for own, point, probed in zip(queries["id"].to_numpy(), _matrix(queries["vector"], points.shape[1]), queries["codes"]):
-        first, end = (np.searchsorted(codes, probed.values.to_numpy(), side) for side in ("left", "right"))
+    for own, point, probed in zip(queries["id"].to_numpy(), asking, queries["codes"]):
+        wanted = probed.values.to_numpy() if probed.is_valid else np.unique(codes)
+        first, end = (np.searchsorted(codes, wanted, side) for side in ("left", "right"))
         candidates = ranges(first, end - first)
         candidates = candidates[ids[candidates] != own]
         distances = np.sqrt(np.square(points[candidates] - point).sum(axis=1))

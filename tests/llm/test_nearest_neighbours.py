@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -49,6 +51,15 @@ def test_recall_among_clusters_of_any_length_with_a_third_of_the_rows_equal(spar
     assert index.recall >= 0.97 and index.probes < index.tables.buckets / 8
 
 
+def test_a_query_whose_buckets_are_empty_still_gets_its_true_neighbours(spark):
+    points = np.random.default_rng(3).normal(size=(1000, 8))
+    vectors = documents(spark, enumerate(points.tolist()), VECTORS)
+    index = build_index(vectors)
+    unreachable = replace(index, rows=index.rows.selectExpr("id", "vector", "transform(codes, c -> c + 9999) AS codes"))
+    found = to_pandas(unreachable.search(vectors.where("vec_id < 3")))
+    assert len(found) == 30 and recall_of(found, points) == 1
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [-1.0]), (2, [3.0, 0.0]), (4, [1.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("inf"), 1.0]]
