@@ -24,6 +24,8 @@ SEED = 42
 Measure = Callable[[str], Column]
 
 _SHORTEST_SECONDS = 1e-3
+# With a task per split of the corpus, a timing would measure the scheduler and not the rule.
+_SAMPLE_TASKS = 4
 
 
 @dataclass(frozen=True)
@@ -34,10 +36,13 @@ class Rule:
     rejects: Callable[[Measure], Column]
 
 
+TOO_SHORT = Rule("too_short", lambda of: of("n_words") < 10)
+REPEATED_PHRASES = Rule("repeated_phrases", lambda of: 100 * of("n_repeat_words") > 20 * of("n_words"))
+
 # Thresholds in the manner of the Gopher and C4 filters, without any that presume English.
 RULES = (
-    Rule("too_short", lambda of: of("n_words") < 10),
-    Rule("repeated_phrases", lambda of: 100 * of("n_repeat_words") > 20 * of("n_words")),
+    TOO_SHORT,
+    REPEATED_PHRASES,
     Rule("repeated_lines", lambda of: 100 * of("n_dup_lines") > 30 * of("n_lines")),
     Rule("symbols", lambda of: 100 * of("n_symbols") > 10 * of("n_words")),
     Rule("odd_word_length", lambda of: ~F.try_divide(of("word_chars"), of("n_words")).between(2.5, 12)),
@@ -64,8 +69,10 @@ def judge_quality(
     A null text is empty, and so too short. A rule that gives null rejects nothing. Whether a row is
     kept depends on its text alone.
     """
-    rows = docs.select(carried(docs, [*report, "rejected_by", "kept"]), F.coalesce(column(text), F.lit("")).alias("text"))
-    sample = rows.select("text").sample(min(1.0, sample_rows / max(docs.count(), 1)), SEED)
+    texts = F.coalesce(column(text), F.lit("")).alias("text")
+    rows = docs.select(carried(docs, [*report, "rejected_by", "kept"]), texts)
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    sample = docs.select(texts).sample(share, SEED).repartition(_SAMPLE_TASKS)
 
     def measure(name: str) -> Column:
         return F.col(name) if name in report else _computed(name)

@@ -11,7 +11,7 @@ from orderlens.llm.jaccard_join import link_documents
 from orderlens.llm.language_id import identify_languages, learn_profiles
 from orderlens.llm.nearest_neighbours import build_index
 from orderlens.llm.packing import cut_pieces, place_pieces
-from orderlens.llm.quality_cascade import judge_quality
+from orderlens.llm.quality_cascade import REPEATED_PHRASES, TOO_SHORT, judge_quality
 from orderlens.llm.source_mixing import plan_mixture
 from orderlens.llm.substring_dedup import remove_repeats
 from orderlens.llm.tokenizing import Vocabulary, count_tokens
@@ -54,7 +54,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's basic counts, whether it is too short or repetitive, and whether all rules keep it."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = judge_quality(_read(spark, data_dir).select("doc_id", "text"), report=counts)
-    return judged.selectExpr("doc_id", *counts, "n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed", "kept")
+    base_failed = TOO_SHORT.rejects(F.col) | REPEATED_PHRASES.rejects(F.col)
+    return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
