@@ -97,10 +97,8 @@ def _fit_tree(binned: np.ndarray, gradients: np.ndarray, curvatures: np.ndarray)
     nodes, splits = np.zeros(count, np.int64), []
     for level in range(DEPTH):
         cells = ((nodes[:, None] * width + np.arange(width)) * BINS + binned).ravel()
-        pull, mass = (
-            np.bincount(cells, np.repeat(values, width), 2**level * width * BINS).reshape(-1, width, BINS).cumsum(axis=2)
-            for values in (gradients, curvatures)
-        )
+        sums = (np.bincount(cells, np.repeat(each, width), 2**level * width * BINS) for each in (gradients, curvatures))
+        pull, mass = (histogram.reshape(-1, width, BINS).cumsum(axis=2) for histogram in sums)
         gain = pull**2 / (mass + LEAF_PENALTY) + (pull[..., -1:] - pull) ** 2 / (mass[..., -1:] - mass + LEAF_PENALTY)
         features, bins = np.divmod(gain.reshape(2**level, -1).argmax(axis=1), BINS)
         splits.append((features, bins))

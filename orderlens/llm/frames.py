@@ -50,7 +50,9 @@ def settled(frame: DataFrame) -> DataFrame:
     return checkpointed(marked)
 
 
-def map_batches(frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], ddl: str) -> DataFrame:
+def map_batches(
+    frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], ddl: str
+) -> DataFrame:
     """`mapInArrow` for a function that yields plain columns in the order of the schema."""
     schema = StructType.fromDDL(ddl)
     fields = to_arrow_schema(schema)

@@ -36,7 +36,9 @@ GROUP_SETS = 128
 GROUP_SHINGLES = 250_000
 
 _RESULTS = ("n_shingles", "component_id", "n_links")
-_SETS = "id bigint, size bigint, set_key binary, shared bigint, anchor bigint, rarest array<bigint>, segments array<binary>"
+_SETS = (
+    "id bigint, size bigint, set_key binary, shared bigint, anchor bigint, rarest array<bigint>, segments array<binary>"
+)
 _COLUMNS_AT_ONCE = 8192
 
 
@@ -172,8 +174,9 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     part, whole = threshold.numerator, threshold.denominator
     postings = sets.selectExpr("node", "group", "size", "shared", "posexplode(rarest) AS (rarer, shingle)")
-    postings = project(postings, "node", "group", "size", "shingle", reach=f"(shared - rarer) * {part + whole} DIV {part} - size")
-    groups = summarise(postings, ["shingle", "group"], holders="count(*)", least_size="min(size)", most_reach="max(reach)")
+    postings = derive(postings, reach=f"(shared - rarer) * {part + whole} DIV {part} - size")
+    bounds = {"holders": "count(*)", "least_size": "min(size)", "most_reach": "max(reach)"}
+    groups = summarise(postings, ["shingle", "group"], **bounds)
     met = salted_join(postings, groups.withColumnRenamed("group", "other"), ["shingle"], "group")
     possible = met.where("least_size <= reach AND size <= most_reach AND (other <> group OR holders > 1)")
     return summarise(possible, ["node"], others="collect_set(other)")
@@ -220,11 +223,12 @@ def _links(overlaps: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _sum_and_judge(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
     for tiles in batches:
-        nodes, sizes, copies = (tiles["members"].flatten().field(name).to_numpy() for name in ("node", "size", "copies"))
+        members = tiles["members"].flatten()
+        nodes, sizes, copies = (members.field(name).to_numpy() for name in ("node", "size", "copies"))
         reached, links = nodes.copy(), np.zeros(len(nodes), np.int64)
         for (left, right), parts in zip(_sides(tiles["members"]), tiles["overlaps"]):
             together = sizes[left, None] + sizes[right]
-            common = sum(np.frombuffer(part, np.int32).astype(np.int64) for part in parts.as_py()).reshape(together.shape)
+            common = unpacked(parts.values, np.int32)[0].reshape(-1, *together.shape).sum(axis=0, dtype=np.int64)
             linked = common * threshold.denominator >= (together - common) * threshold.numerator
             linked &= nodes[left, None] != nodes[right]
             links[left], links[right] = linked @ copies[right], copies[left] @ linked
@@ -253,7 +257,7 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     degrees = summarise(links, ["node"], links="sum(links)")
     nodes = sets.select("node", "set_key", "first_id", "copies")
     nodes = nodes.join(component_roots(links).hint("merge"), "node", "left").join(degrees.hint("merge"), "node", "left")
-    nodes = project(nodes, "set_key", "first_id", root="coalesce(root, node)", n_links="copies - 1 + coalesce(links, 0)")
-    nodes = settled(nodes)
+    n_links = "copies - 1 + coalesce(links, 0)"
+    nodes = settled(project(nodes, "set_key", "first_id", root="coalesce(root, node)", n_links=n_links))
     named = salted_join(nodes, summarise(nodes, ["root"], component_id="min(first_id)"), ["root"], "set_key")
     return named.select("set_key", "component_id", "n_links")

@@ -61,7 +61,8 @@ def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang") -> L
     seen, smoothed = counts.any(axis=0), counts + _ADDED_COUNT
     totals = counts.sum(axis=1, keepdims=True) + _ADDED_COUNT * (seen.sum() + 1)
     log_likelihoods = (np.log(smoothed / totals) * seen).astype(np.float32)
-    return LanguageProfiles(tuple(sizes), np.log([size / sum(sizes.values()) for size in sizes.values()]), log_likelihoods)
+    texts = np.array(list(sizes.values()))
+    return LanguageProfiles(tuple(sizes), np.log(texts / texts.sum()), log_likelihoods)
 
 
 def identify_languages(
@@ -180,9 +181,11 @@ def _select_languages(
             break
         tried, chosen = texts[growing], shares[:, growing] > 0
         chosen[np.where(chosen, -1, free_shares[:, tried]).argmax(axis=0), np.arange(len(tried))] = True
-        wider, wider_fit = _estimate_shares(likelihoods.compress(np.repeat(growing, sizes), axis=1), sizes[tried], chosen)
+        their_words = likelihoods.compress(np.repeat(growing, sizes), axis=1)
+        wider, wider_fit = _estimate_shares(their_words, sizes[tried], chosen)
         growing[tried] = better = wider_fit - fit[tried] > cost[tried]
-        shares[:, growing], fit[growing], scores[growing] = wider[:, better], wider_fit[better], wider.max(axis=0)[better]
+        shares[:, growing], fit[growing] = wider[:, better], wider_fit[better]
+        scores[growing] = wider.max(axis=0)[better]
     return shares, scores
 
 

@@ -75,7 +75,8 @@ def mix_sources(docs: DataFrame, weights: Weights, **options) -> DataFrame:
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         named = look_up("source.name", {name: float(weight) for name, weight in weights.items() if name is not None})
-        return derive(sources, weight=f"IF(source.unnamed, {literal(float(weights.get(None, 0)))}, coalesce({named}, 0D))")
+        unnamed = literal(float(weights.get(None, 0)))
+        return derive(sources, weight=f"IF(source.unnamed, {unnamed}, coalesce({named}, 0D))")
     numbered = running_totals(into_ranges(derive(sources, one="1L"), [], "source"), [], "source", ["one"])
     in_turn = f"{literal(list(map(float, weights)))}[int((one_through - 1) % {len(weights)})]"
     return project(numbered, "source", "source_size", weight=in_turn)

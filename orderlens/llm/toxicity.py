@@ -72,7 +72,9 @@ def learn_toxicity(
     return ToxicityModel(lexicons, forests)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text: str = "text"
+) -> DataFrame:
     """Add `score`, the chance that the whole text is toxic, and `predicted`: 1 from `threshold` on, else 0.
 
     A null text is scored as an empty one. Each row's result depends on its text alone.
@@ -94,7 +96,8 @@ def _learn_lexicons(sample: DataFrame) -> tuple[Lexicon, ...]:
 
     counted = map_batches(sample, _count_terms, "kind int, term string, cell bigint, texts bigint")
     by_cell = ", ".join(f"sum(IF(cell = {cell}, texts, 0))" for cell in range(2 * FOLDS))
-    terms = summarise(counted, ["kind", "term"], toxic="sum(cell % 2 * texts)", all="sum(texts)", by_cell=f"array({by_cell})")
+    totals = {"toxic": "sum(cell % 2 * texts)", "all": "sum(texts)", "by_cell": f"array({by_cell})"}
+    terms = summarise(counted, ["kind", "term"], **totals)
     promising = terms.where(f"toxic > 1 AND toxic >= {0.75 * MIN_PRECISION} * all")
     ranked = derive(promising, place="row_number() OVER (PARTITION BY kind ORDER BY toxic * toxic / all DESC, term)")
     found = ranked.where(f"place <= {LEXICON_TERMS}").select("kind", "term", "by_cell").toArrow()
@@ -103,7 +106,8 @@ def _learn_lexicons(sample: DataFrame) -> tuple[Lexicon, ...]:
     for kind in range(len(STEM_LENGTHS)):
         own = found.filter(found["kind"].to_numpy() == kind)
         counts = own["by_cell"].combine_chunks().flatten().to_numpy().reshape(-1, 2 * FOLDS)
-        lexicons.append(Lexicon(own["term"].combine_chunks().cast(pa.large_string()), _evidence(_views(counts), base_rate)))
+        spelled = own["term"].combine_chunks().cast(pa.large_string())
+        lexicons.append(Lexicon(spelled, _evidence(_views(counts), base_rate)))
     return tuple(lexicons)
 
 

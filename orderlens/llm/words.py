@@ -87,7 +87,9 @@ def hash_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return hashes
 
 
-def hash_sequences(hashes: np.ndarray, starts: np.ndarray, length: np.ndarray | int, base: int = BASES[0]) -> np.ndarray:
+def hash_sequences(
+    hashes: np.ndarray, starts: np.ndarray, length: np.ndarray | int, base: int = BASES[0]
+) -> np.ndarray:
     """A 64-bit rolling hash of `length` consecutive hashes from each start."""
     sums = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * np.cumprod(np.full(len(hashes), base, np.uint64)), out=sums[1:])

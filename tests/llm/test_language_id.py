@@ -17,7 +17,8 @@ LABELLED = "doc_id bigint, text string, lang string"
 def profiles(spark):
     chance = random.Random(1)
     rows = [(None, prose(chance, 200, syllables), lang) for lang, syllables in SYLLABLES.items() for _ in range(5)]
-    return learn_profiles(documents(spark, [*rows, (1, None, "west"), (2, "unlabelled", None), (3, "", "east")], LABELLED))
+    rows += [(1, None, "west"), (2, "unlabelled", None), (3, "", "east")]
+    return learn_profiles(documents(spark, rows, LABELLED))
 
 
 def test_mixtures_are_found_in_their_proportions_and_a_stray_word_adds_no_language(spark, profiles, chance):
@@ -30,7 +31,8 @@ def test_mixtures_are_found_in_their_proportions_and_a_stray_word_adds_no_langua
     ]
     texts = [" ".join(prose(chance, n, SYLLABLES[lang]) for lang, n in reversed(each.items())) for each in recipes]
     identified = identify_languages(documents(spark, enumerate(map(str.upper, texts))), profiles)
-    for recipe, (_, main, score, languages) in zip(recipes, result_rows(identified, "doc_id", "lang_pred", "score", "languages")):
+    found = result_rows(identified, "doc_id", "lang_pred", "score", "languages")
+    for recipe, (_, main, score, languages) in zip(recipes, found, strict=True):
         expected = {lang: n for lang, n in recipe.items() if n > 1}
         assert [lang for lang, _ in languages] == list(expected) and main == languages[0].lang
         shares = np.array(list(expected.values())) / sum(expected.values())

@@ -19,7 +19,8 @@ CAPACITY = 30
 
 
 def contents(patterns):
-    return [[length for length, items in each.runs for _ in range(items)] for each in patterns for _ in range(each.bins)]
+    bins = (each.runs for each in patterns for _ in range(each.bins))
+    return [[length for length, items in runs for _ in range(items)] for runs in bins]
 
 
 def fewest_bins(lengths):
@@ -95,7 +96,8 @@ def test_places_do_not_depend_on_partitioning_and_unfit_lengths_are_refused(spar
 def test_query_packs_all_ids_close_to_the_least_possible_sequences(spark, corpus_dir, corpus, tokenizer_dir):
     placed = to_pandas(packed_pieces(spark, corpus_dir))
     library = Tokenizer.from_file(str(tokenizer_dir / PACKING_TOKENIZER))
-    expected = [(*piece, zlib.crc32(ids)) for *piece, ids in expected_pieces(library, zip(corpus.doc_id, corpus.text), 1024)]
-    assert sorted(placed[["doc_id", "piece", "start", "length", "ids_crc32"]].itertuples(index=False)) == sorted(expected)
+    expected = expected_pieces(library, zip(corpus.doc_id, corpus.text), 1024)
+    found = placed[["doc_id", "piece", "start", "length", "ids_crc32"]].itertuples(index=False)
+    assert sorted(found) == sorted((*piece, zlib.crc32(ids)) for *piece, ids in expected)
     assert_gapless(placed, 1024)
     assert placed.sequence_id.nunique() <= 1.005 * placed.length.sum() / 1024

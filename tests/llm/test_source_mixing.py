@@ -22,7 +22,7 @@ def water_fill(sizes, weights):
 
 
 def assert_mixed_to_weights(plan):
-    groups = {source: plan[plan.source.isna() if source is None else plan.source == source] for source in set(plan.source)}
+    groups = {source: plan[plan.source.isin([source])] for source in set(plan.source)}
     in_order = sorted(groups, key=lambda source: (source is None, source))
     sizes = {source: rows["size"].sum() for source, rows in groups.items()}
     targets = water_fill(sizes, dict(zip(in_order, cycle([5, 2, 1]))))

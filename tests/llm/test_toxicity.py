@@ -23,7 +23,8 @@ def model(spark):
     chance = random.Random(3)
     insults = [chance.choices(INSULTS, k=0 if key % 5 else chance.randint(2, 4)) for key in range(500)]
     texts = [" ".join([prose(chance, chance.randint(20, 80)), *used]) for used in insults]
-    labels = [*((key, int(bool(used))) for key, used in enumerate(insults)), (0, 1), (None, 1), (1, None), (500, 0), (999, 1)]
+    labels = [(key, int(bool(used))) for key, used in enumerate(insults)]
+    labels += [(0, 1), (None, 1), (1, None), (500, 0), (999, 1)]
     return learn_toxicity(documents(spark, enumerate([*texts, None])), documents(spark, labels, LABELS), 400)
 
 
@@ -75,4 +76,5 @@ def test_query_ranks_and_flags_held_out_documents(spark, corpus_dir, corpus):
     assert len(found) == len(corpus) and list(found.predicted) == list(found.score >= 0.7)
     held_out = found[found.held_out & found.toxic.notna()]
     assert brute_force.roc_auc(held_out.toxic, held_out.score) > 0.9
-    assert held_out.predicted[held_out.toxic == 1].mean() > 0.7 and held_out.predicted[held_out.toxic == 0].mean() < 0.02
+    assert held_out.predicted[held_out.toxic == 1].mean() > 0.7
+    assert held_out.predicted[held_out.toxic == 0].mean() < 0.02
