@@ -32,7 +32,8 @@ def test_each_year_is_predicted_from_the_years_before(spark, awkward_dir):
             coefficients, _ = brute_force.logistic(x[train], y[train], balanced=model == "loss")
             auc = brute_force.roc_auc(y[test], (x[test] * coefficients).sum(axis=1))
             expected.append(sizes | {"model": model, "roc_auc": auc})
-        predictions = {"rmse": loss[test] @ np.linalg.lstsq(loss[train], profit[train])[0], "baseline_rmse": profit[train].mean()}
+        fitted = loss[test] @ np.linalg.lstsq(loss[train], profit[train])[0]
+        predictions = {"rmse": fitted, "baseline_rmse": profit[train].mean()}
         errors = {name: np.sqrt(((profit[test] - predicted) ** 2).mean()) for name, predicted in predictions.items()}
         expected.append(sizes | {"model": "profit"} | errors)
     assert_same_rows(time_based_backtest(spark, awkward_dir), expected, rtol=1e-5)

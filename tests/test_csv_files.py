@@ -56,7 +56,8 @@ def test_the_strict_reader_stops_on_absent_input_and_on_a_bad_record(spark, tmp_
 def test_bad_records_are_set_aside_and_the_rest_cleaned_together(spark, tmp_path):
     sparse = {name: value for name, value in order_line(7, latitude=None).items() if name != "product_price"}
     spreadsheet = [f" {name.upper().replace('_', ' ')}" for name in [*sparse, "gift_note"]]
-    write_file(tmp_path / "in" / "a.csv", HEADER, record_text(), record_text(latitude=47), "é", record_text(sales_amount=-1))
+    mixed = [record_text(), record_text(latitude=47), "é", record_text(sales_amount=-1)]
+    write_file(tmp_path / "in" / "a.csv", HEADER, *mixed)
     write_file(tmp_path / "in" / "depot" / "b.csv", "", as_csv(spreadsheet), as_csv([*sparse.values(), "hi\nthere"]))
     write_file(tmp_path / "in" / "c.csv", HEADER.replace("market", "bazaar"), record_text())
     write_file(tmp_path / "in" / "d.csv", f"{HEADER},MARKET", f"{record_text()},twice")

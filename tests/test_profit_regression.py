@@ -216,5 +216,5 @@ def test_diagnostic_samples_of_a_large_table_follow_their_split(spark, data_root
         whole = lines[is_test == (split == "test")].rename(columns={"benefit_per_order": "actual"})
         assert sample.order_item_id.isin(whole.order_item_id).all()
         for name in ("actual", "order_item_id"):
-            shares = [np.searchsorted(np.sort(rows[name]), whole[name], "right") / len(rows) for rows in (sample, whole)]
+            shares = [np.sort(rows[name]).searchsorted(whole[name], "right") / len(rows) for rows in (sample, whole)]
             assert np.abs(shares[0] - shares[1]).max() < 0.03
