@@ -10,6 +10,7 @@ import re
 from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import islice, starmap
 from pathlib import Path
 
 import numpy as np
@@ -25,8 +26,9 @@ from orderlens.llm.words import SPACE, spellings
 MEMO_BYTES = 64 * 2**20
 
 _MEMO_ENTRY_BYTES = 120
-# Texts that come out differently if a tokenizer looks across the space before a word.
-_TRIAL_TEXTS = ["Of the in a, it's  1 23 .\n\n New\tYork ! ? ", " a   b ́ \n c\r\n d"]
+_CLAUSE_MARKS = np.isin(np.arange(256), list(b".,;:!?"))
+# Texts that come out differently if a tokenizer looks beyond the end of a word.
+_TRIAL_TEXTS = ["Of the in a, U.S.A; no:yes! so? it's  1 23 .\n\n New\tYork ! ? ", " a   b ́ \n c\r\n d"]
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class Vocabulary:
     definition: str
     whole_tokens: dict[str, int]
     added_tokens: tuple[str, ...]
-    splits_at_spaces: bool
+    splits_after_words: bool
 
     @classmethod
     def load(cls, path: str | Path) -> "Vocabulary":
@@ -57,12 +59,12 @@ class Vocabulary:
 
         expected = [token for text in _TRIAL_TEXTS for token in tokenizer.encode(text, add_special_tokens=False).ids]
         agrees = Encoder(proven).ids(pa.array(_TRIAL_TEXTS))[0].tolist() == expected
-        spans_spaces = any(token.rstrip or " " in token.content for token in added)
-        return replace(proven, splits_at_spaces=agrees and not spans_spaces)
+        cut_up = (each.rstrip or _after_words(np.frombuffer(each.content.encode(), np.uint8)).any() for each in added)
+        return replace(proven, splits_after_words=agrees and not any(cut_up))
 
 
 class Encoder:
-    """One task's tokenizer. Texts are cut before the spaces that follow words, and each part is encoded once."""
+    """One task's tokenizer. Texts are cut after their words, and each distinct part is encoded once."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
@@ -90,13 +92,15 @@ class Encoder:
         data, text_bounds = unpacked(texts.fill_null(""), np.uint8)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
-        if self._vocabulary.splits_at_spaces:
-            is_cut[:-1] |= _spaces_after_words(data)
+        if self._vocabulary.splits_after_words:
+            is_cut[:-1] |= _after_words(data)
         cuts = np.flatnonzero(is_cut)
         parts, places = spellings(data, cuts[:-1], cuts[1:])
 
         if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
+            # Common words were met early, so the older half stays.
+            self._memo = dict(islice(self._memo.items(), len(self._memo) // 2))
+            self._memo_bytes = sum(starmap(_entry_bytes, self._memo.items()))
         recall = self._memo.get
         encoded = [recall(part) or self._encode(part) for part in parts.to_numpy(zero_copy_only=False)]
         return *unpacked(pa.array(encoded, pa.large_binary()), np.uint32), places, np.searchsorted(cuts, text_bounds)
@@ -112,7 +116,7 @@ class Encoder:
                 else:
                     ids.extend([token.id for token in self._merge(pre_token)])
         self._memo[part] = encoded = ids.tobytes()
-        self._memo_bytes += _MEMO_ENTRY_BYTES + len(part) + len(encoded)
+        self._memo_bytes += _entry_bytes(part, encoded)
         return encoded
 
 
@@ -132,10 +136,17 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     return with_text_results(docs, text, count, "n_bytes bigint, n_tokens bigint")
 
 
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    """The spaces whose preceding character is surely no white space.
+def _entry_bytes(part: str, encoded: bytes) -> int:
+    return _MEMO_ENTRY_BYTES + len(part) + len(encoded)
+
+
+def _after_words(data: np.ndarray) -> np.ndarray:
+    """The spaces after a character that is surely no white space, and the clause marks after an ASCII letter.
 
     Outside ASCII, white space is two bytes from 0xC2 or three bytes from 0xE1 to 0xE3.
     """
-    before = np.pad(data, (3, 0))
-    return (data == SPACE) & (before[2:-1] > SPACE) & (before[1:-2] != 0xC2) & (before[:-3] - 0xE1 > 0xE3 - 0xE1)
+    padded = np.pad(data, (3, 0))
+    last, second_last, third_last = padded[2:-1], padded[1:-2], padded[:-3]
+    after_no_space = (last > SPACE) & (second_last != 0xC2) & (third_last - 0xE1 > 0xE3 - 0xE1)
+    after_letter = (last | 0x20) - ord("a") < 26
+    return (data == SPACE) & after_no_space | _CLAUSE_MARKS[data] & after_letter

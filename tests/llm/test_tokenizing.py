@@ -13,14 +13,14 @@ from orderlens.llm.tokenizing import Encoder, Vocabulary, count_tokens
 from tests.llm.support import ODD_TEXTS, documents, prose, result_rows
 from tests.support import to_pandas
 
-TRICKY = [*" \n\t\x1c\x85   　́", "  ", "'s", "'", "The", "ΑΣ", "İ", "12", "!", "<|endoftext|>"]
-TEXTS = st.lists(st.lists(st.sampled_from([*TRICKY, " ", " "]) | st.text(max_size=3)).map("".join), min_size=1, max_size=4)
+TRICKY = [*" \n\t\x1c\x85   　́", "  ", "'s", "'", "The", "ΑΣ", "İ", "12", "!", ".", "<|endoftext|>"]
+TEXT = st.lists(st.sampled_from([*TRICKY, " ", " "]) | st.text(max_size=3)).map("".join)
 
 
 @pytest.fixture(scope="module", params=[COUNTING_TOKENIZER, PACKING_TOKENIZER])
 def both(request, tokenizer_dir):
     vocabulary = Vocabulary.load(tokenizer_dir / request.param)
-    assert vocabulary.splits_at_spaces and len(vocabulary.whole_tokens) > 30_000
+    assert vocabulary.splits_after_words and len(vocabulary.whole_tokens) > 30_000
     return Encoder(vocabulary), Tokenizer.from_file(str(tokenizer_dir / request.param))
 
 
@@ -30,7 +30,7 @@ def encoded(encoder, texts):
 
 
 @settings(deadline=None, max_examples=300)
-@given(texts=TEXTS)
+@given(texts=st.lists(TEXT, min_size=1, max_size=4))
 def test_ids_are_those_of_the_library(both, texts):
     encoder, library = both
     assert encoded(encoder, texts) == [library.encode(text, add_special_tokens=False).ids for text in texts]
@@ -50,11 +50,13 @@ def test_a_vocabulary_string_that_the_merges_never_reach_is_no_whole_token(tmp_p
 
 
 def test_a_tokenizer_that_looks_across_spaces_gets_whole_texts(tokenizer_dir, tmp_path):
-    definition = json.loads((tokenizer_dir / PACKING_TOKENIZER).read_text()) | {"normalizer": {"type": "Prepend", "prepend": "#"}}
+    definition = json.loads((tokenizer_dir / PACKING_TOKENIZER).read_text())
+    definition["normalizer"] = {"type": "Prepend", "prepend": "#"}
     (tmp_path / "prefixed.json").write_text(json.dumps(definition))
     vocabulary = Vocabulary.load(tmp_path / "prefixed.json")
-    assert not vocabulary.splits_at_spaces
-    assert encoded(Encoder(vocabulary), ["a few words"]) == [Tokenizer.from_str(vocabulary.definition).encode("a few words").ids]
+    assert not vocabulary.splits_after_words
+    expected = Tokenizer.from_str(vocabulary.definition).encode("a few words").ids
+    assert encoded(Encoder(vocabulary), ["a few words"]) == [expected]
 
 
 def test_odd_rows_and_an_empty_table(spark, tokenizer_dir, chance):
