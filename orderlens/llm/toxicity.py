@@ -26,8 +26,8 @@ FOLDS = 5
 SEED = 42
 
 # A term enters a lexicon if this share of its texts is toxic, and chance is this many nats less likely.
-MIN_PRECISION = 0.6
-MIN_EVIDENCE = 5.0
+MIN_PRECISION = 0.35
+MIN_EVIDENCE = 3.5
 
 
 @dataclass(frozen=True)
