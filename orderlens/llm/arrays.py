@@ -48,6 +48,20 @@ def examples(places: np.ndarray, count: int) -> np.ndarray:
     return found
 
 
+def add_up(places: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """The sum of the whole numbers at each of `count` places."""
+    totals = np.zeros(count, np.int64)
+    np.add.at(totals, places, values.astype(np.int64, copy=False))
+    return totals
+
+
+def smallest(places: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """The least of the values at each of `count` places."""
+    least = values[examples(places, count)]
+    np.minimum.at(least, places, values)
+    return least
+
+
 def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The stretches between consecutive bounds, each as one binary value, which Spark moves in a single copy."""
     width = values.itemsize * int(np.prod(values.shape[1:]))
@@ -76,6 +90,20 @@ def record_batch(schema: pa.Schema, columns: Sequence) -> pa.RecordBatch:
     return pa.record_batch([array.cast(field.type) for array, field in zip(arrays, schema, strict=True)], schema)
 
 
+def compressed(batch: pa.RecordBatch) -> bytes:
+    """A batch as one compressed binary value."""
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def uncompressed(payload: bytes) -> pa.RecordBatch:
+    """Undo `compressed`."""
+    return pa.ipc.open_stream(payload, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+
+
 def by_size(texts: pa.Array, size: int = BATCH_BYTES) -> Iterator[slice]:
     """Slices of whole texts, each holding about `size` bytes or one longer text, to bound a task's memory."""
     starts = offsets(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlens.llm.arrays import BATCH_BYTES, distinct, examples, ranges
-from orderlens.llm.corpus import Corpus, add_up
+from orderlens.llm.arrays import BATCH_BYTES, add_up, distinct, examples, ranges
+from orderlens.llm.corpus import Corpus
 from orderlens.llm.frames import carried, text_column
 from orderlens.llm.words import Words, hash_sequences
 

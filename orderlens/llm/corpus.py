@@ -1,10 +1,9 @@
 """Corpus-wide totals of n-grams, delivered back to the documents that contain them.
 
 An n-gram table of a whole corpus can be neither broadcast nor cheaply joined, as it has about a
-row per word. So documents are stored in blocks of a few megabytes. A block tallies its distinct
-keys and sends them, packed, to buckets that each own a range of keys. A bucket combines the
-tallies and answers in the order it was asked, so the answers carry no keys. However common an
-n-gram is, it costs one entry per block, and both blocks and buckets are bounded in size.
+row per word. So documents are stored in blocks of a few megabytes. Each block tallies its distinct
+n-grams and learns their totals over all blocks through an `Exchange`. A task holds one block or
+one bucket of keys at a time, and neither grows with the corpus.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -15,34 +14,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
 
-from orderlens.llm.arrays import BATCH_BYTES, by_size, distinct, examples, packed, record_batch, unpacked
-from orderlens.llm.frames import map_batches, settled
+from orderlens.llm.arrays import BATCH_BYTES, add_up, by_size, compressed, uncompressed
+from orderlens.llm.exchange import QUESTIONS, Exchange, answer_all
+from orderlens.llm.frames import map_batches, map_groups, settled
 from orderlens.operators.frames import union_all
 from orderlens.session import shuffle_partitions
 
-Tally = Callable[..., tuple[np.ndarray, np.ndarray]]
-
-_QUESTIONS = "block bigint, bucket bigint, keys binary, tallies binary"
-_ANSWERS = "block bigint, bucket bigint, totals binary, keys_seen bigint, mass bigint"
-_TOTALS = "block bigint, payload binary, keys_seen bigint, mass bigint"
-
-
-def add_up(places: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    """The sum of the values at each of `count` places."""
-    totals = np.zeros(count, np.int64)
-    np.add.at(totals, places, values.astype(np.int64, copy=False))
-    return totals
-
-
-def smallest(places: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    """The least of the values at each of `count` places."""
-    least = values[examples(places, count)]
-    np.minimum.at(least, places, values)
-    return least
-
 
 @dataclass(frozen=True)
 class Totals:
@@ -61,7 +39,7 @@ class Corpus:
     """Documents in blocks. The blocks are checkpointed, so a task that is run again sees the same ones."""
 
     blocks: DataFrame
-    row: StructField
+    row_ddl: str
     buckets: int
 
     @classmethod
@@ -71,16 +49,17 @@ class Corpus:
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
             for batch in batches:
                 for part in by_size(batch["text"], block_bytes):
-                    yield [_frozen(batch[part])], [batch["text"][part].nbytes]
+                    yield [compressed(batch[part])], [batch["text"][part].nbytes]
 
         blocks = map_batches(docs, cut, "payload binary, size bigint")
         blocks = settled(blocks.withColumn("block", F.monotonically_increasing_id()))
         size = blocks.selectExpr("coalesce(sum(size), 0)").first()[0]
-        return cls(blocks, docs.schema["row"], max(shuffle_partitions(docs.sparkSession), size // block_bytes))
+        buckets = max(shuffle_partitions(docs.sparkSession), size // block_bytes)
+        return cls(blocks, docs.select("row").schema.toDDL(), buckets)
 
     def totals(
         self,
-        tally: Tally,
+        tally: Callable[..., tuple[np.ndarray, np.ndarray]],
         combine: Callable = add_up,
         given: Sequence[Totals] = (),
         key_type: type = np.uint64,
@@ -88,90 +67,35 @@ class Corpus:
     ) -> Totals:
         """Combine the tallies of all blocks by key.
 
-        `tally(documents, *given)` returns a block's distinct keys in ascending order, as evenly
-        spread 64-bit hashes or rows of them, and a whole number for each. They travel as `key_type`
-        and `value_type`. With 32-bit keys, about one key in five thousand shares its total with another.
+        `tally(documents, *given)` returns a block's distinct hashes in ascending order, and a whole number for each.
         """
-        ask = partial(_ask, tally, self.buckets, key_type, value_type)
-        answer = partial(_answer, combine, key_type, value_type)
-        questions = self._each_block(ask, StructType.fromDDL(_QUESTIONS), given)
-        answers = _each_group(questions, "bucket", answer, StructType.fromDDL(_ANSWERS))
-        collated = _each_group(answers, "block", partial(_collate, value_type), StructType.fromDDL(_TOTALS))
-        return Totals(settled(collated))
+        exchange = Exchange.to(self.buckets, combine, key_type, value_type)
+        questions = self._each_block(lambda block, *inputs: exchange.ask(block, *tally(*inputs)), QUESTIONS, given)
+        return Totals(answer_all(questions, exchange).withColumnRenamed("asker", "block"))
 
     def annotate(self, work: Callable[..., Sequence], ddl: str, given: Sequence[Totals]) -> DataFrame:
         """Each document's `row`, followed by the columns of `work(documents, *given)`.
 
         Each of the given totals arrives as an array in the order of the block's keys.
         """
-        schema = StructType([self.row, *StructType.fromDDL(ddl)])
-        return self._each_block(lambda _, docs, *totals: [docs["row"], *work(docs, *totals)], schema, given)
+        columns = f"{self.row_ddl}, {ddl}"
+        return self._each_block(lambda _, docs, *totals: [docs["row"], *work(docs, *totals)], columns, given)
 
-    def _each_block(self, work: Callable[..., Sequence], schema: StructType, given: Sequence[Totals]) -> DataFrame:
+    def _each_block(self, work: Callable[..., Sequence], ddl: str, given: Sequence[Totals]) -> DataFrame:
         sources = enumerate([self.blocks, *(totals.frame for totals in given)])
         parts = union_all(frame.select("block", "payload", F.lit(part).alias("part")) for part, frame in sources)
         run = partial(_open_block, work, len(given))
         if given:
-            return _each_group(parts, "block", run, schema)
-        fields = to_arrow_schema(schema)
-
-        def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (record_batch(fields, run(batch.slice(at, 1))) for batch in batches for at in range(len(batch)))
-
-        return parts.mapInArrow(one_by_one, schema)
-
-
-def _each_group(frame: DataFrame, key: str, work: Callable[[pa.Table], Sequence], schema: StructType) -> DataFrame:
-    fields = to_arrow_schema(schema)
+            return map_groups(parts, "block", run, ddl)
 
-    def apply(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([record_batch(fields, work(group))])
+        def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+            return (run(batch.slice(at, 1)) for batch in batches for at in range(len(batch)))
 
-    return frame.groupBy(key).applyInArrow(apply, schema)
+        return map_batches(parts, one_by_one, ddl)
 
 
 def _open_block(work: Callable[..., Sequence], n_given: int, parts: pa.Table | pa.RecordBatch) -> Sequence:
-    opened = {part.as_py(): _thawed(payload) for part, payload in zip(parts["part"], parts["payload"])}
+    """Call `work` with the block's number, its documents and its totals. A block without keys has no totals."""
+    opened = {row["part"]: uncompressed(row["payload"]) for row in parts.to_pylist()}
     totals = [opened[part][0].to_numpy() if part in opened else np.zeros(0, np.int64) for part in range(1, n_given + 1)]
     return work(parts["block"][0].as_py(), opened[0], *totals)
-
-
-def _ask(
-    tally: Tally, buckets: int, key_type: type, value_type: type, block: int, docs: pa.RecordBatch, *totals: np.ndarray
-) -> Sequence:
-    keys, tallies = tally(docs, *totals)
-    leading = keys if keys.ndim == 1 else keys[:, 0]
-    owners = (((leading >> 32) * buckets) >> 32).view(np.int64)
-    firsts = np.flatnonzero(np.diff(owners, prepend=-1))
-    bounds = np.append(firsts, len(keys))
-    sent = packed(keys.astype(key_type, copy=False), bounds), packed(tallies.astype(value_type, copy=False), bounds)
-    return np.full(len(firsts), block), owners[firsts], *sent
-
-
-def _answer(combine: Callable, key_type: type, value_type: type, questions: pa.Table) -> Sequence:
-    tallies, bounds = unpacked(questions["tallies"], value_type)
-    asked, _ = unpacked(questions["keys"], key_type)
-    keys, places = distinct(asked if len(asked) == len(tallies) else asked.reshape(len(tallies), -1))
-    totals = combine(places, tallies, len(keys))
-    once = np.arange(len(questions)) == 0
-    askers = questions["block"].to_numpy(), questions["bucket"].to_numpy()
-    summary = once * np.count_nonzero(totals), once * totals.sum(dtype=np.int64)
-    return *askers, packed(totals.astype(value_type, copy=False)[places], bounds), *summary
-
-
-def _collate(value_type: type, answers: pa.Table) -> Sequence:
-    totals, _ = unpacked(answers.sort_by("bucket")["totals"], value_type)
-    sums = ([answers[name].to_numpy().sum()] for name in ("keys_seen", "mass"))
-    return [answers["block"][0].as_py()], [_frozen(pa.record_batch({"total": totals}))], *sums
-
-
-def _frozen(batch: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-        writer.write_batch(batch)
-    return sink.getvalue().to_pybytes()
-
-
-def _thawed(payload: pa.Scalar) -> pa.RecordBatch:
-    return pa.ipc.open_stream(payload.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()

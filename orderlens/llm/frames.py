@@ -59,6 +59,17 @@ def map_batches(
     return frame.mapInArrow(lambda batches: (record_batch(fields, columns) for columns in work(batches)), schema)
 
 
+def map_groups(frame: DataFrame, key: str, work: Callable[[pa.Table], Sequence], ddl: str) -> DataFrame:
+    """`applyInArrow` for a function that returns plain columns. Each group must fit in memory."""
+    schema = StructType.fromDDL(ddl)
+    fields = to_arrow_schema(schema)
+
+    def apply(group: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([record_batch(fields, work(group))])
+
+    return frame.groupBy(key).applyInArrow(apply, schema)
+
+
 def with_text_results(
     docs: DataFrame,
     text: str,

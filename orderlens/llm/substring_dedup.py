@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlens.llm.arrays import BATCH_BYTES, distinct, lists, offsets, packed, ranges
-from orderlens.llm.corpus import Corpus, add_up, smallest
+from orderlens.llm.arrays import BATCH_BYTES, add_up, distinct, lists, offsets, packed, ranges, smallest
+from orderlens.llm.corpus import Corpus
 from orderlens.llm.frames import carried, column, text_column
 from orderlens.llm.words import BASES, Words, hash_sequences
 

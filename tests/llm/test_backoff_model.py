@@ -66,6 +66,11 @@ def test_nothing_to_learn_from(spark, rows):
     assert result_rows(scored, *FIGURES) == [(3, 0, 0, 0.0, 0.0)] * len(rows)
 
 
+def test_a_table_of_nothing_but_texts_even_with_broken_bytes(spark):
+    docs = spark.sql("SELECT string(X'61FF2062') AS text")
+    assert score_texts(docs, F.lit(True), order=1).first()[:3] == (3, 3, 3)
+
+
 def test_query_learns_from_nine_tenths_and_predicts_the_rest_better_than_single_words(spark, corpus_dir, corpus):
     found = to_pandas(document_likelihoods(spark, corpus_dir)).merge(corpus)
     assert list(found.held_out) == [zlib.crc32(b"%d" % key) % 10 == 0 for key in found.doc_id]

@@ -4,11 +4,13 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderlens.llm.arrays import by_size, distinct
-from orderlens.llm.corpus import Corpus, add_up
+from orderlens.llm import exchange
+from orderlens.llm.arrays import add_up, by_size, distinct
+from orderlens.llm.corpus import Corpus
 from orderlens.llm.frames import settled
 from orderlens.llm.words import Words, hash_sequences
 from tests.llm.support import ODD_TEXTS, documents, prose, words
@@ -41,7 +43,9 @@ def test_batches_are_cut_by_size_between_whole_texts():
     assert list(by_size(texts, 10)) == [slice(0, 1), slice(1, 4), slice(4, 5)]
 
 
-def test_totals_span_blocks_and_a_common_word_is_sent_once_per_block(spark, chance):
+@pytest.mark.parametrize("fan_out", [100, 3], ids=["directly", "through two levels of relays"])
+def test_totals_span_blocks_and_a_common_word_is_sent_once_per_block(spark, chance, monkeypatch, fan_out):
+    monkeypatch.setattr(exchange, "MAX_FAN_OUT", fan_out)
     texts = [*ODD_TEXTS, *(f"{'the ' * 50}{prose(chance, 30)}" for _ in range(60))]
     rows = documents(spark, enumerate(texts)).selectExpr("struct(doc_id) AS row", "text")
 
@@ -57,7 +61,7 @@ def test_totals_span_blocks_and_a_common_word_is_sent_once_per_block(spark, chan
     found = corpus.annotate(summed_frequencies, "total bigint, asked bigint", [totals]).orderBy("row").collect()
     assert [row.total for row in found] == [sum(counts[word] for word in words(text)) for text in texts]
     assert totals.summary() == (len(counts), counts.total())
-    assert corpus.buckets > 8 and max(row.asked for row in found) < 200
+    assert corpus.buckets > 9 and max(row.asked for row in found) < 200
 
 
 def test_a_settled_frame_lies_in_the_shared_folder_and_leaves_the_session_as_it_was(spark):
