@@ -84,14 +84,14 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_manifest(_read(spark, data_dir), tokenizer_dir)
+    """Where each piece of each document lies in the training sequences, with a checksum that stands for its ids."""
+    pieces = training_pieces(_read(spark, data_dir), tokenizer_dir)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of each piece in sequences of 1,024 tokens, with a checksum that stands for its ids."""
-    pieces = cut_pieces(docs.select("doc_id", "text"), _vocabulary(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' token ids in pieces of at most 1,024."""
+    return cut_pieces(docs.select("doc_id", "text"), _vocabulary(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
 
 
 def _read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
