@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from orderlens.llm.frames import carried
 from orderlens.llm.jaccard_join import drop_near_duplicates
 from orderlens.llm.language_id import identify_languages, learn_profiles
-from orderlens.llm.queries import SOURCE_WEIGHTS, packing_manifest
+from orderlens.llm.packing import place_pieces
+from orderlens.llm.queries import SOURCE_WEIGHTS, training_pieces
 from orderlens.llm.source_mixing import mix_sources
 from orderlens.llm.substring_dedup import remove_repeats
 from orderlens.sources.tables import ResultFolder, table_path
@@ -48,8 +49,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise every row, repeats included, and give each piece its place in a training sequence."""
-    return packing_manifest(docs)
+    """Tokenise every row, repeats included, and give each piece of token `ids` its place in a training sequence."""
+    return place_pieces(training_pieces(docs))
 
 
 STAGES = [
