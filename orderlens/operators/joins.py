@@ -9,12 +9,18 @@ from orderlens.functions.sql import quoted
 from orderlens.operators.frames import derive, summarise
 from orderlens.session import shuffle_partitions
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 _SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 
+def fits_broadcast(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether the frame is small enough to broadcast. The executors measure it; no row is collected."""
+    count, size = frame.selectExpr("count(*)", "coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    return count <= max_rows and size <= MAX_BROADCAST_BYTES
+
+
 def attach(
     rows: DataFrame,
     lookup: DataFrame,
@@ -25,11 +31,10 @@ def attach(
 ) -> DataFrame:
     """Add the lookup's columns to the rows, by an `inner` or `left` join on the keys.
 
-    The executors measure the lookup first. It is broadcast if it is small and salted otherwise.
+    The lookup is measured first. It is broadcast if it is small and salted otherwise.
     That reads it twice, so store or cache a lookup that is costly to compute.
     """
-    count, size = lookup.selectExpr("count(*)", "coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
-    if count <= max_broadcast_rows and size <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(lookup, max_broadcast_rows):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, spread_by, how)
 

@@ -1,10 +1,11 @@
 """Following lines from one table to another: stable row numbers, re-exported versions, and upserts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens import schema
 from orderlens.operators.frames import derive, project
-from orderlens.operators.joins import attach
+from orderlens.operators.joins import fits_broadcast
 from orderlens.operators.ordering import number_rows
 from orderlens.operators.versions import compare_versions, newest, one_per_key
 from orderlens.schema import CHANGE_VERSION, LINE_KEY, ORDER_LINES, PRESERVED_MEASURES, PROFIT, SALES
@@ -45,9 +46,10 @@ class CurrentLines:
         The extract's rows stay where they are while the changed keys are few enough to be broadcast.
         """
         extract, winners = self._extract.read(), self._winners.read()
-        marked = attach(extract, project(winners, LINE_KEY, "change_id"), [LINE_KEY], spread_by=LINE_KEY, how="left")
-        kept = derive(marked.where("change_id IS NULL"), origin="'kept'")
-        replaced = project(marked.where("change_id IS NOT NULL"), LINE_KEY, origin="'updated'")
+        keys = project(winners, LINE_KEY)
+        keys = F.broadcast(keys) if fits_broadcast(keys) else keys.hint("merge")
+        kept = derive(extract.join(keys, LINE_KEY, "left_anti"), origin="'kept'", change_id="bigint(NULL)")
+        replaced = project(extract.join(keys, LINE_KEY, "left_semi"), LINE_KEY, origin="'updated'")
         changed = winners.join(replaced, LINE_KEY, "left").fillna({"origin": "inserted"})
         columns = list(dict.fromkeys([LINE_KEY, "origin", "change_id", *ORDER_LINES]))
         return project(kept, *columns).union(project(changed, *columns))
