@@ -1,7 +1,9 @@
 """Working storage in the cluster's shared checkpoint folder, which outlives any executor."""
 
+import atexit
 import logging
 import re
+import shutil
 import tempfile
 import threading
 import uuid
@@ -20,7 +22,8 @@ _choosing_folder = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
-    Only a local session, whose executors share one machine, may fall back on a temporary folder.
+    Only a local session, whose executors share one machine, may fall back on a temporary folder,
+    which is removed when the program ends.
     """
     context = spark.sparkContext
     with _choosing_folder:
@@ -30,6 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not re.fullmatch(r"local(\[.*])?", context.master):
                 raise OrderLensError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="orderlens-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if not in_use:
             context.setCheckpointDir(folder)
     return folder
