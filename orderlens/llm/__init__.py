@@ -1,5 +1,6 @@
 """Operators that turn a corpus of documents into training data for language models.
 
 Each operator takes a DataFrame and the names of the columns that it reads. Other columns pass
-through, except those named like one of its results, which the result replaces.
+through, except those named like one of its results, which the result replaces. Texts of any length
+are read whole, so a task needs memory in proportion to the longest one.
 """

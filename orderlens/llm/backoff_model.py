@@ -66,6 +66,7 @@ def score_texts(
 
     Every row comes back once, and a repeated row is learned from each time. A null text is empty:
     it has just the end token. A null `training` is false. With nothing to learn from, scores are 0.
+    Long texts are scored whole, an empty table gives no rows, and a column named like a result is replaced.
     """
     if order < 1:
         raise ValueError("the order of a model is at least 1")

@@ -60,6 +60,7 @@ def link_documents(
 
     Every row comes back once, and repeated rows link with each other. A null or wordless text has
     no shingles and no links. A row with a null id links like any other but names no component.
+    Long texts are shingled whole, an empty table gives no rows, and a column named like a result is replaced.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle has at least one word, and a threshold lies above 0 and at most at 1")

@@ -75,7 +75,8 @@ def identify_languages(
     language must gain `penalty` nats plus half the logarithm of the number of words.
 
     A text that is null or has no letter is `und` with a score of 0 and no languages, as is every
-    text if no language was learned. Each row's result depends on its text alone.
+    text if no language was learned. Each row's result depends on its text alone, so repeated rows
+    agree. An empty table gives no rows, and a column named like a result is replaced.
     """
     batch_bytes = 2 * BATCH_BYTES // max(len(profiles.languages), 4)
 

@@ -94,7 +94,7 @@ def build_index(
     Rows take no part if their integer id is null, or their vector is null, zero, or holds a null or
     non-finite number. Shorter vectors are padded with zeros, and repeated rows count once. Among
     equal vectors ties go to the smaller id, so only the first few can be anyone's neighbour, and
-    these stand for all.
+    these stand for all. Other columns are ignored, and an empty table gives an index that finds nothing.
     """
     usable = _usable(vectors, vec_id, vector).distinct()
     numbered = derive(usable, copy_no="row_number() OVER (PARTITION BY vector ORDER BY id)")

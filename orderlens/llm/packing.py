@@ -34,6 +34,7 @@ def cut_pieces(
     Only the first piece of a document may be shorter. A row has the `piece` number from 0, its
     `start` among the document's ids, its `length`, and the `ids` as little-endian unsigned 32-bit
     numbers. A null or empty text gives one piece of just `end_id`. Repeated rows are each cut.
+    An empty table gives no rows, and a column named like a result is replaced.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
@@ -57,7 +58,8 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, length: str = "len
     """Add the `sequence_id` (from 0) of each piece and its `offset` there, which leaves no gaps.
 
     Every row is placed once, repeated rows included, and the same rows always get the same places.
-    A length that is null, below 1 or above the capacity stops the job.
+    A length that is null, below 1 or above the capacity stops the job. An empty table gives no rows,
+    and a column named like a result is replaced.
     """
     hashable = [column(name) for name, kind in pieces.dtypes if "map<" not in kind]
     rows = pieces.select(

@@ -67,7 +67,8 @@ def judge_quality(
     rules may be blamed on another one next time.
 
     A null text is empty, and so too short. A rule that gives null rejects nothing. Whether a row is
-    kept depends on its text alone.
+    kept depends on its text alone, so repeated rows agree. An empty table gives no rows, and a
+    column named like a result is replaced.
     """
     texts = F.coalesce(column(text), F.lit("")).alias("text")
     rows = docs.select(carried(docs, [*report, "rejected_by", "kept"]), texts)

@@ -45,6 +45,8 @@ def plan_mixture(
 
     Null is a source like any other. A null or wordless text has size 0, and a source without words
     gives no copies. Rows with the same id and text, null or not, are drawn together as one document.
+    A long text is taken whole or not at all, an empty table gives no rows, and a column named like a
+    result is replaced.
     """
     given = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not given or min(*given, budget, max_epochs) < 0:

@@ -41,7 +41,8 @@ def remove_repeats(
     `n_removed`, and `removed_spans`: the word numbers, from 0, of each repeat's start and end.
 
     Every row comes back once. A null text has no words and stays null. A null id is the largest.
-    Of rows with equal ids, repeated rows included, none is earlier than another.
+    Of rows with equal ids, repeated rows included, none is earlier than another. Long texts are
+    searched whole, an empty table gives no rows, and a column named like a result is replaced.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

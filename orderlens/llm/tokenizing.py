@@ -124,7 +124,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     """Add `n_bytes` and `n_tokens` of each whole text, without begin or end tokens.
 
     The string of a special token inside a text counts as that token. A null text is empty. Each
-    row's result depends on its text alone.
+    row's result depends on its text alone, so repeated rows agree. An empty table gives no rows, and
+    a column named like a result is replaced.
     """
 
     def count(batches: Iterator[pa.Array]) -> Iterator[Sequence]:

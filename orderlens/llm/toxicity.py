@@ -77,7 +77,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Add `score`, the chance that the whole text is toxic, and `predicted`: 1 from `threshold` on, else 0.
 
-    A null text is scored as an empty one. Each row's result depends on its text alone.
+    A null text is scored as an empty one. Each row's result depends on its text alone, so repeated
+    rows agree. An empty table gives no rows, and a column named like a result is replaced.
     """
 
     def score(batches: Iterator[pa.Array]) -> Iterator[Sequence]:
