@@ -5,6 +5,8 @@ stage's documents, so a lost executor costs at most part of one stage. All stage
 return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from orderlens.llm.packing import place_pieces
 from orderlens.llm.queries import SOURCE_WEIGHTS, training_pieces
 from orderlens.llm.source_mixing import mix_sources
 from orderlens.llm.substring_dedup import remove_repeats
+from orderlens.session import build_session
 from orderlens.sources.tables import ResultFolder, table_path
 from orderlens.sources.workspace import fresh_folder
 
@@ -75,3 +78,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 def _beside_text(docs: DataFrame) -> DataFrame:
     """Each whole row as `original`, where no result of an operator can replace one of its columns."""
     return docs.select(carried(docs, ()).alias("original"), "doc_id", "text")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the table of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.data, options.output)
