@@ -28,7 +28,7 @@ MEMO_BYTES = 64 * 2**20
 _MEMO_ENTRY_BYTES = 120
 _CLAUSE_MARKS = np.isin(np.arange(256), list(b".,;:!?"))
 # Texts that come out differently if a tokenizer looks beyond the end of a word.
-_TRIAL_TEXTS = ["Of the in a, U.S.A; no:yes! so? it's  1 23 .\n\n New\tYork ! ? ", " a   b ́ \n c\r\n d"]
+_TRIAL_TEXTS = ["Of the in a, U.S.A; no:yes! so? it's  1 23 .\n\n New\tYork ! ? ", " a \u00a0 b \u0301 \n c\r\n d"]
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.frames import local_table
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "1 22 !?", "one", "ÀB àb no break \U0001f9f8\x00 İ", "x" * 5000]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "1 22 !?", "one", "ÀB àb\u00a0no\u2003break \U0001f9f8\x00 İ", "x" * 5000]
 
 # Names that the operators use for their working columns.
 WORKING_NAMES = ("row", "id", "words", "draw", "block", "original", "_salt", "a.b")

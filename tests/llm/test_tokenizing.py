@@ -13,7 +13,8 @@ from orderlens.llm.tokenizing import Encoder, Vocabulary, count_tokens
 from tests.llm.support import ODD_TEXTS, documents, prose, result_rows
 from tests.support import to_pandas
 
-TRICKY = [*" \n\t\x1c\x85   　́", "  ", "'s", "'", "The", "ΑΣ", "İ", "12", "!", ".", "<|endoftext|>"]
+SPACES = " \n\t\x1c\x85\u00a0\u1680\u2003\u3000"
+TRICKY = [*SPACES, "\u0301", "  ", "'s", "'", "The", "ΑΣ", "İ", "12", "!", ".", "<|endoftext|>"]
 TEXT = st.lists(st.sampled_from([*TRICKY, " ", " "]) | st.text(max_size=3)).map("".join)
 
 

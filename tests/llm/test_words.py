@@ -15,7 +15,7 @@ from orderlens.llm.frames import settled
 from orderlens.llm.words import Words, hash_sequences
 from tests.llm.support import ODD_TEXTS, documents, prose, words
 
-TEXTS = st.lists(st.none() | st.text("aAb\0é  \t\n\x0b\x1c", max_size=40), min_size=1, max_size=6)
+TEXTS = st.lists(st.none() | st.text("aAb\0é\u00a0 \t\n\x0b\x1c", max_size=40), min_size=1, max_size=6)
 
 
 @settings(deadline=None)
