@@ -4,7 +4,7 @@ import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,6 +13,7 @@ from orderlens.functions.sql import quoted
 from orderlens.llm.arrays import BATCH_BYTES, by_size, record_batch
 from orderlens.sources.workspace import checkpointed
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _marking_plan = threading.Lock()
 
@@ -54,6 +55,7 @@ def map_batches(
     frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], ddl: str
 ) -> DataFrame:
     """`mapInArrow` for a function that yields plain columns in the order of the schema."""
+    _keep_batches_small(frame.sparkSession)
     schema = StructType.fromDDL(ddl)
     fields = to_arrow_schema(schema)
     return frame.mapInArrow(lambda batches: (record_batch(fields, columns) for columns in work(batches)), schema)
@@ -78,6 +80,7 @@ def with_text_results(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Add the columns that `work` yields for each of a task's batches of texts, without a shuffle."""
+    _keep_batches_small(docs.sparkSession)
     schema = StructType.fromDDL(ddl)
     fields = to_arrow_schema(schema)
 
@@ -89,3 +92,12 @@ def with_text_results(
     results = text_results(text_column(text))
     # Unpacking through a generator keeps a later filter from running the function a second time.
     return docs.select(carried(docs, schema.names), F.inline(F.array(results))).select("row.*", *schema.names)
+
+
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Give a session that has no limit of its own on Arrow batches one that suits texts. No result depends on it.
+
+    A task holds several copies of a batch outside the heap, and ten thousand texts make a large one.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, str(BATCH_BYTES))
