@@ -1,5 +1,7 @@
 """How the operators read the caller's columns, add their own, and store their steps."""
 
+import ctypes
+import sys
 import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -58,7 +60,7 @@ def map_batches(
     _keep_batches_small(frame.sparkSession)
     schema = StructType.fromDDL(ddl)
     fields = to_arrow_schema(schema)
-    return frame.mapInArrow(lambda batches: (record_batch(fields, columns) for columns in work(batches)), schema)
+    return frame.mapInArrow(lambda batches: _task_output(fields, work(batches)), schema)
 
 
 def map_groups(frame: DataFrame, key: str, work: Callable[[pa.Table], Sequence], ddl: str) -> DataFrame:
@@ -86,14 +88,23 @@ def with_text_results(
 
     @F.arrow_udf(schema)
     def text_results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for columns in work(texts[part] for texts in batches for part in by_size(texts, batch_bytes)):
-            yield record_batch(fields, columns).to_struct_array()
+        results = work(texts[part] for texts in batches for part in by_size(texts, batch_bytes))
+        return (batch.to_struct_array() for batch in _task_output(fields, results))
 
     results = text_results(text_column(text))
     # Unpacking through a generator keeps a later filter from running the function a second time.
     return docs.select(carried(docs, schema.names), F.inline(F.array(results))).select("row.*", *schema.names)
 
 
+def _task_output(fields: pa.Schema, results: Iterable[Sequence]) -> Iterator[pa.RecordBatch]:
+    """A task's results as batches. Workers are reused, so the memory that it freed is then handed back."""
+    for columns in results:
+        yield record_batch(fields, columns)
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def _keep_batches_small(spark: SparkSession) -> None:
     """Give a session that has no limit of its own on Arrow batches one that suits texts. No result depends on it.
 

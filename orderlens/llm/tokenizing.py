@@ -72,6 +72,9 @@ class Encoder:
         self._normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer is not None else str
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer is not None else None
         self._merge = tokenizer.model.tokenize
+        # The library's own cache outlives its tokenizer, so a reused worker would grow with every task.
+        if hasattr(tokenizer.model, "_resize_cache"):
+            tokenizer.model._resize_cache(0)
         self._has_added_token = re.compile("|".join(map(re.escape, vocabulary.added_tokens)) or "(?!)").search
         self._memo: dict[str, bytes] = {}
         self._memo_bytes = 0
