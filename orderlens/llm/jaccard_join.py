@@ -4,10 +4,11 @@ The global order of shingles, that of their hashes, is cut into fragments, and w
 into segments. Overlaps are counted in each fragment on its own and then summed per pair.
 
 Pairs that cannot link are ruled out first, without losing any that can. A shingle of one document
-overlaps with nothing, and equal sets are joined once. Two sets can only link if they share one of
-their rarest shingles and have fitting sizes. Sets are gathered in small groups, and candidates are
-handled a tile at a time: the sets of one group against those of another. A large family of near
-copies is thus spread over many tasks, and a tile reports only who is connected, not every pair.
+overlaps with nothing, so sets of one size that differ only in such shingles are joined once: exact
+copies, and the pages of a template filled with a number or a name. Two sets can only link if they
+share one of their rarest shingles and have fitting sizes. Sets are gathered in small groups, and
+candidates are handled a tile at a time: the sets of one group against those of another. A large
+family of near copies is thus spread over many tasks, and a tile reports only who is connected.
 """
 
 from collections.abc import Iterator, Sequence
@@ -68,17 +69,18 @@ def link_documents(
     ids = column(doc_id).cast("bigint").alias("id")
     rows = docs.select(carried(docs, [text, *_RESULTS]), ids, text_column(text).alias("text"))
     corpus = Corpus.of(rows, block_bytes)
-    described = settled(corpus.annotate(shingling.describe, _SETS, [corpus.totals(shingling.count)]))
+    described = corpus.annotate(shingling.describe, _SETS, [corpus.totals(shingling.count)])
+    described = settled(derive(described, row_no="monotonically_increasing_id()"))
 
     linkable, alone = described.where("shared > 0"), described.where("shared = 0")
     sets = settled(_distinct_sets(linkable, group_sets))
     overlaps = _partial_overlaps(sets, _candidates(sets, shingling.threshold))
-    classes = _classes(sets, settled(_links(overlaps, shingling.threshold)))
+    classes = _classes(sets, settled(_links(overlaps, shingling.threshold)), shingling.threshold)
 
-    members = linkable.select("row", "size", "set_key", "id")
-    linked = salted_join(members, classes, ["set_key"], "id").withColumnRenamed("size", "n_shingles")
-    unlinked = project(alone, "row", n_shingles="size", component_id="id", n_links="0L")
-    return linked.select("row", *_RESULTS).unionByName(unlinked).select("row.*", *_RESULTS)
+    members = salted_join(linkable.select("row", "size", "set_key", "id", "row_no"), classes, ["set_key"], "row_no")
+    judged = project(members, "row", "n_links", n_shingles="size", component_id="IF(n_links > 0, least_id, id)")
+    unlinked = project(alone, "row", n_links="0L", n_shingles="size", component_id="id")
+    return judged.union(unlinked).select("row.*", *_RESULTS)
 
 
 def drop_near_duplicates(
@@ -113,16 +115,14 @@ class _Shingling:
         return keys, np.bincount(places, minlength=len(keys))
 
     def describe(self, docs: pa.RecordBatch, holders: np.ndarray) -> Sequence:
-        """Each set's size and key, and its shingles that other documents share, if there are enough to link.
+        """Each set's size, and its shingles that other documents share, if there are enough to link.
 
-        Any partner holds one of the `rarest`. The `anchor` is a min-hash, so near copies mostly agree on it.
+        These two decide all of its links, and `set_key` stands for them. Any partner holds one of the
+        `rarest`. The `anchor` is a min-hash, so near copies mostly agree on it.
         """
         keys, rows, places = self._sets(docs)
         count = len(docs)
-        sizes, set_keys = np.bincount(rows, minlength=count), np.zeros((2, count), np.uint64)
-        np.add.at(set_keys[0], rows, keys[places])
-        np.add.at(set_keys[1], rows, mix(keys)[places])
-
+        sizes = np.bincount(rows, minlength=count)
         needed = -(-sizes * self.threshold.numerator // self.threshold.denominator)
         is_shared = holders[places] > 1
         is_shared &= (np.bincount(rows[is_shared], minlength=count) >= needed)[rows]
@@ -130,6 +130,10 @@ class _Shingling:
         shingles, shared = keys[places], np.bincount(rows, minlength=count)
         starts = offsets(shared)[:-1]
 
+        set_keys = np.tile(sizes.astype(np.uint64), (2, 1))
+        np.add.at(set_keys[0], rows, shingles)
+        np.add.at(set_keys[1], rows, mix(shingles))
+
         n_rarest = np.where(shared > 0, shared - needed + 1, 0)
         rarest = shingles[np.lexsort((holders[places], rows))[ranges(starts, n_rarest)]]
         fragment = (((shingles >> 32) * self.fragments) >> 32).view(np.int64)
@@ -156,7 +160,7 @@ class _Shingling:
 
 
 def _distinct_sets(linkable: DataFrame, group_sets: int) -> DataFrame:
-    """Each set once, as a `node` in a `group` of bounded size whose sets have the same anchor."""
+    """One set for each key, as a `node` in a `group` of bounded size whose sets have the same anchor."""
     alike = {name: f"first({name})" for name in ("size", "shared", "anchor", "rarest", "segments")}
     sets = summarise(linkable, ["set_key"], first_id="min(id)", copies="count(*)", **alike)
     splits = summarise(sets, ["anchor"], parts=f"ceil(greatest(count(*) / {group_sets}, sum(size) / {GROUP_SHINGLES}))")
@@ -253,12 +257,16 @@ def _sides(members: pa.Array) -> Iterator[tuple[slice, slice]]:
         yield slice(start, end - second), slice(end - second if second else start, end)
 
 
-def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """The `component_id` and `n_links` of each set."""
+def _classes(sets: DataFrame, links: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each key, the `n_links` of each of its rows and the `least_id` that these links lead to.
+
+    Two rows of one key overlap in just their shared shingles, so they all link with each other or none do.
+    """
     degrees = summarise(links, ["node"], links="sum(links)")
-    nodes = sets.select("node", "set_key", "first_id", "copies")
+    close = f"shared * {threshold.denominator} >= (2 * size - shared) * {threshold.numerator}"
+    nodes = project(sets, "node", "set_key", "first_id", inner_links=f"IF({close}, copies - 1, 0)")
     nodes = nodes.join(component_roots(links).hint("merge"), "node", "left").join(degrees.hint("merge"), "node", "left")
-    n_links = "copies - 1 + coalesce(links, 0)"
+    n_links = "inner_links + coalesce(links, 0)"
     nodes = settled(project(nodes, "set_key", "first_id", root="coalesce(root, node)", n_links=n_links))
-    named = salted_join(nodes, summarise(nodes, ["root"], component_id="min(first_id)"), ["root"], "set_key")
-    return named.select("set_key", "component_id", "n_links")
+    named = salted_join(nodes, summarise(nodes, ["root"], least_id="min(first_id)"), ["root"], "set_key")
+    return named.select("set_key", "least_id", "n_links")
