@@ -67,7 +67,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, length: str = "len
         column(length).cast("bigint").alias("length"),
         F.xxhash64(*hashable).alias("draw"),
     )
-    rows = settled(derive(rows, salt=f"pmod(draw, {shuffle_partitions(pieces.sparkSession)})"))
+    rows = settled(derive(rows, row_no="monotonically_increasing_id()"))
 
     sound = project(rows, length=f"IF(length BETWEEN 1 AND {capacity}, length, NULL)")
     counts = dict(summarise(sound, ["length"], pieces="count(*)").collect())
@@ -76,7 +76,8 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, length: str = "len
     # The number of slots is bounded by the capacity, whatever the number of pieces.
     slots = F.broadcast(local_table(pieces.sparkSession, _SLOTS, _slots(plan_bins(counts, capacity))))
 
-    placed = _ranked_within_length(rows).join(slots, "length").where("rank >= first_rank AND rank < end_rank")
+    ranked = _ranked_within_length(_salted(rows, sum(counts.values())))
+    placed = ranked.join(slots, "length").where("rank >= first_rank AND rank < end_rank")
     return placed.selectExpr(
         "row.*",
         "first_sequence + (rank - first_rank) DIV items AS sequence_id",
@@ -91,6 +92,21 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     return project(gathered, "sequence_id", lengths="pieces.length", ids=joined)
 
 
+def _salted(rows: DataFrame, total: int) -> DataFrame:
+    """Add a `salt` that follows from each row's `draw`, and so from its values.
+
+    A row with more copies than a task's share of the `total` gets a range of salts to itself, over
+    which they are spread. Copies are interchangeable, so it does not matter which gets which.
+    """
+    salts = shuffle_partitions(rows.sparkSession)
+    # Fewer than `salts` draws can each have that many copies.
+    crowded = summarise(rows, ["draw"], copies="count(*)").where(f"copies > {max(total // salts, 1)}")
+    draws = sorted(row.draw for row in crowded.collect())
+    own_range = F.array_position(F.lit(draws).cast("array<bigint>"), F.col("draw"))
+    dealt_by = F.when(own_range > 0, F.xxhash64("row_no")).otherwise(F.col("draw"))
+    return rows.withColumn("salt", own_range * salts + F.pmod(dealt_by, F.lit(salts)))
+
+
 def _ranked_within_length(rows: DataFrame) -> DataFrame:
     """Number the pieces of each length from 0. Every salt numbers its own, so a common length is no hot key."""
     sizes = summarise(rows, ["length", "salt"], size="count(*)")

@@ -13,7 +13,7 @@ from orderlens.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from orderlens.llm.queries import PACKING_TOKENIZER, packed_pieces
 from orderlens.llm.tokenizing import Vocabulary
 from tests.llm.support import ODD_TEXTS, documents, ordered, prose, result_rows
-from tests.support import to_pandas
+from tests.support import configured, to_pandas
 
 CAPACITY = 30
 
@@ -93,6 +93,17 @@ def test_places_do_not_depend_on_partitioning_and_unfit_lengths_are_refused(spar
         place_pieces(pieces, 8)
 
 
+def test_the_copies_of_one_row_are_placed_by_many_tasks_and_always_alike(spark):
+    pieces = spark.range(9000).selectExpr("IF(id % 3 = 0, 0, id) AS key").selectExpr("key", "key % 9 + 1 AS length")
+    many_tasks = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, many_tasks):
+        placed = to_pandas(place_pieces(pieces, 10).selectExpr("*", "spark_partition_id() AS task"))
+        again = place_pieces(pieces.repartition(3), 10).collect()
+    assert placed.task.value_counts().max() < len(placed) / 6
+    assert_gapless(placed, 10)
+    assert sorted(placed.drop(columns="task").itertuples(index=False)) == sorted(again)
+
+
 def test_query_packs_all_ids_close_to_the_least_possible_sequences(spark, corpus_dir, corpus, tokenizer_dir):
     placed = to_pandas(packed_pieces(spark, corpus_dir))
     library = Tokenizer.from_file(str(tokenizer_dir / PACKING_TOKENIZER))
