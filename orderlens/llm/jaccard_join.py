@@ -188,7 +188,10 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _partial_overlaps(sets: DataFrame, candidates: DataFrame) -> DataFrame:
-    """For each tile and fragment, its `members` and the matrix of their overlaps within the fragment."""
+    """For each tile and fragment, its `members` and the matrix of their overlaps within the fragment.
+
+    Partners name each other's groups, so a tile that only one of its two groups came to holds no link.
+    """
     in_tiles = derive(sets.hint("merge").join(candidates, "node"), other="explode(others)")
     segments = in_tiles.selectExpr(
         "least(group, other) AS low",
@@ -198,6 +201,7 @@ def _partial_overlaps(sets: DataFrame, candidates: DataFrame) -> DataFrame:
     )
     gathered = summarise(segments, ["low", "high", "fragment"], all="sort_array(collect_list(struct(member, segment)))")
     tiles = project(gathered, "low", "high", members="all.member", segments="all.segment")
+    tiles = tiles.where("low = high OR array_min(members.side) < array_max(members.side)")
     members = tiles.schema["members"].dataType.simpleString()
     return map_batches(tiles, _count_overlaps, f"low bigint, high bigint, members {members}, overlaps binary")
 
