@@ -5,6 +5,7 @@ come out as themselves are proven to be whole tokens, and a pre-token that equal
 Only the other pre-tokens are merged. Each task also remembers the words that it has met.
 """
 
+import codecs
 import json
 import re
 from array import array
@@ -18,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from orderlens.llm.arrays import offsets, ranges, unpacked
 from orderlens.llm.frames import with_text_results
@@ -27,6 +29,10 @@ MEMO_BYTES = 64 * 2**20
 
 _MEMO_ENTRY_BYTES = 120
 _CLAUSE_MARKS = np.isin(np.arange(256), list(b".,;:!?"))
+_is_latin_word = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+").fullmatch
+# Byte-level tokenizers spell printable Latin-1 bytes as they are, and the others in turn from U+0100.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = "".join(chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 # Texts that come out differently if a tokenizer looks beyond the end of a word.
 _TRIAL_TEXTS = ["Of the in a, U.S.A; no:yes! so? it's  1 23 .\n\n New\tYork ! ? ", " a \u00a0 b \u0301 \n c\r\n d"]
 
@@ -71,6 +77,7 @@ class Encoder:
         self._tokenizer = tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer is not None else str
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer is not None else None
+        self._byte_level = isinstance(splitter := tokenizer.pre_tokenizer, ByteLevel) and not splitter.add_prefix_space
         self._merge = tokenizer.model.tokenize
         # The library's own cache outlives its tokenizer, so a reused worker would grow with every task.
         if hasattr(tokenizer.model, "_resize_cache"):
@@ -113,7 +120,7 @@ class Encoder:
         if self._split is None or self._has_added_token(part + normal):
             ids.extend(self._tokenizer.encode(part, add_special_tokens=False).ids)
         else:
-            for pre_token, _ in self._split(normal):
+            for pre_token in self._pre_tokens(normal):
                 if (whole := self._vocabulary.whole_tokens.get(pre_token)) is not None:
                     ids.append(whole)
                 else:
@@ -122,6 +129,12 @@ class Encoder:
         self._memo_bytes += _entry_bytes(part, encoded)
         return encoded
 
+    def _pre_tokens(self, normal: str) -> Sequence[str]:
+        """A byte-level splitter never cuts a run of letters or the space before it, so it is not asked."""
+        if self._byte_level and _is_latin_word(normal):
+            return codecs.charmap_decode(normal.encode(), "strict", _BYTE_SPELLING)[:1]
+        return [pre_token for pre_token, _ in self._split(normal)]
+
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add `n_bytes` and `n_tokens` of each whole text, without begin or end tokens.

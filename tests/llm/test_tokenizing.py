@@ -37,6 +37,12 @@ def test_ids_are_those_of_the_library(both, texts):
     assert encoded(encoder, texts) == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_words_with_any_latin_character_get_the_ids_of_the_library(both):
+    encoder, library = both
+    texts = [f"{character} a{character}b {character}" for character in map(chr, range(0x300))]
+    assert encoded(encoder, texts) == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_a_vocabulary_string_that_the_merges_never_reach_is_no_whole_token(tmp_path, monkeypatch):
     pieces = {piece: number for number, piece in enumerate(["a", "b", "c", "ab", "bc", "abc"])}
     tokenizer = Tokenizer(models.BPE(pieces, [("a", "b"), ("b", "c"), ("a", "bc")]))
