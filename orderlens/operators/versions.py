@@ -3,9 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderlens.functions.sql import names, quoted
 from orderlens.operators.frames import derive, per_column, project, summarise
+from orderlens.operators.joins import fits_broadcast
+from orderlens.operators.ordering import count_copies
+from orderlens.sources.workspace import checkpointed
 
 
 def one_per_key(frame: DataFrame, key: str) -> DataFrame:
@@ -14,6 +18,16 @@ def one_per_key(frame: DataFrame, key: str) -> DataFrame:
     return derive(frame, _place=place).where("_place = 1").drop("_place")
 
 
+def without_copies(frame: DataFrame, key: str) -> DataFrame:
+    """`one_per_key` for wide rows. While the repeated keys are few enough to be broadcast, only their rows move."""
+    repeated = checkpointed(count_copies(project(frame, _key=quoted(key))).where("copies > 1").drop("copies"))
+    if not fits_broadcast(repeated):
+        return one_per_key(frame, key)
+    is_repeated = F.expr(f"{quoted(key)} <=> _key")
+    single, copied = (frame.join(F.broadcast(repeated), is_repeated, how) for how in ("left_anti", "left_semi"))
+    return single.union(one_per_key(copied, key))
+
+
 def newest(frame: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest version. Every task reduces its own rows before the shuffle."""
     others = [name for name in frame.columns if name != key]

@@ -7,7 +7,7 @@ from orderlens import schema
 from orderlens.operators.frames import derive, project
 from orderlens.operators.joins import fits_broadcast
 from orderlens.operators.ordering import number_rows
-from orderlens.operators.versions import compare_versions, newest, one_per_key
+from orderlens.operators.versions import compare_versions, newest, without_copies
 from orderlens.schema import CHANGE_VERSION, LINE_KEY, ORDER_LINES, PRESERVED_MEASURES, PROFIT, SALES
 from orderlens.session import concurrently
 from orderlens.sources.batches import BatchTable, BucketedTable, by_key_range
@@ -32,7 +32,7 @@ class CurrentLines:
 
     def start_from(self, extract: DataFrame) -> None:
         """Store one row per line of the extract, unless an earlier run has done so."""
-        self._extract.write(0, one_per_key(project(extract, *ORDER_LINES), LINE_KEY))
+        self._extract.write(0, without_copies(project(extract, *ORDER_LINES), LINE_KEY))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of changes. Readers see all of it or none."""
