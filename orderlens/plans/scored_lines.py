@@ -10,7 +10,7 @@ from orderlens.plans.lines import CLEANED_TABLE
 from orderlens.plans.loss_model import run_loss_classification
 from orderlens.plans.profit_regression import run_profit_regression
 from orderlens.schema import LINE_KEY, PROFIT, ROW_ID, TARGETS
-from orderlens.session import concurrently
+from orderlens.session import concurrently, releasing_shuffles
 from orderlens.sources.files import child
 from orderlens.sources.tables import ResultFolder, read_cleaned, read_stored, table_path
 from orderlens.sources.workspace import fresh_folder
@@ -41,9 +41,10 @@ def run_scored_lines(
     """
     folders = {"late": late_path, "loss": loss_path, "profit": profit_path}
     results = ResultFolder.apart_from(spark, output_path, cleaned_path, *folders.values())
-    scored, predictions = read_cleaned(spark, cleaned_path, [ROW_ID, *LINE_COLUMNS]), {}
+    session = releasing_shuffles(spark)
+    scored, predictions = read_cleaned(session, cleaned_path, [ROW_ID, *LINE_COLUMNS]), {}
     for model, (table, columns) in PREDICTIONS.items():
-        stored = read_stored(spark, child(folders[model], table), [ROW_ID, *columns])
+        stored = read_stored(session, child(folders[model], table), [ROW_ID, *columns])
         predictions[model] = stored.withColumnRenamed("split", f"{model}_split")
     _require_matching_rows(cleaned=scored, held_out=predictions["loss"].where("loss_split = 'test'"), **predictions)
     for table in predictions.values():

@@ -1,9 +1,27 @@
 """What jobs keep in working storage beside their results."""
 
+from pathlib import Path
+
+import pytest
+
 from orderlens.plans.cleaning import run_cleaning
+from orderlens.session import RELEASE_SETTING
+from orderlens.sources.workspace import checkpointed
 from tests.support import order_line, write_table
 
 
+@pytest.fixture
+def new_shuffle_files(spark):
+    """A function that lists the shuffle files which were made since the test began and are still there."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    earlier = files()
+    return lambda: files() - earlier
+
+
 def test_row_ids_are_stored_without_a_second_copy_of_the_lines(spark, tmp_path, monkeypatch):
     frames, stored = type(spark.range(0)), set()
     checkpoint = frames.checkpoint
@@ -12,3 +30,16 @@ def test_row_ids_are_stored_without_a_second_copy_of_the_lines(spark, tmp_path,
     cleaned = run_cleaning(spark, raw, str(tmp_path / "clean"), validate=False)
     assert sorted(cleaned.select("order_item_id", "row_id").collect()) == [(key, key) for key in range(40)]
     assert "product_name" not in stored
+
+
+def test_a_checkpoint_frees_the_shuffles_behind_it(spark, new_shuffle_files):
+    stored = checkpointed(spark.range(1000).repartition(3))
+    assert len(stored.collect()) == 1000 and not new_shuffle_files()
+    assert spark.conf.get(RELEASE_SETTING) == "false"
+
+
+def test_cleaning_leaves_no_shuffle_files_to_later_jobs(spark, tmp_path, new_shuffle_files):
+    raw = write_table(tmp_path, [order_line(key) for key in range(40)])
+    cleaned = run_cleaning(spark, raw, str(tmp_path / "clean"), validate=False)
+    assert len(cleaned.collect()) == 40 and not new_shuffle_files()
+    assert cleaned.sparkSession.conf.get(RELEASE_SETTING) == "false"
