@@ -1,6 +1,8 @@
 """Jobs that read the same exported files share one parse."""
 
+from orderlens.plans import validation
 from orderlens.sources.tables import parsed_once, read_cleaned
+from tests.support import order_line, write_table
 
 HEADER = "order_item_id,market,market_Europe,loss\n"
 
@@ -13,3 +15,23 @@ def test_the_files_are_parsed_once_within_the_block_and_anew_after_it(spark, tmp
         assert read_cleaned(spark, str(tmp_path), ["order_item_id", "loss"]).collect() == [(1, 0)]
     assert read_cleaned(spark, str(tmp_path), ["loss"]).collect() == [(1,)]
     assert read_cleaned(spark, str(tmp_path), ["market_Europe"]).collect() == [(0,)]
+
+
+def test_jobs_read_the_shared_columns_without_a_copy_of_their_own(spark, tmp_path, capsys):
+    (tmp_path / "lines.csv").write_text(f"{HEADER}1,Europe,1,0\n")
+    with parsed_once(spark, str(tmp_path)):
+        read_cleaned(spark, str(tmp_path), ["market"]).explain()
+    assert "InMemoryTableScan [market#" in capsys.readouterr().out
+
+
+def test_no_pass_of_the_validator_parses_the_files_again(spark, tmp_path, monkeypatch):
+    (file := tmp_path / "lines.csv").write_text(f"{HEADER}1,Europe,1,0\n")
+    raw, run_passes = write_table(tmp_path, [order_line(1)]), validation.concurrently
+
+    def after_an_edit(*steps):
+        file.write_text(f"{HEADER}2,Europe,0,7\n")
+        return run_passes(*steps)
+
+    monkeypatch.setattr(validation, "concurrently", after_an_edit)
+    found = {check.name: check.violations for check in validation.validate(spark, raw, str(file))}
+    assert found["loss_binary"] == found["one_hot_market"] == found["no_rows_deleted"] == 0
