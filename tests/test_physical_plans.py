@@ -5,6 +5,7 @@ import re
 import pytest
 
 from orderlens.operators import ordering
+from orderlens.operators.resampling import Minority
 from orderlens.operators.sampling import uniform_sample
 from orderlens.operators.versions import one_per_key
 from orderlens.plans import dashboard, scorers
@@ -74,3 +75,14 @@ def test_the_scores_of_a_hot_line_are_split_between_tasks(spark, plan_of):
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
         tasks = scorers.label_scores(scores, lines).selectExpr("spark_partition_id() AS task").toPandas().task
         assert len(tasks) == 30_000 and tasks.value_counts().max() < 10_000
+
+
+def test_synthetic_rows_are_shuffled_twice_and_without_their_features(spark, plan_of):
+    minority = Minority.of(spark.range(100).selectExpr("id", "int(id < 20) AS y"), "y")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        made = minority.synthetic("id", "array(double(id), double(id % 2))")
+        shuffled = re.findall(r"\) Exchange\nInput \[\d+]: (.*draw#.*)", plan_of(made, "formatted"))
+        rows = made.collect()
+    assert len(shuffled) == 2 and not re.search(r"\bbase#", "".join(shuffled))
+    assert sorted(row.synthetic_no for row in rows) == list(range(1, 80 - 20 + 1))
+    assert all(row.features[0] == row.base_id + row.gap * (row.neighbour_id - row.base_id) for row in rows)
